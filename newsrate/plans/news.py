@@ -16,7 +16,7 @@ from newsrate.functions.isotime import parse_iso_time as iso_time_col
 from newsrate.functions.keys import article_key, impact_key
 from newsrate.functions.text import normalize_whitespace as normalize_ws_col
 from newsrate.functions.text import truncate_text as truncate_col
-from newsrate.operators import analysis, discovery, scrape, store
+from newsrate.operators import analysis, discovery, metrics, scrape, store
 from newsrate.plans import ingest
 from newsrate.session import configure, new_folder
 from newsrate.sources import crawl, feeds
@@ -240,3 +240,33 @@ def ingest_feeds(spark: SparkSession, folder: str) -> DataFrame:
         spark, _t(spark, folder, "feed_fetches"), _t(spark, folder, "page_fetches"),
         _t(spark, folder, "completions"), open_store(spark, folder, "ingest-feeds"),
     )
+
+
+# -- reports ------------------------------------------------------------------------------
+
+def article_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.article_stats(_t(spark, folder, "articles"), _t(spark, folder, "company_impacts"))
+
+
+def ticker_impact_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.ticker_impact_summary(committed_impacts(spark, folder))
+
+
+def daily_impact_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.daily_impact_trend(committed_impacts(spark, folder), _t(spark, folder, "articles"))
+
+
+def host_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.host_fetch_health(_t(spark, folder, "page_fetches"))
+
+
+def approx_distinct_urls_per_host(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.approx_distinct_urls_per_host(_t(spark, folder, "page_fetches"))
+
+
+def impact_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.impact_rating_quantiles(_t(spark, folder, "company_impacts"))
+
+
+def fetch_politely(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.fetch_politely(_t(spark, folder, "page_fetches"))
