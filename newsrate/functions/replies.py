@@ -8,19 +8,38 @@ value either breaks the array or changes its length, and a reply cannot forge it
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def strict_json(text: Column) -> Column:
-    """The reply as a VARIANT when it is exactly one JSON value, else null."""
+COMPANIES_TYPE = "array<struct<company_name:string,ticker:string,impact_rating:double,reasoning:string>>"
+
+
+def wrapped_json(text: Column) -> Column:
+    """The reply parsed inside ``[reply, "<its SHA-256>"]``, as an array of variants (null if invalid)."""
     digest = F.sha2(text, 256)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    ok = (F.size(items) == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == digest)
+    return F.try_variant_get(wrapped, "$", "array<variant>")
+
+
+def unwrap_json(text: Column, items: Column) -> Column:
+    """The reply's value from ``wrapped_json`` when nothing came after it, else null."""
+    ok = (F.size(items) == 2) & (F.try_variant_get(items[1], "$", "string") == F.sha2(text, 256))
     return F.when(ok, items[0])
 
 
+def strict_json(text: Column) -> Column:
+    """The reply as a VARIANT when it is exactly one JSON value, else null."""
+    return unwrap_json(text, wrapped_json(text))
+
+
+def with_strict_json(df: DataFrame, text: str, out: str) -> DataFrame:
+    """``strict_json`` in two projections, so the reply is parsed once."""
+    return df.withColumn("_wrapped", wrapped_json(F.col(text))).withColumn(
+        out, unwrap_json(F.col(text), F.col("_wrapped"))
+    ).drop("_wrapped")
+
+
 def kind(v: Column) -> Column:
     """The JSON kind of a variant: object, array, string, number, boolean, null, or absent."""
     schema = F.schema_of_variant(v)
@@ -64,62 +83,80 @@ def numeric_value(v: Column) -> Column:
     )
 
 
-def element_problem(e: Column) -> Column:
-    """First thing wrong with one company element, or null when it is valid."""
-    name = member(e, "company_name")
+def element_facts(e: Column) -> Column:
+    """What the checks need from one company element, each read once."""
     rating = member(e, "impact_rating")
-    rating_kind = kind(rating)
-    value = numeric_value(rating)
+    return F.struct(
+        kind(e).alias("kind"),
+        kind(member(e, "company_name")).alias("name_kind"),
+        kind(rating).alias("rating_kind"),
+        numeric_value(rating).alias("rating"),
+    )
+
+
+def element_problem(facts: Column) -> Column:
+    """First thing wrong with one company element (from ``element_facts``), or null when valid."""
     return (
-        F.when(kind(e) != "object", F.lit("not_an_object"))
-        .when(kind(name) != "string", F.lit("name_missing"))
-        .when(rating_kind.isin("absent", "null"), F.lit("rating_missing"))
-        .when(value.isNull(), F.lit("rating_type"))
-        .when(~value.between(1.0, 10.0), F.lit("rating_range"))
+        F.when(facts.kind != "object", F.lit("not_an_object"))
+        .when(facts.name_kind != "string", F.lit("name_missing"))
+        .when(facts.rating_kind.isin("absent", "null"), F.lit("rating_missing"))
+        .when(facts.rating.isNull(), F.lit("rating_type"))
+        .when(~facts.rating.between(1.0, 10.0), F.lit("rating_range"))
     )
 
 
-def parse_company_reply(reply: Column, error: Column) -> Column:
-    """Struct of ``status``, ``companies``, ``elements`` and ``problem`` for one reply.
+def with_company_reply(df: DataFrame, reply: str = "reply", error: str = "error", out: str = "_p") -> DataFrame:
+    """Add struct ``out`` with ``status``, ``companies``, ``elements``, ``problem`` and ``nonempty``.
 
     ``status`` is ``call_failed``, ``parse_failed``, ``invalid`` or ``ok``; ``companies`` is
-    empty unless ok; ``problem`` is the first reason a non-empty list is rejected.
+    empty unless ok; ``problem`` is the first reason a non-empty list is rejected. Each
+    step is its own projection, so the reply is parsed once and every later test reads
+    the parsed value instead of repeating the parse.
     """
-    doc = strict_json(reply)
-    companies = member(doc, "companies")
-    ckind = kind(companies)
-    items = F.try_variant_get(companies, "$", "array<variant>")
-    problems = F.transform(items, element_problem)
-    first_problem = F.get(F.filter(problems, lambda p: p.isNotNull()), 0)
-    empty = (ckind == "absent") | is_empty_value(companies)
-    problem = F.when(empty, F.lit(None)).when(ckind != "array", F.lit("not_a_list")).otherwise(first_problem)
-    status = (
-        F.when(error.isNotNull() | reply.isNull(), F.lit("call_failed"))
-        .when(kind(doc) != "object", F.lit("parse_failed"))
-        .when(ckind == "null", F.lit("parse_failed"))
-        .when(problem.isNotNull(), F.lit("invalid"))
-        .otherwise(F.lit("ok"))
+    staged = (
+        with_strict_json(df, reply, "_doc")
+        .withColumn("_doc_kind", kind(F.col("_doc")))
+        .withColumn("_c", member(F.col("_doc"), "companies"))
+        .withColumn("_ck", kind(F.col("_c")))
+        .withColumn("_empty", (F.col("_ck") == "absent") | is_empty_value(F.col("_c")))
+        .withColumn("_items", F.try_variant_get(F.col("_c"), "$", "array<variant>"))
     )
-    parsed = F.transform(
-        items,
-        lambda e: F.struct(
-            F.try_variant_get(e, "$.company_name", "string").alias("company_name"),
-            as_string(member(e, "ticker")).alias("ticker"),
-            numeric_value(member(e, "impact_rating")).alias("impact_rating"),
-            as_string(member(e, "reasoning")).alias("reasoning"),
+    checked = staged.withColumn("_facts", F.transform("_items", element_facts)).withColumn(
+        "_problems", F.transform("_facts", element_problem)
+    ).withColumn(
+        "_parsed",
+        F.transform(
+            "_items",
+            lambda e: F.struct(
+                F.try_variant_get(e, "$.company_name", "string").alias("company_name"),
+                as_string(member(e, "ticker")).alias("ticker"),
+                numeric_value(member(e, "impact_rating")).alias("impact_rating"),
+                as_string(member(e, "reasoning")).alias("reasoning"),
+            ),
         ),
     )
-    empty_list = F.array().cast("array<struct<company_name:string,ticker:string,impact_rating:double,reasoning:string>>")
-    ok_list = F.when((status == "ok") & (ckind == "array"), parsed).otherwise(empty_list)
-    elements = F.when(ckind == "array", F.size(items)).when(~ckind.isin("absent", "null"), F.lit(1))
-    nonempty = (status != "call_failed") & (kind(doc) == "object") & ~empty & (ckind != "null")
-    return F.struct(
-        status.alias("status"),
-        ok_list.alias("companies"),
-        elements.cast("long").alias("elements"),
-        problem.alias("problem"),
-        nonempty.alias("nonempty"),
+    ck = F.col("_ck")
+    first_problem = F.get(F.filter("_problems", lambda p: p.isNotNull()), 0)
+    problem = F.when(F.col("_empty"), F.lit(None)).when(ck != "array", F.lit("not_a_list")).otherwise(first_problem)
+    with_problem = checked.withColumn("_problem", problem)
+    status = (
+        F.when(F.col(error).isNotNull() | F.col(reply).isNull(), F.lit("call_failed"))
+        .when(F.col("_doc_kind") != "object", F.lit("parse_failed"))
+        .when(ck == "null", F.lit("parse_failed"))
+        .when(F.col("_problem").isNotNull(), F.lit("invalid"))
+        .otherwise(F.lit("ok"))
+    )
+    with_status = with_problem.withColumn("_status", status)
+    empty_list = F.array().cast(COMPANIES_TYPE)
+    ok_list = F.when((F.col("_status") == "ok") & (ck == "array"), F.col("_parsed")).otherwise(empty_list)
+    elements = F.when(ck == "array", F.size("_items")).when(~ck.isin("absent", "null"), F.lit(1))
+    nonempty = (F.col("_status") != "call_failed") & (F.col("_doc_kind") == "object") & ~F.col("_empty") & (ck != "null")
+    result = F.struct(
+        F.col("_status").alias("status"), ok_list.alias("companies"), elements.cast("long").alias("elements"),
+        F.col("_problem").alias("problem"), nonempty.alias("nonempty"),
     )
+    temp = ["_doc", "_doc_kind", "_c", "_ck", "_empty", "_items", "_facts", "_problems", "_parsed", "_problem", "_status"]
+    return with_status.withColumn(out, result).drop(*temp)
 
 
 def parse_entity_reply(reply: Column, error: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsrate.functions.replies import parse_company_reply
+from newsrate.functions.replies import with_company_reply
 from newsrate.functions.text import truncate_text
 from newsrate.session import ship_package
 
@@ -196,7 +196,7 @@ def latest_replies(completions: DataFrame) -> DataFrame:
 
 
 def with_parsed_reply(df: DataFrame) -> DataFrame:
-    return df.withColumn("_p", parse_company_reply(F.col("reply"), F.col("error")))
+    return with_company_reply(df, "reply", "error", "_p")
 
 
 def parse_companies(completions: DataFrame) -> DataFrame:

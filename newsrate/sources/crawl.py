@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FINAL_ORDER = F.struct("attempt", "fetched_at", "fetch_id")
+FINAL_ORDER = ("attempt", "fetched_at", "fetch_id")
 
 
 def fetch_passed(error: Column, status: Column, body: Column) -> Column:
@@ -38,7 +38,7 @@ def final_fetches(page_fetches: DataFrame, with_body: bool = True, count_attempt
     cols = ["page_id", "host", "fetch_id", "fetched_at", "attempt", "http_status", "error"]
     if with_body:
         cols.append("body")
-    aggs = [F.max_by(F.struct(*cols), FINAL_ORDER).alias("f")]
+    aggs = [F.max_by(F.struct(*cols), F.struct(*FINAL_ORDER)).alias("f")]
     if count_attempts:
         aggs.append(F.size(F.collect_set("fetch_id")).cast("long").alias("attempts"))
     out = page_fetches.groupBy("url").agg(*aggs).select("url", "f.*", *(["attempts"] if count_attempts else []))
