@@ -1,7 +1,8 @@
 """Language of a text by stop-word scores, as built-in array expressions.
 
-Each text is split into lower-case letter runs; the language whose function words occur
-most often wins, provided it has enough hits and a clear lead, else ``und``.
+Each language's function words are counted as whole words (one compiled pattern per
+language); the language with the most hits wins, provided it has enough hits and a
+clear lead, else ``und``.
 """
 
 from __future__ import annotations
@@ -20,18 +21,17 @@ STOP_WORDS = {
     "es": "el la los las de y que en es un una por con para se del al lo como más pero sus su está son o ha "
           "este esta también fue",
 }
-MIN_HITS = 3
+MIN_HITS = 1
 
 
-def language_of(text: Column) -> Column:
-    """Two-letter language code (en, fr, de, es) or ``und`` when unsure."""
-    words = F.split(F.lower(text), r"[^\p{L}]+")
+def _count(text: Column, words: str) -> Column:
+    alternation = "|".join(sorted(words.split(), key=len, reverse=True))
+    return F.regexp_count(text, F.lit(rf"(?iu)(?<!\p{{L}})(?:{alternation})(?!\p{{L}})"))
 
-    def hits(stop: str):
-        vocabulary = F.array(*[F.lit(w) for w in stop.split()])
-        return F.size(F.filter(words, lambda w: F.array_contains(vocabulary, w)))
 
-    scores = [F.struct(hits(stop).alias("hits"), F.lit(lang).alias("lang")) for lang, stop in STOP_WORDS.items()]
+def language_of(text: Column) -> Column:
+    """Two-letter language code (en, fr, de, es) or ``und`` when unsure."""
+    scores = [F.struct(_count(text, stop).alias("hits"), F.lit(lang).alias("lang")) for lang, stop in STOP_WORDS.items()]
     ranked = F.array_sort(F.array(*scores), lambda a, b: F.when(a.hits > b.hits, -1).when(a.hits < b.hits, 1).otherwise(0))
     best, second = ranked[0], ranked[1]
     return F.when((best.hits >= MIN_HITS) & (best.hits > second.hits), best.lang).otherwise(F.lit("und"))
