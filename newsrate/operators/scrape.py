@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsrate.functions.html import META_TIME_SELECTORS, page_facts, strip_noise_html
-from newsrate.functions.isotime import parse_iso_time
+from newsrate.functions.isotime import parse_iso_times
 from newsrate.functions.text import is_blank, normalize_whitespace
 from newsrate.sources.crawl import successful_pages
 
@@ -18,12 +18,14 @@ from newsrate.sources.crawl import successful_pages
 def with_page_facts(pages: DataFrame, html_col: str = "body") -> DataFrame:
     """Add ``article_text``, ``meta_time`` and ``published_time`` to a frame of pages."""
     facts = pages.withColumn("_facts", page_facts(F.col(html_col)))
-    meta = [parse_iso_time(F.col(f"_facts.meta{i}")) for i in range(len(META_TIME_SELECTORS))]
+    n = len(META_TIME_SELECTORS)
+    candidates = F.array(*[F.col(f"_facts.meta{i}") for i in range(n)], F.col("_facts.time_value"))
+    times = facts.withColumn("_times", parse_iso_times(candidates))
     return (
-        facts.withColumn("article_text", normalize_whitespace(F.col("_facts.raw_text")))
-        .withColumn("meta_time", F.coalesce(*meta))
-        .withColumn("published_time", F.coalesce(F.col("meta_time"), parse_iso_time(F.col("_facts.time_value"))))
-        .drop("_facts")
+        times.withColumn("article_text", normalize_whitespace(F.col("_facts.raw_text")))
+        .withColumn("meta_time", F.coalesce(*[F.col("_times")[i] for i in range(n)]))
+        .withColumn("published_time", F.coalesce(F.col("meta_time"), F.col("_times")[n]))
+        .drop("_facts", "_times")
     )
 
 
