@@ -1,8 +1,10 @@
 """Language of a text by stop-word scores, as built-in array expressions.
 
-Each language's function words are counted as whole words (one compiled pattern per
-language); the language with the most hits wins, provided it has enough hits and a
-clear lead, else ``und``.
+The text is split once into words (maximal runs of letters, lower-cased). Each
+language's function words are counted with a set lookup per word; the language with the
+most hits wins, provided it has enough hits and a clear lead, else ``und``. The choice is
+made inside a lambda over the four counts, so each count is computed exactly once per
+row however the expression is placed in a plan.
 """
 
 from __future__ import annotations
@@ -22,16 +24,27 @@ STOP_WORDS = {
           "este esta también fue",
 }
 MIN_HITS = 1
+LANGUAGES = list(STOP_WORDS)
 
 
-def _count(text: Column, words: str) -> Column:
-    alternation = "|".join(sorted(words.split(), key=len, reverse=True))
-    return F.regexp_count(text, F.lit(rf"(?iu)(?<!\p{{L}})(?:{alternation})(?!\p{{L}})"))
+def words_of(text: Column) -> Column:
+    """Lower-cased maximal runs of letters."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
+
+
+def _pick(hits: Column) -> Column:
+    best = F.array_max(hits)
+    clear = (best >= MIN_HITS) & (F.size(F.filter(hits, lambda h: h == best)) == 1)
+    codes = F.array(*[F.lit(code) for code in LANGUAGES])
+    return F.when(clear, F.element_at(codes, F.array_position(hits, best).cast("int"))).otherwise(F.lit("und"))
+
+
+def _hits(words: Column, code: str) -> Column:
+    stop = STOP_WORDS[code].split()
+    return F.size(F.filter(words, lambda w: w.isin(stop)))
 
 
 def language_of(text: Column) -> Column:
     """Two-letter language code (en, fr, de, es) or ``und`` when unsure."""
-    scores = [F.struct(_count(text, stop).alias("hits"), F.lit(lang).alias("lang")) for lang, stop in STOP_WORDS.items()]
-    ranked = F.array_sort(F.array(*scores), lambda a, b: F.when(a.hits > b.hits, -1).when(a.hits < b.hits, 1).otherwise(0))
-    best, second = ranked[0], ranked[1]
-    return F.when((best.hits >= MIN_HITS) & (best.hits > second.hits), best.lang).otherwise(F.lit("und"))
+    counts = F.transform(F.array(words_of(text)), lambda ws: F.array(*[_hits(ws, code) for code in LANGUAGES]))
+    return F.transform(counts, _pick)[0]

@@ -15,6 +15,7 @@ from newsrate.functions.clean import normalize_text
 from newsrate.functions.language import language_of
 from newsrate.functions.text import strip_unicode, word_count
 from newsrate.operators.scrape import with_page_facts
+from newsrate.session import cut_lineage
 from newsrate.sources.crawl import final_fetches
 
 MAX_TERMS = 10_000
@@ -123,23 +124,28 @@ def language_filter(pairs: DataFrame) -> DataFrame:
 
 
 def filter_cascade(pairs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Length, language, toxicity, then duplicate among the survivors; the first failure is the reason."""
+    """Length, language, toxicity, then duplicate among the survivors; the first failure is the reason.
+
+    The first three checks read the whole texts, so they run once per pair and only the
+    narrow verdicts (id, dedup key, rank and reason) are checkpointed; the duplicate rank
+    and the final join then read that small table instead of repeating the checks.
+    """
     pattern = term_pattern(terms)
-    checked = pairs.select(
-        "pair_id", "document_id", "pair_pos", "instruction", "output",
-        F.coalesce(length_passed(pairs), F.lit(False)).alias("_len"),
-        (language_of(F.col("output")) == "en").alias("_en"),
-        toxic_flag(pattern).alias("_toxic"),
-    )
     first_three = (
-        F.when(~F.col("_len"), F.lit("length"))
-        .when(~F.col("_en"), F.lit("language"))
-        .when(F.col("_toxic"), F.lit("toxicity"))
+        F.when(~F.coalesce(length_passed(pairs), F.lit(False)), F.lit("length"))
+        .when(F.coalesce(language_of(F.col("output")), F.lit("und")) != "en", F.lit("language"))
+        .when(toxic_flag(pattern), F.lit("toxicity"))
+    )
+    verdicts = cut_lineage(
+        pairs.select("pair_id", "document_id", "pair_pos", pair_key().alias("k"), first_three.alias("_reason"))
     )
-    staged = checked.withColumn("_reason", first_three)
-    survivors = duplicate_flags(staged.filter(F.col("_reason").isNull()))
-    out = staged.join(survivors, "pair_id", "left").select(
+    survivors = verdicts.filter(F.col("_reason").isNull())
+    first = survivors.groupBy("k").agg(F.min(F.struct("document_id", "pair_pos")).alias("first"))
+    flagged = verdicts.join(first, "k", "left").select(
         "pair_id",
-        F.coalesce(F.col("_reason"), F.when(F.col("duplicate"), F.lit("duplicate"))).alias("filter_reason"),
+        F.coalesce(
+            F.col("_reason"),
+            F.when(F.struct("document_id", "pair_pos") != F.col("first"), F.lit("duplicate")),
+        ).alias("filter_reason"),
     )
-    return out.select("pair_id", F.col("filter_reason").isNull().alias("passed_filters"), "filter_reason")
+    return flagged.select("pair_id", F.col("filter_reason").isNull().alias("passed_filters"), "filter_reason")

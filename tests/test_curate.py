@@ -76,3 +76,13 @@ def test_cascade_ranks_only_survivors(spark):
     assert got[4] == (False, "language")
     assert got[5] == (False, "toxicity")
     assert got[6] == (False, "duplicate")
+
+
+def test_language_accuracy_on_labelled_documents(spark, data_dir):
+    import os
+
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
+    guessed = docs.select("lang", language_of(F.col("text")).alias("guess"))
+    total = guessed.count()
+    right = guessed.filter(F.col("guess") == F.col("lang")).count()
+    assert total > 0 and right / total >= 0.95
