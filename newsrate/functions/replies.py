@@ -40,18 +40,15 @@ def with_strict_json(df: DataFrame, text: str, out: str) -> DataFrame:
     ).drop("_wrapped")
 
 
+# The kind of a variant by the first word of its schema; numbers have several schemas.
+_KINDS = {"ABSENT": "absent", "OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean",
+          "VOID": "null"}
+
 def kind(v: Column) -> Column:
     """The JSON kind of a variant: object, array, string, number, boolean, null, or absent."""
-    schema = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit("absent"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema == "VOID", F.lit("null"))
-        .otherwise(F.lit("number"))
-    )
+    head = F.coalesce(F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0), F.lit("ABSENT"))
+    kinds = F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair])
+    return F.coalesce(F.try_element_at(kinds, head), F.lit("number"))
 
 
 def member(v: Column, name: str) -> Column:
@@ -115,17 +112,13 @@ def with_company_reply(df: DataFrame, reply: str = "reply", error: str = "error"
     """
     staged = (
         with_strict_json(df, reply, "_doc")
-        .withColumn("_doc_kind", kind(F.col("_doc")))
-        .withColumn("_c", member(F.col("_doc"), "companies"))
-        .withColumn("_ck", kind(F.col("_c")))
+        .withColumns({"_doc_kind": kind(F.col("_doc")), "_c": member(F.col("_doc"), "companies")})
+        .withColumns({"_ck": kind(F.col("_c")), "_items": F.try_variant_get(F.col("_c"), "$", "array<variant>")})
         .withColumn("_empty", (F.col("_ck") == "absent") | is_empty_value(F.col("_c")))
-        .withColumn("_items", F.try_variant_get(F.col("_c"), "$", "array<variant>"))
     )
-    checked = staged.withColumn("_facts", F.transform("_items", element_facts)).withColumn(
-        "_problems", F.transform("_facts", element_problem)
-    ).withColumn(
-        "_parsed",
-        F.transform(
+    checked = staged.withColumns({
+        "_problems": F.transform(F.transform("_items", element_facts), element_problem),
+        "_parsed": F.transform(
             "_items",
             lambda e: F.struct(
                 F.try_variant_get(e, "$.company_name", "string").alias("company_name"),
@@ -134,7 +127,7 @@ def with_company_reply(df: DataFrame, reply: str = "reply", error: str = "error"
                 as_string(member(e, "reasoning")).alias("reasoning"),
             ),
         ),
-    )
+    })
     ck = F.col("_ck")
     first_problem = F.get(F.filter("_problems", lambda p: p.isNotNull()), 0)
     problem = F.when(F.col("_empty"), F.lit(None)).when(ck != "array", F.lit("not_a_list")).otherwise(first_problem)
@@ -155,7 +148,7 @@ def with_company_reply(df: DataFrame, reply: str = "reply", error: str = "error"
         F.col("_status").alias("status"), ok_list.alias("companies"), elements.cast("long").alias("elements"),
         F.col("_problem").alias("problem"), nonempty.alias("nonempty"),
     )
-    temp = ["_doc", "_doc_kind", "_c", "_ck", "_empty", "_items", "_facts", "_problems", "_parsed", "_problem", "_status"]
+    temp = ["_doc", "_doc_kind", "_c", "_ck", "_empty", "_items", "_problems", "_parsed", "_problem", "_status"]
     return with_status.withColumn(out, result).drop(*temp)
 
 
