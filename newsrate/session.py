@@ -38,9 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="newsrate-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -50,9 +49,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def cut_lineage(df):
     """Materialise ``df`` reliably in the checkpoint folder and drop its lineage."""
-    shared_dir(df.sparkSession)
+    folder = shared_dir(df.sparkSession)
     if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(shared_dir(df.sparkSession))
+        df.sparkSession.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 
