@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same tables."""
+"""Queries against SQL that states what they return, run by DuckDB over the same tables."""
 
 import datetime as dt
 import math
@@ -41,7 +41,7 @@ def duck(small):
 
 
 @pytest.mark.parametrize("sql_file", sorted(SQL_DIR.glob("*.sql")), ids=lambda p: p.stem)
-def test_matches_reference(spark, small, duck, sql_file):
+def test_matches_expected_sql(spark, small, duck, sql_file):
     query = getattr(news, sql_file.stem, None) or getattr(dataset, sql_file.stem)
     got = query(spark, small)
     expected = duck.execute(sql_file.read_text()).fetchall()
