@@ -230,3 +230,34 @@ def split_impact_batches(completions: DataFrame) -> DataFrame:
         F.when(F.col("_p.status") == "ok", F.lit(None).cast("string")).otherwise(F.col("_p.problem")).alias("reason"),
         "reply",
     )
+
+
+def reply_retry_effect(completions: DataFrame) -> DataFrame:
+    """For each URL requested more than once: did its latest reply differ from its first?
+
+    One hash aggregation per URL keeps the request count and the earliest and latest
+    request (by ``requested_at``, then ``request_id``) with ``min_by`` and ``max_by``, so a
+    URL asked about many times is combined before the shuffle. Both replies are then
+    parsed as ``parse_companies`` parses them. ``changed`` is true when the status or the
+    company list differs.
+    """
+    order = F.struct("requested_at", "request_id")
+    request = F.struct("request_id", "reply", "error")
+    per_url = (
+        completions.groupBy("url")
+        .agg(F.count(F.lit(1)).alias("requests"), F.min_by(request, order).alias("f"), F.max_by(request, order).alias("l"))
+        .filter(F.col("requests") > 1)
+        .select(
+            "url", "requests", F.col("f.request_id").alias("first_request_id"), F.col("f.reply").alias("_fr"),
+            F.col("f.error").alias("_fe"), F.col("l.request_id").alias("last_request_id"), F.col("l.reply").alias("_lr"),
+            F.col("l.error").alias("_le"),
+        )
+    )
+    parsed = with_company_reply(with_company_reply(per_url, "_fr", "_fe", "_f"), "_lr", "_le", "_l")
+    return parsed.select(
+        "url", F.col("requests").cast("long").alias("requests"), "first_request_id", "last_request_id",
+        F.col("_f.status").alias("first_status"), F.col("_l.status").alias("last_status"),
+        F.size("_f.companies").cast("long").alias("first_companies"),
+        F.size("_l.companies").cast("long").alias("last_companies"),
+        ((F.col("_f.status") != F.col("_l.status")) | (F.col("_f.companies") != F.col("_l.companies"))).alias("changed"),
+    )

@@ -18,7 +18,7 @@ from newsrate.functions.text import normalize_whitespace as normalize_ws_col
 from newsrate.functions.text import truncate_text as truncate_col
 from newsrate.operators import analysis, discovery, metrics, scrape, store
 from newsrate.plans import ingest
-from newsrate.session import configure, new_folder
+from newsrate.session import configure, cut_lineage, new_folder
 from newsrate.sources import crawl, feeds
 from newsrate.sources.tables import read_table
 
@@ -157,6 +157,11 @@ def explode_impacts(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.explode_impacts(analyze_articles(spark, folder))
 
 
+def reply_retry_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """URLs the model was asked about more than once, and whether the latest reply changed the answer."""
+    return analysis.reply_retry_effect(_t(spark, folder, "completions"))
+
+
 def split_impact_batches(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.split_impact_batches(_t(spark, folder, "completions")).drop("reply")
 
@@ -244,6 +249,18 @@ def ingest_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- reports ------------------------------------------------------------------------------
 
+def feed_run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: the URLs it would contribute to a run now and how each would end; nothing is stored."""
+    configure(spark)
+    discovered = cut_lineage(discover_articles(spark, folder))
+    stored = _t(spark, folder, "articles").select(F.col("source_url").alias("url")).filter(F.col("url").isNotNull())
+    evaluated = ingest.evaluate_urls(
+        discovered.select("url"), _t(spark, folder, "page_fetches"), _t(spark, folder, "completions"), stored
+    )
+    outcomes = discovered.select("url", "feed_order").join(ingest.report(evaluated), "url")
+    return metrics.feed_outcomes(_t(spark, folder, "feed_fetches"), outcomes)
+
+
 def article_stats(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.article_stats(_t(spark, folder, "articles"), _t(spark, folder, "company_impacts"))
 

@@ -165,3 +165,38 @@ def test_approximate_reports_stay_within_bounds(spark, folder):
     for r in got:
         n = len(urls[r["host"]])
         assert abs(r["urls"] - n) <= (1 if n < 100 else 0.05 * n)
+
+
+def test_reply_retry_effect(spark, folder):
+    by_url = {}
+    for r in B.records(B.table(folder, "completions")):
+        by_url.setdefault(r["url"], []).append(r)
+    expected = []
+    for url, rows in by_url.items():
+        if len(rows) < 2:
+            continue
+        rows.sort(key=lambda r: (r["requested_at"], r["request_id"]))
+        first, last = rows[0], rows[-1]
+        fs, fc, _, _ = B.parse_reply(first["error"], first["reply"])
+        ls, lc, _, _ = B.parse_reply(last["error"], last["reply"])
+        expected.append((url, len(rows), first["request_id"], last["request_id"], fs, ls, len(fc), len(lc),
+                         fs != ls or fc != lc))
+    same(news.reply_retry_effect(spark, folder), expected)
+
+
+def test_feed_run_outcomes_match_an_ingestion_run(spark, folder):
+    from pyspark.sql import functions as F
+
+    dry = news.feed_run_outcomes(spark, folder)
+    run = news.ingest_feeds(spark, folder)
+    per_feed = run.groupBy("feed_order").agg(
+        F.count("*").alias("discovered"),
+        F.count(F.when(F.col("outcome") == "processed", 1)).alias("processed"),
+        F.sum("impacts").alias("impacts"),
+    ).collect()
+    got = {r["feed_order"]: (r["discovered"], r["processed"], r["impacts"]) for r in dry.collect()}
+    for r in per_feed:
+        assert got[r["feed_order"]] == (r["discovered"], r["processed"], r["impacts"])
+    feeds = B.records(B.table(folder, "feed_fetches"))
+    assert set(got) == {f["feed_order"] for f in feeds}
+    assert sum(v[0] for v in got.values()) == len(B.discover(B.parse_feed_entries(folder)))
