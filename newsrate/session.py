@@ -25,6 +25,24 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk, unless another provider was chosen.
+
+    The stateful streams here keep one entry per URL for good, so their state grows with
+    the crawl history; the default provider would hold all of it in executor memory.
+    Changelog checkpointing uploads only each batch's changes. The setting is read when
+    a query's checkpoint is first created, so existing checkpoints keep their provider.
+    """
+    current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", _DEFAULT_STATE_STORE)
+    if current.rstrip() in ("", _DEFAULT_STATE_STORE):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE_STORE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
