@@ -22,6 +22,8 @@ def norm(value):
         return value.isoformat()
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 9)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return value.isoformat()
     if hasattr(value, "item"):
         return norm(value.item())
     return value
