@@ -47,6 +47,7 @@ def parse_feed_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_parse_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed's final state (fetch status, or parse_failed for malformed XML) and entry count."""
     return feeds.feed_parse_report(_t(spark, folder, "feed_fetches"))
 
 

@@ -200,3 +200,14 @@ def test_feed_run_outcomes_match_an_ingestion_run(spark, folder):
     feeds = B.records(B.table(folder, "feed_fetches"))
     assert set(got) == {f["feed_order"] for f in feeds}
     assert sum(v[0] for v in got.values()) == len(B.discover(B.parse_feed_entries(folder)))
+
+
+def test_feed_parse_report(spark, folder):
+    expected = []
+    for f in B.records(B.table(folder, "feed_fetches")):
+        status = B.feed_status(f)
+        entries = B.feed_entries(f["body"]) if status == "ok" else None
+        if status == "ok" and entries is None:
+            status = "parse_failed"
+        expected.append((f["feed_order"], f["feed_url"], status, len(entries or [])))
+    same(news.feed_parse_report(spark, folder), expected)
