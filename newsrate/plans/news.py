@@ -164,7 +164,15 @@ def reply_retry_effect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_impact_batches(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.split_impact_batches(_t(spark, folder, "completions")).drop("reply")
+    """Each URL's non-empty company list accepted or quarantined whole; quarantined lists are stored.
+
+    The quarantined lists go, with their URL, reply and first reason, to a ``quarantine``
+    table in a fresh folder under the shared folder.
+    """
+    batches = cut_lineage(analysis.split_impact_batches(_t(spark, folder, "completions")))
+    quarantined = batches.filter(F.col("batch") == "quarantined").select("url", "reply", "reason")
+    quarantined.write.parquet(f"{new_folder(spark, 'quarantine')}/quarantine")
+    return batches.drop("reply")
 
 
 def crawl_company_impacts(spark: SparkSession, folder: str) -> DataFrame:
