@@ -211,3 +211,18 @@ def test_feed_parse_report(spark, folder):
             status = "parse_failed"
         expected.append((f["feed_order"], f["feed_url"], status, len(entries or [])))
     same(news.feed_parse_report(spark, folder), expected)
+
+
+def test_pair_prompts(spark, folder):
+    from newsrate.operators.dataset import PAIR_PROMPT_HEAD, PAIR_PROMPT_PASSAGE, PAIR_PROMPT_TAIL, PAIR_PROMPT_TICKERS
+
+    ents = B.extract_entities(folder)
+    docs = {r["page_id"]: r["clean_text"] for r in dataset.normalize_text(spark, folder).collect()}
+    prompts = {r["page_id"]: r["prompt"] for r in dataset.render_pair_prompt(spark, folder).collect()}
+    assert set(prompts) == {d for d in docs if d in ents}
+    for page_id, prompt in prompts.items():
+        text = docs[page_id]
+        assert prompt.count(PAIR_PROMPT_PASSAGE + text + PAIR_PROMPT_TAIL) == 1
+        named = [f"{e[0]} ({e[1]})" for e in ents[page_id][1] if e[1] is not None]
+        listing = PAIR_PROMPT_TICKERS + ", ".join(named) + "\n\n" if named else ""
+        assert prompt == PAIR_PROMPT_HEAD + listing + PAIR_PROMPT_PASSAGE + text + PAIR_PROMPT_TAIL
