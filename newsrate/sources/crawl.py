@@ -5,8 +5,9 @@ The final attempt of a URL is the one with the highest ``attempt``, then the lat
 are identical, so they never change which attempt is final; attempts are counted as
 distinct ``fetch_id`` values.
 
-Everything is keyed by ``url``: a URL holds only a handful of attempts, so the busiest
-host cannot skew the shuffle, and the page bodies are moved once and never sorted.
+All of it is one hash-partitioned aggregation on ``url`` with ``max_by``: partial
+aggregation keeps a single candidate per URL and map task before the shuffle, and a URL
+holds only a handful of attempts, so the busiest host cannot skew it.
 """
 
 from __future__ import annotations
@@ -33,33 +34,15 @@ def fetch_reason(error: Column, status: Column, body: Column) -> Column:
 
 
 def final_fetches(page_fetches: DataFrame, with_body: bool = True, count_attempts: bool = False) -> DataFrame:
-    """One row per URL with its final attempt, plus ``passed`` and ``reason``.
-
-    The final attempt is chosen from the narrow columns only (``max`` of the ordering
-    struct per URL). Without the body, the other columns ride along in a ``max_by``.
-    With it, the crawl rows are semi-joined to the chosen ``(url, fetch_id)`` pairs with a
-    shuffled hash join, so page bodies are shuffled once, by URL, and never sorted; exact
-    copies of a logged row are then dropped by a hash aggregation in the same partitioning.
-    """
+    """One row per URL with its final attempt, plus ``passed`` and ``reason``."""
     cols = ["page_id", "host", "fetch_id", "fetched_at", "attempt", "http_status", "error"]
-    aggs = []
+    if with_body:
+        cols.append("body")
+    aggs = [F.max_by(F.struct(*cols), F.struct(*FINAL_ORDER)).alias("f")]
     if count_attempts:
         aggs.append(F.size(F.collect_set("fetch_id")).cast("long").alias("attempts"))
-    if with_body:
-        narrow = page_fetches.select("url", *FINAL_ORDER)
-        best = narrow.groupBy("url").agg(F.max(F.struct(*FINAL_ORDER)).alias("_best"), *aggs).select(
-            "url", F.col("_best.fetch_id").alias("fetch_id"), *(["attempts"] if count_attempts else [])
-        )
-        rows = page_fetches.select("url", *cols, "body").join(
-            best.select("url", "fetch_id").hint("shuffle_hash"), ["url", "fetch_id"], "left_semi"
-        ).distinct()
-        out = rows.join(best, ["url", "fetch_id"]) if count_attempts else rows
-        out = out.select("url", *cols, "body", *(["attempts"] if count_attempts else []))
-        body = F.col("body")
-    else:
-        aggs.insert(0, F.max_by(F.struct(*cols), F.struct(*FINAL_ORDER)).alias("f"))
-        out = page_fetches.groupBy("url").agg(*aggs).select("url", "f.*", *(["attempts"] if count_attempts else []))
-        body = F.lit("")
+    out = page_fetches.groupBy("url").agg(*aggs).select("url", "f.*", *(["attempts"] if count_attempts else []))
+    body = F.col("body") if with_body else F.lit("")
     return out.withColumn("passed", fetch_passed(F.col("error"), F.col("http_status"), body)).withColumn(
         "reason", fetch_reason(F.col("error"), F.col("http_status"), body)
     )
