@@ -226,3 +226,22 @@ def test_pair_prompts(spark, folder):
         named = [f"{e[0]} ({e[1]})" for e in ents[page_id][1] if e[1] is not None]
         listing = PAIR_PROMPT_TICKERS + ", ".join(named) + "\n\n" if named else ""
         assert prompt == PAIR_PROMPT_HEAD + listing + PAIR_PROMPT_PASSAGE + text + PAIR_PROMPT_TAIL
+
+
+def test_records_by_ticker_counts_each_record_once_per_ticker(spark, folder):
+    records = dataset.dataset_records(spark, folder).collect()
+    expected = {}
+    for r in records:
+        for ticker in {t["ticker"] for t in r["tickers"]}:
+            expected[ticker] = expected.get(ticker, 0) + 1
+    got = {r["ticker"]: r["records"] for r in dataset.records_by_ticker(spark, folder).collect()}
+    assert got == expected
+
+
+def test_funnel_counts_only_shrink(spark, folder):
+    rows = {r["stage"]: r["rows"] for r in dataset.funnel_counts(spark, folder).collect()}
+    order = ["pages", "documents", "unique_documents", "long_documents"]
+    assert [rows[s] for s in order] == sorted((rows[s] for s in order), reverse=True)
+    assert rows["pairs"] >= rows["length_passed"] >= rows["toxic_free"]
+    assert rows["pages"] == len({p["url"] for p in B.records(B.table(folder, "page_fetches"))})
+    assert rows["pairs"] == len(B.table(folder, "instruction_pairs"))
