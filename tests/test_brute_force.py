@@ -245,3 +245,24 @@ def test_funnel_counts_only_shrink(spark, folder):
     assert rows["pairs"] >= rows["length_passed"] >= rows["toxic_free"]
     assert rows["pages"] == len({p["url"] for p in B.records(B.table(folder, "page_fetches"))})
     assert rows["pairs"] == len(B.table(folder, "instruction_pairs"))
+
+
+def test_lineage_links_pairs_to_pages(spark, folder):
+    import hashlib
+
+    final = {}
+    for p in B.records(B.table(folder, "page_fetches")):
+        key = (p["attempt"], p["fetched_at"], p["fetch_id"])
+        if p["page_id"] not in final or key > final[p["page_id"]][0]:
+            final[p["page_id"]] = (key, p["fetch_id"])
+    hashes = {r["page_id"]: hashlib.sha256(r["clean_text"].encode("utf-8")).hexdigest()
+              for r in dataset.normalize_text(spark, folder).collect()}
+    pairs = B.records(B.table(folder, "instruction_pairs"))
+    got = {r["pair_id"]: r for r in dataset.lineage_tables(spark, folder).collect()}
+    assert set(got) == {p["pair_id"] for p in pairs}
+    for p in pairs:
+        row = got[p["pair_id"]]
+        assert row["document_id"] == p["document_id"]
+        assert row["raw_id"] == (final[p["document_id"]][1] if p["document_id"] in final else None)
+        assert row["content_hash"] == hashes.get(p["document_id"])
+        assert row["passed_filters"] == (row["filter_reason"] is None)
