@@ -456,3 +456,17 @@ def clean_ticker(t):
 def committed(folder: str) -> list[dict]:
     arts = {(a["article_id"], a["run_id"]) for a in records(table(folder, "articles"))}
     return [i for i in records(table(folder, "company_impacts")) if (i["article_id"], i["run_id"]) in arts]
+
+
+def clean_text(text: str) -> str:
+    """Document cleaning: entities, NFKC, control characters, bare URLs, citations, punctuation, white space."""
+    import unicodedata
+
+    t = unicodedata.normalize("NFKC", html.unescape(text))
+    t = "".join(ch for ch in t if ch in "\n\t" or unicodedata.category(ch) != "Cc")
+    t = re.sub(r"https?://[^ \t\n\x0b\f\r]*", "", t)
+    t = re.sub(r"\[[0-9]+\]", "", t)
+    t = re.sub(r"([.,;:!?])\1{2,}", r"\1", t)
+    t = re.sub(r"[ \t]{2,}", " ", t)
+    t = re.sub(r"\n{3,}", "\n\n", t)
+    return t.strip()

@@ -266,3 +266,12 @@ def test_lineage_links_pairs_to_pages(spark, folder):
         assert row["raw_id"] == (final[p["document_id"]][1] if p["document_id"] in final else None)
         assert row["content_hash"] == hashes.get(p["document_id"])
         assert row["passed_filters"] == (row["filter_reason"] is None)
+
+
+def test_normalize_text_steps(spark, folder):
+    page_of = {p["url"]: p["page_id"] for p in B.records(B.table(folder, "page_fetches"))}
+    extracted = {page_of[r["url"]]: r["article_text"] for r in news.extract_text(spark, folder).collect()}
+    got = {r["page_id"]: r["clean_text"] for r in dataset.normalize_text(spark, folder).collect()}
+    assert set(got) == set(extracted)
+    for page_id, text in extracted.items():
+        assert got[page_id] == B.clean_text(text), page_id
