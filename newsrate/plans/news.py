@@ -282,6 +282,11 @@ def daily_impact_trend(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.daily_impact_trend(committed_impacts(spark, folder), _t(spark, folder, "articles"))
 
 
+def impact_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly mean committed rating per ticker and its change from the ticker's previous week with news."""
+    return metrics.impact_rating_drift(committed_impacts(spark, folder), _t(spark, folder, "articles"))
+
+
 def host_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.host_fetch_health(_t(spark, folder, "page_fetches"))
 

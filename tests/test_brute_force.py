@@ -275,3 +275,25 @@ def test_normalize_text_steps(spark, folder):
     assert set(got) == set(extracted)
     for page_id, text in extracted.items():
         assert got[page_id] == B.clean_text(text), page_id
+
+
+def test_impact_rating_drift(spark, folder):
+    import datetime as dt
+
+    articles = {a["article_id"]: a for a in B.records(B.table(folder, "articles"))}
+    weekly = {}
+    for i in B.committed(folder):
+        t = B.clean_ticker(i["ticker"])
+        if t is None:
+            continue
+        a = articles[i["article_id"]]
+        day = (a["published_time"] or a["created_at"]).date()
+        week = day - dt.timedelta(days=day.weekday())
+        weekly.setdefault((t, week), []).append(i["impact_rating"])
+    expected, last = [], {}
+    for (t, week), xs in sorted(weekly.items()):
+        mean = sum(xs) / len(xs)
+        prev = last.get(t)
+        expected.append((t, week, len(xs), mean, prev, None if prev is None else mean - prev))
+        last[t] = mean
+    same(news.impact_rating_drift(spark, folder), expected)
