@@ -60,7 +60,8 @@ def bit_planes(values: np.ndarray) -> np.ndarray:
     padded = np.zeros(blocks * LANES, "<u8")
     padded[: len(values)] = values
     bits = np.unpackbits(padded.view(np.uint8).reshape(blocks, LANES, 8), axis=2, bitorder="little")
-    return np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little").view("<u8").reshape(blocks, 64)
+    packed = np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little")
+    return np.ascontiguousarray(packed).view("<u8").reshape(blocks, 64)
 
 
 def within(planes: np.ndarray, blocks: np.ndarray, queries: np.ndarray, radius: int) -> np.ndarray:
