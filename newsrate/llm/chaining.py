@@ -19,6 +19,7 @@ from newsrate.session import cut_lineage, ship_package
 SEED_WORDS = 5
 WINDOW = 16
 AROUND = 16  # words on either side of a seed that are compared with it
+SCANNED_BYTES = 4_000_000
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 SEED = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("around", "u1", AROUND * 2 + SEED_WORDS)])
@@ -82,7 +83,10 @@ def seed_links(docs: DataFrame) -> DataFrame:
     parts = shuffle_partitions(docs.sparkSession)
 
     def gather(batch: pa.RecordBatch) -> pa.Table:
-        first, links = link_to_first(seeds(longs(batch["doc_id"]), as_bytes(batch["text"])))
+        ids, texts = longs(batch["doc_id"]), as_bytes(batch["text"])
+        upto = np.cumsum([len(t) for t in texts]) // SCANNED_BYTES  # bounds the arrays held at a time
+        cuts = [*group_starts(upto), len(texts)]
+        first, links = link_to_first(np.concatenate([seeds(ids[a:b], texts[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]))
         part = (first["hash"] % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
