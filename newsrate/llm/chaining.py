@@ -68,7 +68,9 @@ def link_to_first(found: np.ndarray) -> tuple[np.ndarray, pa.Table]:
     in_first = sizes[np.searchsorted(by_doc, first)]
     a, b = found[~own], found[(first + np.minimum(rank, in_first - 1))[~own]]
     equal = (a["around"] == b["around"]) & (a["around"] > 0)
-    same = (equal.astype(np.int64) << np.arange(equal.shape[1])).sum(axis=1) if len(a) else np.zeros(0, np.int64)
+    packed = np.zeros((len(a), 8), np.uint8)
+    packed[:, : -(-equal.shape[1] // 8)] = np.packbits(equal, axis=1, bitorder="little")
+    same = packed.view("<i8")[:, 0]
     columns = {"doc_id": a["doc"], "at": a["at"], "source_doc_id": b["doc"], "source_at": b["at"], "same": same}
     return found[own], pa.table({k: pa.array(np.ascontiguousarray(v)) for k, v in columns.items()})
 

@@ -29,6 +29,7 @@ def map_batches(df: DataFrame, func: Callable[[pa.RecordBatch], pa.Table | pa.Re
         for batch in batches:
             if batch.num_rows:
                 yield from _batches(func(batch))
+        pa.default_memory_pool().release_unused()  # Python workers live on after a task
 
     return df.mapInArrow(run, schema)
 
@@ -44,6 +45,8 @@ def map_partitions(df: DataFrame, func: Callable[[pa.Table], pa.Table | None], s
         found = [b for b in batches if b.num_rows]
         if found:
             yield from _batches(func(pa.Table.from_batches(found)))
+        del found
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
@@ -69,7 +72,7 @@ def as_bytes(column: pa.Array) -> list[bytes]:
 def split_large_groups(rows: DataFrame, key: str, member: Column, size: int) -> DataFrame:
     """Deal each key's rows to tasks of bounded size in which every pair of rows of the key still meets.
 
-    Adds ``chunk_a`` and ``chunk_b``. A key of up to ``size`` rows has the one part (0, 0). A
+    Adds ``chunk``, a row's own, and ``chunk_a`` and ``chunk_b``, the part it is dealt to. A key of up to ``size`` rows has the one part (0, 0). A
     larger one is cut into m chunks by a hash of ``member`` and gets a part for every pair of
     chunks, so each task compares about two chunks however many rows the key has.
     """
@@ -79,11 +82,11 @@ def split_large_groups(rows: DataFrame, key: str, member: Column, size: int) ->
     return (
         rows.join(large, key, "left")
         .withColumn("_m", chunks)
-        .withColumn("_own", own)
+        .withColumn("chunk", own)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_m") - 1)))
-        .withColumn("chunk_a", F.least("_own", "_other"))
-        .withColumn("chunk_b", F.greatest("_own", "_other"))
-        .drop("_n", "_m", "_own", "_other")
+        .withColumn("chunk_a", F.least("chunk", "_other"))
+        .withColumn("chunk_b", F.greatest("chunk", "_other"))
+        .drop("_n", "_m", "_other")
     )
 
 

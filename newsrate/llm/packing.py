@@ -25,7 +25,7 @@ CAPACITY = 1024
 # How the vocabulary's tokenizer cuts a text into words before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHITE_BEFORE_SPACE = re.compile(r"\s ")
-MEMO_SIZE = 500_000
+MEMO_SIZE = 300_000
 ROWS_PER_RANKING = 200_000
 
 

@@ -33,7 +33,7 @@ class TokenScores(dict):
 
     def __missing__(self, token: str) -> float:
         known = [self.units[u] for u in units_of(token) if u in self.units]
-        if len(self) > 250_000:  # bounds memory
+        if len(self) > 150_000:  # bounds memory
             self.clear()
         self[token] = score = max(known, key=lambda x: abs(x[1]))[0] if known else 0.0
         return score
