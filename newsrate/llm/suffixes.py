@@ -6,6 +6,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -208,7 +209,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         marks = batch["marks"]
         flat = [longs(x) for x in marks.flatten().flatten()]
         edges = np.append(0, np.cumsum(np.array(marks.value_lengths().to_pylist())))
-        for i, text in enumerate(texts):
+        firsts: dict[bytes, tuple[int, int]] = {}
+        for i in np.argsort(ids, kind="stable").tolist():
+            text = texts[i]
             hashes, starts, numbers = stretches(np.frombuffer(text, np.uint8), np.array([len(text)]))
             asked, a, b = (x[edges[i] : edges[i + 1]] for x in flat)
             order = np.argsort(asked, kind="stable")
@@ -216,22 +219,28 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             low, high = np.searchsorted(asked[order], signed), np.searchsorted(asked[order], signed, "right")
             for k in np.flatnonzero(high > low).tolist():
                 s, n = int(starts[k]), int(numbers[k])
-                for m in order[low[k] : high[k]].tolist():
-                    row = (int(signed[k]), int(a[m]), int(b[m]), int(ids[i]), s, n, text[s : s + n - 1 + STRETCH])
+                stretch = text[s : s + n - 1 + STRETCH]
+                if firsts.setdefault(stretch, (ids[i], s)) < (ids[i], s):  # known to repeat: only its place goes on
+                    parts = [(int(ids[i]), -1, -1, int(ids[i]), s, len(stretch), None)]
+                else:
+                    parts = [(int(signed[k]), int(a[m]), int(b[m]), int(ids[i]), s, n, stretch) for m in order[low[k] : high[k]].tolist()]
+                for row in parts:
                     for values, x in zip(columns.values(), row, strict=True):
                         values.append(x)
         kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
         return pa.table({c: pa.array(v, t) for (c, v), t in zip(columns.items(), kinds, strict=True)})
 
     def compare(table: pa.Table) -> pa.Table | None:
+        known = table.filter(pc.is_null(table["context"]))
+        table = table.filter(pc.is_valid(table["context"]))
+        out = list(zip(longs(known["doc_id"]), longs(known["start"]), longs(known["start"]) + longs(known["number"]), strict=True))
         keys = [longs(table[c]) for c in ("hash", "chunk_a", "chunk_b")]
         doc, start, number = (longs(table[c]) for c in ("doc_id", "start", "number"))
         order = np.lexsort(keys[::-1])
         first = group_starts(*(k[order] for k in keys))
         size = np.cumsum((number + STRETCH)[order])
         batches = group_starts(size[first] // SORTED_BYTES)  # whole groups, about 1.5 MB at a time
-        out = []
-        for rows in np.split(order, first[batches[1:]]):
+        for rows in np.split(order, first[batches[1:]]) if len(order) else ():
             out += later_copies(doc[rows], start[rows], number[rows], table["context"].take(pa.array(rows)).to_pylist())
         if not out:
             return None
