@@ -16,18 +16,20 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 def gram_hashes(codes: np.ndarray, k: int) -> np.ndarray:
     """A 64-bit hash of every k consecutive codes (as many values as codes; the last k - 1 wrap around)."""
-    codes = mixed(codes.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+    factor = np.uint64(0x9E3779B97F4A7C15)
+    power, span = mixed(codes.astype(np.uint64) + factor), 1  # sums for 1, 2, 4, ... codes make up any k
     out, done = np.zeros(len(codes), np.uint64), 0
-    power, span = codes, 1  # hashes of 1, 2, 4, ... codes make up any k
     while k:
         if k & 1:
-            out = mixed(out + np.roll(power, -done)) if done else power
+            out = out * factor + np.roll(power, -done)
             done += span
         k >>= 1
         if k:
-            power = mixed(power * np.uint64(3) + np.roll(power, -span))
+            with np.errstate(over="ignore"):
+                factor_here = factor * np.uint64(2 * span + 1) | np.uint64(1)
+            power = power * factor_here + np.roll(power, -span)
             span *= 2
-    return out
+    return mixed(out)
 
 
 def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrate.llm.common import as_bytes, group_starts, longs, map_batches, map_partitions, read, shuffle_partitions, split_large_groups
-from newsrate.llm.seeds import gram_hashes, window_minima
+from newsrate.llm.seeds import gram_hashes, mixed, window_minima
 from newsrate.session import cut_lineage
 
 STRETCH = 100
-GRAM = 24
+GRAM = 40
 SCANNED_BYTES = 4_000_000
 SORTED_BYTES = 1_500_000
 MAX_GROUP = 50_000
@@ -199,32 +199,39 @@ def later_copies(doc: np.ndarray, start: np.ndarray, number: np.ndarray, context
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end``: byte ranges covered by 100-byte strings that begin earlier too; they may overlap."""
-    marks = cut_lineage(repeated_anchors(docs))
+    digests = cut_lineage(docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), F.octet_length("text").alias("end")))
+    copies = digests.filter(F.col("end") >= STRETCH).join(digests.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest").filter("doc_id > first")
+    whole = copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("end").cast("long"))
+    marks = cut_lineage(repeated_anchors(docs).join(copies.select("doc_id"), "doc_id", "left_anti"))
     dealt = split_large_groups(marks, "hash", F.col("doc_id"), MAX_GROUP)
     wanted = dealt.groupBy("doc_id").agg(F.collect_list(F.struct("hash", "chunk_a", "chunk_b")).alias("marks"))
 
     def cut(batch: pa.RecordBatch) -> pa.Table:
         ids, texts = longs(batch["doc_id"]), as_bytes(batch["text"])
         columns: dict[str, list] = {c: [] for c in ("hash", "chunk_a", "chunk_b", "doc_id", "start", "number", "context")}
-        marks = batch["marks"]
-        flat = [longs(x) for x in marks.flatten().flatten()]
-        edges = np.append(0, np.cumsum(np.array(marks.value_lengths().to_pylist())))
+        asked, part_a, part_b = (longs(x) for x in batch["marks"].flatten().flatten())
+        place = lambda doc, hashes: mixed(hashes.view(np.uint64) + doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        asked_at = place(np.repeat(np.arange(len(ids)), np.array(batch["marks"].value_lengths().to_pylist())), asked)
+        order = np.argsort(asked_at)
+        asked_at = asked_at[order]
         firsts: dict[bytes, tuple[int, int]] = {}
-        for i in np.argsort(ids, kind="stable").tolist():
-            text = texts[i]
-            hashes, starts, numbers = stretches(np.frombuffer(text, np.uint8), np.array([len(text)]))
-            asked, a, b = (x[edges[i] : edges[i + 1]] for x in flat)
-            order = np.argsort(asked, kind="stable")
-            signed = hashes.view(np.int64)
-            low, high = np.searchsorted(asked[order], signed), np.searchsorted(asked[order], signed, "right")
+        for from_doc, to_doc in _parts(texts):
+            text = b"".join(texts[from_doc:to_doc])
+            ends = np.cumsum([len(t) for t in texts[from_doc:to_doc]])
+            hashes, starts, numbers = stretches(np.frombuffer(text, np.uint8), ends)
+            owner = np.searchsorted(ends, starts, "right")
+            wanted_at = place(from_doc + owner, hashes)
+            low, high = np.searchsorted(asked_at, wanted_at), np.searchsorted(asked_at, wanted_at, "right")
+            begin = np.append(0, ends)
             for k in np.flatnonzero(high > low).tolist():
-                s, n = int(starts[k]), int(numbers[k])
-                stretch = text[s : s + n - 1 + STRETCH]
-                if firsts.setdefault(stretch, (ids[i], s)) < (ids[i], s):  # known to repeat: only its place goes on
-                    parts = [(int(ids[i]), -1, -1, int(ids[i]), s, len(stretch), None)]
+                at, n = int(starts[k]), int(numbers[k])
+                stretch = text[at : at + n - 1 + STRETCH]
+                doc, s = int(ids[from_doc + owner[k]]), at - int(begin[owner[k]])
+                if firsts.setdefault(stretch, (doc, s)) < (doc, s):  # known to repeat: only its place goes on
+                    rows = [(doc, -1, -1, doc, s, len(stretch), None)]
                 else:
-                    parts = [(int(signed[k]), int(a[m]), int(b[m]), int(ids[i]), s, n, stretch) for m in order[low[k] : high[k]].tolist()]
-                for row in parts:
+                    rows = [(int(asked[m]), int(part_a[m]), int(part_b[m]), doc, s, n, stretch) for m in order[low[k] : high[k]].tolist()]
+                for row in rows:
                     for values, x in zip(columns.values(), row, strict=True):
                         values.append(x)
         kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
@@ -249,7 +256,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     schema = "hash long, chunk_a int, chunk_b int, doc_id long, start long, number int, context binary"
     contexts = map_batches(docs.join(wanted, "doc_id"), cut, schema)
-    return map_partitions(contexts.repartition("hash", "chunk_a", "chunk_b"), compare, "doc_id long, start long, end long")
+    return map_partitions(contexts.repartition("hash", "chunk_a", "chunk_b"), compare, "doc_id long, start long, end long").union(whole)
 
 
 def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -260,8 +267,9 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
     id are returned whole and not searched; rows that repeat an id count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ranges = cut_lineage(repeated_ranges(texts.filter("doc_id is not null")))
-    spans = ranges.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    known = texts.filter("doc_id is not null")
+    # Not materialised: the search and the join below then share one shuffle of the texts.
+    spans = repeated_ranges(known).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def remove(batch: pa.RecordBatch) -> pa.Table:
         rows = []
@@ -278,7 +286,8 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
         return pa.table([batch["doc_id"], *map(pa.array, zip(*rows, strict=True))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return map_batches(texts.join(spans, "doc_id", "left"), remove, schema)
+    unknown = texts.filter("doc_id is null").withColumn("spans", F.lit(None).cast("array<struct<start:long,end:long>>"))
+    return map_batches(known.join(spans, "doc_id", "left").union(unknown), remove, schema)
 
 
 def deduplicated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
