@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsrate.functions.text import normalize_whitespace
+from newsrate.functions.text import NOT_WHITESPACE, normalize_whitespace
 from newsrate.session import ship_package
 
 
@@ -38,7 +38,7 @@ def normalize_text(text: Column) -> Column:
     """Entities, NFKC, control characters, bare URLs, citation markers, punctuation runs, white space."""
     t = decode_and_fold(text)
     t = F.regexp_replace(t, r"[\p{Cc}&&[^\n\t]]", "")
-    t = F.regexp_replace(t, r"https?://\S*", "")
+    t = F.regexp_replace(t, "https?://" + NOT_WHITESPACE + "*", "")
     t = F.regexp_replace(t, r"\[[0-9]+\]", "")
     t = F.regexp_replace(t, r"([.,;:!?])\1{2,}", "$1")
     return normalize_whitespace(t)

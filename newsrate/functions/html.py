@@ -61,7 +61,10 @@ _CLOSES_P = frozenset(
      "plaintext", "search"}
 )
 _P_SCOPE_STOP = frozenset({"button", "table", "td", "th", "caption", "html", "applet", "marquee", "object", "template"})
+# Elements that an end tag of an inline element never closes.
+_BLOCKS = _CLOSES_P | _P_SCOPE_STOP | {"body", "tr", "tbody", "thead", "tfoot", "iframe", "select", "script", "style", "noscript"}
 _SINGLETON = frozenset({"html", "head", "body"})
+_TABLE_PARTS = frozenset({"table", "caption", "tbody", "thead", "tfoot", "tr", "td", "th"})
 _PLACEHOLDER = "<wbr>"
 
 
@@ -147,6 +150,18 @@ class PageWalker(HTMLParser):
             if selected:
                 self.selected_depth -= 1
 
+    def _open_element(self, tag) -> int | None:
+        """Where on the stack the element is that an end tag closes, if one is in its scope."""
+        stops = _P_SCOPE_STOP if tag == "p" else _P_SCOPE_STOP - {"button"} if tag in _BLOCKS else _BLOCKS
+        if tag in _TABLE_PARTS:
+            stops = frozenset({"table", "html", "template"})
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i][0] == tag:
+                return i
+            if self.stack[i][0] in stops:
+                return None
+        return None
+
     def _close_p(self):
         for i in range(len(self.stack) - 1, -1, -1):
             tag = self.stack[i][0]
@@ -180,6 +195,8 @@ class PageWalker(HTMLParser):
             self.in_body = True
         if tag in _CLOSES_P:
             self._close_p()
+        if tag == "button" and (open_button := self._open_element("button")) is not None:
+            self._pop_to(open_button)
         noise = tag in NOISE_TAGS
         ad = self.drop_ads and bool(AD_CLASSES.intersection((attrs.get("class") or "").split()))
         written = self.keep_markup and not self.hidden and not noise
@@ -204,10 +221,8 @@ class PageWalker(HTMLParser):
         self.handle_starttag(tag, attrs, self_closing=True)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                break
-        else:
+        i = self._open_element(tag)
+        if i is None:
             if tag in ("p", "br"):
                 self._flush()
                 if self.keep_markup and not self.hidden:

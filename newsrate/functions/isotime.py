@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 _DATE = r"(?:(\d{4})-(\d{2})-(\d{2})|(\d{4})(\d{2})(\d{2})|(\d{4})-W(\d{2})-(\d)|(\d{4})W(\d{2})(\d))"
 _TIME = r"(?:(\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d{1,6}))?)?|(\d{2})(\d{2})(?:(\d{2})(?:[.,](\d{1,6}))?)?|(\d{2}))"
 _ZONE = r"(Z|([+-])(\d{2})(?::?(\d{2}))?)?"
-ISO_PATTERN = rf"(?s)^{_DATE}(?:.{_TIME}{_ZONE})?$"
+ISO_PATTERN = rf"(?s)^{_DATE}(?:.{_TIME}{_ZONE})?\z"
 
 # Fields of a match, in order: calendar year, month, day; week year, week, weekday;
 # hour, minute, second, fraction; offset sign, offset hours, offset minutes.
@@ -44,8 +44,8 @@ def _instant(f: Column) -> Column:
     calendar = F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd")
 
     week_year = part(3)
-    week = part(4).cast("int")
-    weekday = part(5).cast("int")
+    week = part(4).try_cast("int")
+    weekday = part(5).try_cast("int")
     jan4 = F.try_to_date(F.concat(week_year, F.lit("-01-04")), "yyyy-MM-dd")
     dec28 = F.try_to_date(F.concat(week_year, F.lit("-12-28")), "yyyy-MM-dd")
     week1_monday = F.date_sub(jan4, F.weekday(jan4))
@@ -53,20 +53,20 @@ def _instant(f: Column) -> Column:
     week_date = F.when(week_ok, F.date_add(week1_monday, (week - 1) * 7 + weekday - 1))
     date = F.when(year.isNotNull(), calendar).otherwise(week_date)
 
-    hour = F.coalesce(part(6), F.lit("00")).cast("int")
-    minute = F.coalesce(part(7), F.lit("00")).cast("int")
-    second = F.coalesce(part(8), F.lit("00")).cast("int")
-    fraction = F.rpad(f[9], 6, "0").cast("int")
+    hour = F.coalesce(part(6), F.lit("00")).try_cast("int")
+    minute = F.coalesce(part(7), F.lit("00")).try_cast("int")
+    second = F.coalesce(part(8), F.lit("00")).try_cast("int")
+    fraction = F.rpad(f[9], 6, "0").try_cast("int")
     time_ok = hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
 
     sign = F.when(f[10] == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.coalesce(part(11), F.lit("0")).cast("int")
-    off_m = F.coalesce(part(12), F.lit("0")).cast("int")
+    off_h = F.coalesce(part(11), F.lit("0")).try_cast("int")
+    off_m = F.coalesce(part(12), F.lit("0")).try_cast("int")
     zone_ok = (off_h <= 23) & (off_m <= 59)
     offset_seconds = sign * (off_h * 3600 + off_m * 60)
 
     micros = (
-        F.unix_seconds(F.to_timestamp(date)) + hour * 3600 + minute * 60 + second - offset_seconds
+        F.datediff(date, F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + hour * 3600 + minute * 60 + second - offset_seconds
     ).cast("long") * 1_000_000 + fraction
     return F.when(f.isNotNull() & date.isNotNull() & time_ok & zone_ok, F.timestamp_micros(micros))
 

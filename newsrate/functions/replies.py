@@ -71,12 +71,16 @@ def as_string(v: Column) -> Column:
     return F.when(kind(v).isin("string", "number", "boolean"), F.try_variant_get(v, "$", "string"))
 
 
+# A decimal number, with an exponent or not; casts alone also take forms like 7d or 0x1p2.
+DECIMAL = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+
 def numeric_value(v: Column) -> Column:
     """A number, or a string that reads as a number, as DOUBLE; booleans and the rest give null."""
     k = kind(v)
     return (
         F.when(k == "number", F.try_variant_get(v, "$", "double"))
-        .when(k == "string", F.try_variant_get(v, "$", "string").try_cast("double"))
+        .when((k == "string") & F.try_variant_get(v, "$", "string").rlike(DECIMAL), F.try_variant_get(v, "$", "string").try_cast("double"))
     )
 
 

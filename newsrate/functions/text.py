@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # Stripping with exactly this set reproduces str.strip().
 UNICODE_WHITESPACE = "".join(ch for ch in map(chr, range(sys.maxunicode + 1)) if ch.isspace())
 _WS_CLASS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in UNICODE_WHITESPACE) + "]"
+NOT_WHITESPACE = f"[^{_WS_CLASS[1:-1]}]"
 
 PROMPT_CHARS = 6000
 
@@ -38,4 +39,4 @@ def truncate_text(text: Column, limit: int = PROMPT_CHARS) -> Column:
 
 def word_count(text: Column) -> Column:
     """Number of maximal runs of non-white-space characters."""
-    return F.regexp_count(text, F.lit(f"[^{_WS_CLASS[1:-1]}]+")).cast("int")
+    return F.regexp_count(text, F.lit(NOT_WHITESPACE + "+")).cast("int")

@@ -21,28 +21,24 @@ from newsrate.functions.replies import with_company_reply
 from newsrate.functions.text import truncate_text
 from newsrate.session import ship_package
 
-SYSTEM_PROMPT = (
-    "You are a financial news analyst. You read a news article, find the publicly listed "
-    "companies it mentions and judge how the news is likely to move each company's share price. "
-    "Reply with bare JSON only: no code fences, no commentary."
-)
-
-PROMPT_HEAD = (
-    "Read the news article below. List every publicly listed company it mentions, with its "
-    "ticker symbol, and rate the likely effect of this news on the company's share price.\n\n"
-    "Rating scale from 1 to 10: 1 = very negative, 5 = neutral, 10 = very positive.\n\n"
-    "Weigh factors such as earnings, mergers and acquisitions, regulation, lawsuits, product "
-    "launches, leadership changes, supply chain and the economy.\n\n"
-    "Article:\n<<<\n"
-)
-
-PROMPT_TAIL = (
-    "\n>>>\n\n"
-    "Answer with bare JSON and no other text, in exactly this shape:\n"
-    '{"companies": [{"company_name": "name", "ticker": "symbol or null", '
-    '"impact_rating": 1 to 10, "reasoning": "one short sentence"}]}\n'
-    'If no publicly listed company is mentioned, answer {"companies": []}.'
-)
+SYSTEM_PROMPT = "A program parses your output. Emit a single JSON object; anything else is discarded."
+
+PROMPT_HEAD = "<article>\n"
+
+PROMPT_TAIL = """
+</article>
+
+Task: fill the "companies" array with one entry per listed company named in the article.
+
+Entry fields
+- company_name: string
+- ticker: exchange symbol, or null if unknown
+- impact_rating: number on the scale 1 very negative, 5 neutral, 10 very positive
+- reasoning: string, the factor that decided the rating
+
+Factors: earnings; mergers and acquisitions; regulation; lawsuits; product launches; leadership changes; supply chain; the economy.
+
+Output: bare JSON, no other text, as {"companies": [{"company_name", "ticker", "impact_rating", "reasoning"}]}. The array may be empty."""
 
 PROVIDERS = ("anthropic", "openai")
 DEFAULT_MODEL = "impact-rater"

@@ -8,7 +8,7 @@ one key holds a large share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsrate.functions.clean import normalize_text
@@ -18,7 +18,7 @@ from newsrate.operators.scrape import with_page_facts
 from newsrate.session import cut_lineage
 from newsrate.sources.crawl import final_fetches
 
-MAX_TERMS = 10_000
+_WORD_CHAR = r"[\p{L}\p{N}_]"
 
 
 def documents(page_fetches: DataFrame) -> DataFrame:
@@ -71,32 +71,40 @@ def length_filter(pairs: DataFrame, **bounds) -> DataFrame:
     return pairs.select("pair_id", F.coalesce(length_passed(pairs, **bounds), F.lit(False)).alias("passed"))
 
 
-def term_pattern(terms: DataFrame) -> str | None:
-    """One case-insensitive whole-word alternation of the caller's terms, every character literal.
+def _fold(text: Column) -> Column:
+    return F.lower(F.upper(text))
 
-    The term list is a caller-supplied parameter; it is checked to be small before it is
-    brought to the driver and compiled into the pattern.
+
+def toxic_pairs(pairs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``pair_id`` of the pairs that hold a term as a whole word, in any case, every character literal.
+
+    Pairs meet the terms whose first word they contain (or, for a term without one, whose first
+    symbol), by a join that suits a list of any length; only these candidates are matched in full.
     """
-    cleaned = terms.select(strip_unicode(F.col("term")).alias("t")).filter(F.length("t") > 0).distinct()
-    if cleaned.limit(MAX_TERMS + 1).count() > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS} toxic terms; match them with a join instead")
-    values = sorted(r["t"] for r in cleaned.collect())
-    if not values:
-        return None
-    escaped = ["".join(ch if ch.isalnum() else "\\" + ch for ch in v) for v in values]
-    return r"(?iu)(?<![\p{L}\p{N}_])(?:" + "|".join(escaped) + r")(?![\p{L}\p{N}_])"
-
-
-def toxic_flag(pattern: str | None):
-    if pattern is None:
-        return F.lit(False)
-    return F.coalesce(F.col("instruction").rlike(pattern), F.lit(False)) | F.coalesce(
-        F.col("output").rlike(pattern), F.lit(False)
+    wanted = terms.select(strip_unicode(F.col("term")).alias("t")).filter(F.length("t") > 0).distinct()
+    first = F.regexp_extract("t", f"{_WORD_CHAR}+", 0)
+    literal = F.concat(F.lit(r"\Q"), F.replace("t", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    wanted = wanted.select(
+        F.when(first != "", _fold(first)).otherwise(F.substring("t", 1, 1)).alias("key"),
+        F.concat(F.lit(f"(?iu)(?<!{_WORD_CHAR})"), literal, F.lit(f"(?!{_WORD_CHAR})")).alias("pattern"),
     )
+    text = F.concat_ws("\n", "instruction", "output")
+    words = F.regexp_extract_all(_fold(text), F.lit(f"{_WORD_CHAR}+"), F.lit(0))
+    symbols = F.regexp_extract_all(text, F.lit(r"[^\p{L}\p{N}_\s]"), F.lit(0))
+    keys = pairs.select("pair_id", F.explode(F.array_union(words, symbols)).alias("key"))
+    candidates = keys.join(wanted, "key").select("pair_id", "pattern")
+    held = F.expr("coalesce(instruction rlike pattern, false) or coalesce(output rlike pattern, false)")
+    return pairs.select("pair_id", "instruction", "output").join(candidates, "pair_id").filter(held).select("pair_id").distinct()
+
+
+def with_toxic(pairs: DataFrame, terms: DataFrame) -> DataFrame:
+    """The pairs with a boolean ``toxic``."""
+    found = toxic_pairs(pairs, terms).withColumn("_found", F.lit(True))
+    return pairs.join(found, "pair_id", "left").withColumn("toxic", F.col("_found").isNotNull()).drop("_found")
 
 
 def toxicity_filter(pairs: DataFrame, terms: DataFrame) -> DataFrame:
-    return pairs.select("pair_id", toxic_flag(term_pattern(terms)).alias("toxic"))
+    return with_toxic(pairs, terms).select("pair_id", "toxic")
 
 
 def pair_key():
@@ -130,14 +138,13 @@ def filter_cascade(pairs: DataFrame, terms: DataFrame) -> DataFrame:
     narrow verdicts (id, dedup key, rank and reason) are checkpointed; the duplicate rank
     and the final join then read that small table instead of repeating the checks.
     """
-    pattern = term_pattern(terms)
     first_three = (
         F.when(~F.coalesce(length_passed(pairs), F.lit(False)), F.lit("length"))
         .when(F.coalesce(language_of(F.col("output")), F.lit("und")) != "en", F.lit("language"))
-        .when(toxic_flag(pattern), F.lit("toxicity"))
+        .when(F.col("toxic"), F.lit("toxicity"))
     )
     verdicts = cut_lineage(
-        pairs.select("pair_id", "document_id", "pair_pos", pair_key().alias("k"), first_three.alias("_reason"))
+        with_toxic(pairs, terms).select("pair_id", "document_id", "pair_pos", pair_key().alias("k"), first_three.alias("_reason"))
     )
     survivors = verdicts.filter(F.col("_reason").isNull())
     first = survivors.groupBy("k").agg(F.min(F.struct("document_id", "pair_pos")).alias("first"))

@@ -97,6 +97,11 @@ def check_constraints(articles: DataFrame, impacts: DataFrame) -> DataFrame:
     return out
 
 
+def overwrite_partition(rows: DataFrame, table: str, column: str, value: str | int) -> None:
+    """Replace one partition of a table by ``rows``, also when there are none."""
+    rows.write.mode("overwrite").parquet(f"{table}/{column}={value}")
+
+
 class ArticleStore:
     """Article, impact and quarantine tables under ``path``, partitioned by ``run_id``.
 
@@ -136,13 +141,7 @@ class ArticleStore:
         return self.articles(exclude_run).select(F.col("source_url").alias("url")).filter(F.col("url").isNotNull())
 
     def _write(self, name: str, df: DataFrame, columns: list[str], run_id: str) -> None:
-        rows = df.withColumn("run_id", F.lit(run_id)).select(*columns)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(f"{self.path}/{name}")
-        )
+        overwrite_partition(df.select(*[c for c in columns if c != "run_id"]), f"{self.path}/{name}", "run_id", run_id)
 
     def write_impacts(self, run_id: str, impacts: DataFrame) -> None:
         self._write("company_impacts", impacts, IMPACT_COLUMNS, run_id)

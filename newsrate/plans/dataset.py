@@ -180,9 +180,8 @@ def funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
     profiles = cut_lineage(curate.profile_documents(curate.documents(page_fetches)))
     unique = curate.dedup_documents(profiles)
     long_docs = unique.join(curate.drop_short_documents(profiles), "page_id", "left_semi")
-    pattern = curate.term_pattern(_t(spark, folder, "toxic_terms"))
     length_ok = pairs.filter(F.coalesce(curate.length_passed(pairs), F.lit(False)))
-    toxic_free = length_ok.filter(~curate.toxic_flag(pattern))
+    toxic_free = length_ok.join(curate.toxic_pairs(length_ok, _t(spark, folder, "toxic_terms")), "pair_id", "left_anti")
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("stage"), "rows")

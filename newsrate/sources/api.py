@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from newsrate.functions.isotime import parse_iso_time
 from newsrate.session import ship_package
-from newsrate.sources.feeds import ATOM, _html_refs_to_numeric, escape_bare_ampersands
+from newsrate.sources.feeds import ATOM, parseable_xml
 
 LITTLE_TEXT = 200
 
@@ -102,7 +102,7 @@ def parse_atom_entries(doc: str | None) -> list:
     if doc is None:
         return []
     try:
-        root = ET.fromstring(_html_refs_to_numeric(escape_bare_ampersands(doc)))
+        root = ET.fromstring(parseable_xml(doc))
     except ET.ParseError:
         return []
 

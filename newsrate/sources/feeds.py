@@ -51,6 +51,9 @@ def fetch_feeds(feed_fetches: DataFrame) -> DataFrame:
     )
 
 
+_CDATA = re.compile(r"(<!\[CDATA\[.*?\]\]>)", re.DOTALL)
+
+
 def escape_bare_ampersands(doc: str) -> str:
     """Read a bare ``&`` that starts no entity as a literal ``&``; CDATA sections stay as they are."""
     parts = _CDATA.split(doc)
@@ -68,6 +71,13 @@ def _html_refs_to_numeric(doc: str) -> str:
     return _NAMED_REF.sub(repl, doc)
 
 
+def parseable_xml(doc: str) -> str:
+    """The document with bare ampersands and HTML references made valid XML; CDATA sections stay as they are."""
+    parts = _CDATA.split(doc)
+    parts[::2] = [_html_refs_to_numeric(escape_bare_ampersands(p)) for p in parts[::2]]
+    return "".join(parts)
+
+
 def _text(el) -> str | None:
     return None if el is None else "".join(el.itertext())
 
@@ -94,7 +104,7 @@ def parse_feed_document(doc: str | None):
     if doc is None:
         return (False, [])
     try:
-        root = ET.fromstring(_html_refs_to_numeric(escape_bare_ampersands(doc)))
+        root = ET.fromstring(parseable_xml(doc))
     except ET.ParseError:
         return (False, [])
     if root.tag == f"{ATOM}feed":

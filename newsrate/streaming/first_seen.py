@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsrate.schemas import URL_DROPS
+from newsrate.operators.store import overwrite_partition
 from newsrate.session import configure, use_disk_state
 from newsrate.sources.tables import read_or_empty
 
@@ -34,12 +35,12 @@ def start_first_seen_stream(spark: SparkSession, drops_dir: str, out_dir: str, c
     drops = spark.readStream.schema(URL_DROPS).option("maxFilesPerTrigger", files_per_batch).parquet(drops_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
+        overwrite_partition(
             batch.select(
                 "url", F.col("first.file_name").alias("first_file"), F.col("first.arrived_at").alias("first_arrived_at"),
-                "first_seen_at", F.col("drops").cast("long").alias("drops"), F.lit(batch_id).cast("long").alias("batch_id"),
-            )
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_dir)
+                "first_seen_at", F.col("drops").cast("long").alias("drops"),
+            ),
+            out_dir, "batch_id", batch_id,
         )
 
     return (

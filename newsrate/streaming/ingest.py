@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsrate.operators.store import ArticleStore
+from newsrate.operators.store import ArticleStore, overwrite_partition
 from newsrate.plans.ingest import IngestRun, report
 from newsrate.schemas import URL_DROPS
 from newsrate.sources.tables import read_or_empty
@@ -34,11 +34,7 @@ def start_ingest_stream(spark: SparkSession, drops_dir: str, page_fetches: DataF
         run = IngestRun(spark, store, f"stream-{batch_id:08d}")
         run.evaluate(batch.select("url"), page_fetches, completions)
         run.commit()
-        (
-            report(run.evaluated).withColumn("run_id", F.lit(run.run_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id").parquet(f"{store.path}/outcomes")
-        )
+        overwrite_partition(report(run.evaluated), f"{store.path}/outcomes", "run_id", run.run_id)
 
     return (
         drops.writeStream.foreachBatch(handle)

@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from newsrate.operators.analysis import with_parsed_reply
 from newsrate.schemas import COMPLETIONS
+from newsrate.operators.store import overwrite_partition
 from newsrate.session import configure, ship_package, use_disk_state
 from newsrate.sources.tables import read_or_empty
 
@@ -84,10 +85,9 @@ def start_mentions_stream(spark: SparkSession, completions_dir: str, out_dir: st
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.groupBy("ticker").agg(F.sum("d_mentions").alias("d_mentions"), F.sum("d_urls").alias("d_urls"))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_dir)
+        overwrite_partition(
+            batch.groupBy("ticker").agg(F.sum("d_mentions").alias("d_mentions"), F.sum("d_urls").alias("d_urls")),
+            out_dir, "batch_id", batch_id,
         )
 
     return (
