@@ -163,7 +163,7 @@ def repeated_anchors(docs: DataFrame) -> DataFrame:
         return pa.table({"doc_id": owners[kept], "hash": hashes[kept]})
 
     packed = map_batches(docs, gather, "part int, known boolean, hash binary, doc binary")
-    return map_partitions(packed.repartitionById(parts, F.col("part")), meet, "doc_id long, hash long").distinct()
+    return map_partitions(packed.repartitionById(parts, F.col("part")), meet, "doc_id long, hash long")
 
 
 def later_copies(doc: np.ndarray, start: np.ndarray, number: np.ndarray, context: list[bytes]) -> list[tuple[int, int, int]]:
@@ -199,12 +199,12 @@ def later_copies(doc: np.ndarray, start: np.ndarray, number: np.ndarray, context
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end``: byte ranges covered by 100-byte strings that begin earlier too; they may overlap."""
-    digests = cut_lineage(docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), F.octet_length("text").alias("end")))
+    digests = cut_lineage(docs.select("doc_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"), F.octet_length("text").alias("end")))
     copies = digests.filter(F.col("end") >= STRETCH).join(digests.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest").filter("doc_id > first")
     whole = copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("end").cast("long"))
     marks = cut_lineage(repeated_anchors(docs).join(copies.select("doc_id"), "doc_id", "left_anti"))
     dealt = split_large_groups(marks, "hash", F.col("doc_id"), MAX_GROUP)
-    wanted = dealt.groupBy("doc_id").agg(F.collect_list(F.struct("hash", "chunk_a", "chunk_b")).alias("marks"))
+    wanted = dealt.groupBy("doc_id").agg(F.collect_set(F.struct("hash", "chunk_a", "chunk_b")).alias("marks"))
 
     def cut(batch: pa.RecordBatch) -> pa.Table:
         ids, texts = longs(batch["doc_id"]), as_bytes(batch["text"])
