@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from newsrate.functions.replies import with_company_reply
 from newsrate.functions.text import truncate_text
+from newsrate.operators.metrics import utc_date
 from newsrate.session import ship_package
 
 SYSTEM_PROMPT = "A program parses your output. Emit a single JSON object; anything else is discarded."
@@ -257,3 +258,25 @@ def reply_retry_effect(completions: DataFrame) -> DataFrame:
         F.size("_l.companies").cast("long").alias("last_companies"),
         ((F.col("_f.status") != F.col("_l.status")) | (F.col("_f.companies") != F.col("_l.companies"))).alias("changed"),
     )
+
+
+def model_usage_report(completions: DataFrame) -> DataFrame:
+    """Requests, failures and tokens per UTC day, provider and model.
+
+    Tokens are wasted on requests that gave no usable reply or that a later request for the same URL replaced.
+    """
+    order = F.struct("requested_at", "request_id")
+    latest = completions.groupBy("url").agg(F.max(order).alias("_last")).select(F.col("_last.request_id").alias("request_id"))
+    latest = latest.withColumn("_latest", F.lit(True))
+    prompt, output = F.coalesce("prompt_tokens", F.lit(0)), F.coalesce("output_tokens", F.lit(0))
+    requests = with_parsed_reply(completions).select(
+        "request_id", utc_date(F.col("requested_at")).alias("day"), "provider", "model", F.col("_p.status").alias("status"),
+        prompt.cast("long").alias("prompt"), output.cast("long").alias("output"),
+    ).join(latest, "request_id", "left")
+    wasted = (F.col("status") != "ok") | F.col("_latest").isNull()
+    return requests.groupBy("day", "provider", "model").agg(
+        F.count(F.lit(1)).alias("requests"),
+        *[F.count_if(F.col("status") == name).alias(name) for name in ("call_failed", "parse_failed", "invalid")],
+        F.sum("prompt").alias("prompt_tokens"), F.sum("output").alias("output_tokens"),
+        F.sum(F.when(wasted, F.col("prompt") + F.col("output")).otherwise(0)).alias("wasted_tokens"),
+    )

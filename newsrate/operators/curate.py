@@ -27,14 +27,14 @@ def documents(page_fetches: DataFrame) -> DataFrame:
     return with_page_facts(pages).select("page_id", "fetch_id", normalize_text(F.col("article_text")).alias("clean_text"))
 
 
-def profile_documents(docs: DataFrame) -> DataFrame:
-    """Word count, SHA-256 content hash and language of each cleaned document."""
+def profile_documents(docs: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Word count, SHA-256 content hash and language of each cleaned document, and its text if asked."""
     return docs.select(
         "page_id",
         word_count(F.col("clean_text")).alias("word_count"),
         language_of(F.col("clean_text")).alias("language"),
         F.sha2(F.col("clean_text"), 256).alias("content_hash"),
-        *[c for c in docs.columns if c == "fetch_id"],
+        *[c for c in docs.columns if c == "fetch_id" or (keep_text and c == "clean_text")],
     )
 
 
@@ -62,6 +62,18 @@ def drop_short_documents(profiles: DataFrame, min_chars: int = 200) -> DataFrame
     return profiles.filter(F.col("word_count") >= F.lit(min_chars / 5)).select("page_id", "word_count")
 
 
+def distinct_source_documents(processed: DataFrame, min_chars: int = 200) -> DataFrame:
+    """One row per distinct clean text of at least ``min_chars / 5`` words, whatever source it came from.
+
+    ``processed`` has ``raw_id, source_name, doc_key, url, clean_text, word_count, content_hash``. Of equal
+    texts a page (whose key is its URL) comes before an API document, then the lowest source and key.
+    """
+    order = F.struct((~F.col("doc_key").eqNullSafe(F.col("url"))).alias("not_page"), "source_name", "doc_key", "raw_id")
+    long_enough = processed.filter(F.col("word_count") >= F.lit(min_chars / 5))
+    first = long_enough.groupBy("content_hash").agg(F.min(order).alias("first")).select("first.raw_id")
+    return long_enough.join(first, "raw_id", "left_semi")
+
+
 def length_passed(pairs: DataFrame, min_words: int = 5, min_output: int = 50, max_output: int = 4000):
     """Instruction of at least ``min_words`` words and output of ``min_output``..``max_output`` code points."""
     return (word_count(F.col("instruction")) >= min_words) & F.length("output").between(min_output, max_output)

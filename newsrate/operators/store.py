@@ -34,8 +34,8 @@ def assign_keys(rows: DataFrame, created_at: Column | None = None) -> DataFrame:
 
 def run_timestamp(spark: SparkSession) -> Column:
     """The run's creation instant as a literal, so every row and every retry carries the same one."""
-    now = spark.range(1).select(F.current_timestamp().alias("t")).first()["t"]
-    return F.lit(now).cast("timestamp")
+    now = spark.range(1).select(F.unix_micros(F.current_timestamp()).alias("t")).first()["t"]
+    return F.timestamp_micros(F.lit(now))
 
 
 def committed_impacts(articles: DataFrame, impacts: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrate.functions.clean import normalize_text as normalize_text_col
-from newsrate.operators import curate, dataset, routing
-from newsrate.session import configure, cut_lineage, new_folder
+from newsrate.functions.text import word_count
+from newsrate.operators import curate, dataset, provenance, routing
+from newsrate.session import cut_lineage, new_folder
 from newsrate.sources import api
 from newsrate.sources.crawl import final_fetches
 from newsrate.sources.tables import read_table
@@ -39,12 +40,10 @@ def preprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_by_selector(spark: SparkSession, folder: str) -> DataFrame:
-    configure(spark)
     return routing.extract_by_selector(_t(spark, folder, "sources"), _t(spark, folder, "page_fetches"))
 
 
 def route_sources(spark: SparkSession, folder: str) -> DataFrame:
-    configure(spark)
     return routing.route_sources(
         _t(spark, folder, "sources"), _t(spark, folder, "api_payloads"), _t(spark, folder, "page_fetches"),
         _t(spark, folder, "feed_fetches"),
@@ -54,7 +53,6 @@ def route_sources(spark: SparkSession, folder: str) -> DataFrame:
 # -- cleaning and documents ---------------------------------------------------------------
 
 def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
-    configure(spark)
     return curate.documents(_t(spark, folder, "page_fetches"))
 
 
@@ -95,12 +93,10 @@ def toxicity_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    configure(spark)
     return curate.dedup_pairs(_t(spark, folder, "instruction_pairs"))
 
 
 def filter_cascade(spark: SparkSession, folder: str) -> DataFrame:
-    configure(spark)
     return curate.filter_cascade(_t(spark, folder, "instruction_pairs"), _t(spark, folder, "toxic_terms"))
 
 
@@ -143,38 +139,46 @@ def records_by_ticker(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lineage_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Write raw, processed and pair tables linked by key; return each pair's lineage."""
-    configure(spark)
+    """Write raw, processed and pair tables linked by key; return each pair's lineage.
+
+    A pair is stored only if its document is, so that every stored pair leads back to a page. The
+    result has a row for every pair, with nulls where there is no page or document.
+    """
     out = new_folder(spark, "lineage")
     page_fetches = _t(spark, folder, "page_fetches")
     pairs = _t(spark, folder, "instruction_pairs")
-    raw = final_fetches(page_fetches).select(
+    final_fetches(page_fetches).select(
         F.col("fetch_id").alias("id"), "page_id", "url", "host", F.col("body").alias("raw_html"),
         F.col("fetched_at").alias("scraped_at"), "http_status", "passed",
+    ).write.parquet(f"{out}/raw_documents")
+    docs = curate.documents(page_fetches)
+    curate.profile_documents(docs, keep_text=True).withColumnsRenamed({"page_id": "id", "fetch_id": "raw_id"}).write.parquet(
+        f"{out}/processed_documents"
     )
-    raw = cut_lineage(raw)
-    processed = cut_lineage(curate.profile_documents(curate.documents(page_fetches)))
-    cascade = cut_lineage(curate.filter_cascade(pairs, _t(spark, folder, "toxic_terms")))
+    raw_ids = spark.read.parquet(f"{out}/raw_documents").select(F.col("page_id").alias("document_id"), F.col("id").alias("raw_id"))
+    hashes = spark.read.parquet(f"{out}/processed_documents").select(F.col("id").alias("document_id"), "content_hash")
 
-    raw.write.parquet(f"{out}/raw_documents")
-    processed.select(
-        F.col("page_id").alias("id"), F.col("fetch_id").alias("raw_id"), "word_count", "language", "content_hash"
-    ).write.parquet(f"{out}/processed_documents")
-    stored_pairs = pairs.join(cascade, "pair_id")
-    stored_pairs.write.parquet(f"{out}/instruction_pairs")
-
-    raw_ids = raw.select(F.col("page_id").alias("document_id"), F.col("id").alias("raw_id"))
-    hashes = processed.select(F.col("page_id").alias("document_id"), "content_hash")
-    return stored_pairs.select("pair_id", "document_id", "passed_filters", "filter_reason").join(
+    cascade = cut_lineage(curate.filter_cascade(pairs, _t(spark, folder, "toxic_terms")))
+    tickers = extract_entities(spark, folder).select("document_id", dataset.ticker_list(F.col("entities")).alias("tickers"))
+    stored = pairs.join(cascade, "pair_id").join(hashes, "document_id", "left_semi").join(tickers, "document_id", "left")
+    stored.write.parquet(f"{out}/instruction_pairs")
+    return pairs.select("pair_id", "document_id").join(cascade, "pair_id").join(
         raw_ids, "document_id", "left"
     ).join(hashes, "document_id", "left").select(
         "pair_id", "document_id", "raw_id", "content_hash", "passed_filters", "filter_reason"
     )
 
 
+def pair_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair with each source that reaches its page, to find or withdraw one source's pairs."""
+    return provenance.pair_provenance(
+        _t(spark, folder, "instruction_pairs"), _t(spark, folder, "page_fetches"), _t(spark, folder, "sources"),
+        _t(spark, folder, "feed_fetches"), extract_entities(spark, folder),
+    )
+
+
 def funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows surviving each curation stage, from fetched pages to pairs free of toxic terms."""
-    configure(spark)
     page_fetches = _t(spark, folder, "page_fetches")
     pairs = _t(spark, folder, "instruction_pairs")
     profiles = cut_lineage(curate.profile_documents(curate.documents(page_fetches)))
@@ -201,29 +205,46 @@ def funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def build_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """All five stages; writes JSON Lines and Parquet exports and returns the exported records.
+def gather_documents(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write ``raw_documents`` and ``processed_documents`` of all enabled sources under ``out``; return the distinct ones.
 
-    Gathering routes every enabled source; cleaning and de-duplication run over the
-    crawled pages; pairs are the recorded generation output for those documents, with
-    their entity tickers; the filter cascade decides what is exported.
+    ``raw_documents`` holds each routed document's text with its source and tags, and
+    ``processed_documents`` its clean text and profile, linked by ``raw_id``.
     """
-    configure(spark)
     routed = cut_lineage(route_sources(spark, folder))
-    pages = routed.filter(F.col("url").isNotNull()).select("url").distinct()
-    page_fetches = _t(spark, folder, "page_fetches").join(pages, "url", "left_semi")
-    profiles = curate.profile_documents(curate.documents(page_fetches))
-    kept = curate.drop_short_documents(profiles).join(curate.dedup_documents(profiles), "page_id", "left_semi")
-    pairs = _t(spark, folder, "instruction_pairs").join(
-        kept.select(F.col("page_id").alias("document_id")), "document_id", "left_semi"
+    texts = routing.with_source_texts(
+        routed, _t(spark, folder, "sources"), _t(spark, folder, "api_payloads"), _t(spark, folder, "page_fetches")
     )
+    raw_id = F.sha2(F.to_json(F.array("source_name", "doc_key")), 256)
+    texts.withColumn("raw_id", raw_id).write.parquet(f"{out}/raw_documents")
+    raw = spark.read.parquet(f"{out}/raw_documents").filter(F.col("text").isNotNull())
+    clean = raw.select("raw_id", "source_name", "doc_key", "url", normalize_text_col(F.col("text")).alias("clean_text"))
+    clean.select(
+        "*", word_count(F.col("clean_text")).alias("word_count"), F.sha2("clean_text", 256).alias("content_hash")
+    ).write.parquet(f"{out}/processed_documents")
+    return curate.distinct_source_documents(spark.read.parquet(f"{out}/processed_documents"))
+
+
+def curate_source_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct, long enough text of all enabled sources once, ready for pair generation."""
+    return gather_documents(spark, folder, new_folder(spark, "sources")).select(
+        "content_hash", "clean_text", "word_count", "source_name", "doc_key"
+    )
+
+
+def build_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """All five stages; writes JSON Lines and Parquet exports and returns the exported records.
+
+    The texts of all enabled sources are gathered, cleaned and de-duplicated together. Pairs are the
+    recorded generation output for the pages among them, with their entity tickers; the filter
+    cascade decides what is exported.
+    """
+    out = new_folder(spark, "dataset")
+    kept = gather_documents(spark, folder, out).filter(F.col("doc_key") == F.col("url")).select("url")
+    pages = _t(spark, folder, "page_fetches").select("url", F.col("page_id").alias("document_id"))
+    documents = pages.join(kept, "url", "left_semi").select("document_id")
+    pairs = _t(spark, folder, "instruction_pairs").join(documents, "document_id", "left_semi")
     cascade = curate.filter_cascade(pairs, _t(spark, folder, "toxic_terms"))
     records = cut_lineage(dataset.dataset_records(pairs, cascade, extract_entities(spark, folder)))
-    out = new_folder(spark, "dataset")
     dataset.export_parquet(records, f"{out}/parquet")
     return dataset.export_jsonl(records, f"{out}/jsonl")
-
-
-def normalize_text_of(spark: SparkSession, texts: DataFrame, column: str = "text") -> DataFrame:
-    """Clean an arbitrary text column with the document cleaning rules."""
-    return texts.withColumn(column, normalize_text_col(F.col(column)))

@@ -16,9 +16,9 @@ from newsrate.functions.isotime import parse_iso_time as iso_time_col
 from newsrate.functions.keys import article_key, impact_key
 from newsrate.functions.text import normalize_whitespace as normalize_ws_col
 from newsrate.functions.text import truncate_text as truncate_col
-from newsrate.operators import analysis, discovery, metrics, scrape, store
+from newsrate.operators import analysis, companies, discovery, metrics, scrape, store
 from newsrate.plans import ingest
-from newsrate.session import configure, cut_lineage, new_folder
+from newsrate.session import cut_lineage, new_folder
 from newsrate.sources import crawl, feeds
 from newsrate.sources.tables import read_table
 
@@ -29,7 +29,6 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def open_store(spark: SparkSession, folder: str, label: str = "store") -> store.ArticleStore:
     """A new store under the shared folder, on top of the stored tables in ``folder``."""
-    configure(spark)
     return store.ArticleStore(
         spark, new_folder(spark, label),
         base_articles=_t(spark, folder, "articles"), base_impacts=_t(spark, folder, "company_impacts"),
@@ -68,7 +67,6 @@ def cap_per_feed(spark: SparkSession, folder: str, k: int = discovery.DEFAULT_PE
 
 
 def discover_articles(spark: SparkSession, folder: str, k: int = discovery.DEFAULT_PER_FEED) -> DataFrame:
-    configure(spark)
     return discovery.discover_articles(linked_entries(spark, folder), k)
 
 
@@ -91,7 +89,6 @@ def strip_noise(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scraped(spark: SparkSession, folder: str) -> DataFrame:
-    configure(spark)
     return scrape.scrape_articles(_t(spark, folder, "page_fetches"))
 
 
@@ -116,7 +113,6 @@ def drop_empty_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_iso_time(spark: SparkSession, folder: str) -> DataFrame:
-    configure(spark)
     values = scrape.time_values(_t(spark, folder, "page_fetches"))
     return values.select("value", iso_time_col(F.col("value")).alias("ts"))
 
@@ -249,7 +245,6 @@ def append_impacts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    configure(spark)
     return ingest.ingest_feeds(
         spark, _t(spark, folder, "feed_fetches"), _t(spark, folder, "page_fetches"),
         _t(spark, folder, "completions"), open_store(spark, folder, "ingest-feeds"),
@@ -260,7 +255,6 @@ def ingest_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed: the URLs it would contribute to a run now and how each would end; nothing is stored."""
-    configure(spark)
     discovered = cut_lineage(discover_articles(spark, folder))
     stored = _t(spark, folder, "articles").select(F.col("source_url").alias("url")).filter(F.col("url").isNotNull())
     evaluated = ingest.evaluate_urls(
@@ -301,3 +295,28 @@ def impact_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_politely(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.fetch_politely(_t(spark, folder, "page_fetches"))
+
+
+def stale_feed_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed entries that list again a page fetched long before."""
+    return discovery.stale_feed_entries(_t(spark, folder, "feed_fetches"), _t(spark, folder, "page_fetches"))
+
+
+def model_usage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What the impact model costs and wastes, per day, provider and model."""
+    return analysis.model_usage_report(_t(spark, folder, "completions"))
+
+
+def co_affected_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies hit by the same news, and whether it moves them the same way."""
+    return companies.co_affected_companies(committed_impacts(spark, folder))
+
+
+def fill_missing_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Committed impacts, with missing tickers taken from the company's other impacts."""
+    return companies.fill_missing_tickers(committed_impacts(spark, folder))
+
+
+def monthly_company_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """The news that mattered most to each company each month."""
+    return companies.monthly_company_digest(committed_impacts(spark, folder), _t(spark, folder, "articles"))

@@ -51,9 +51,6 @@ def fetch_feeds(feed_fetches: DataFrame) -> DataFrame:
     )
 
 
-_CDATA = re.compile(r"(<!\[CDATA\[.*?\]\]>)", re.DOTALL)
-
-
 def escape_bare_ampersands(doc: str) -> str:
     """Read a bare ``&`` that starts no entity as a literal ``&``; CDATA sections stay as they are."""
     parts = _CDATA.split(doc)
@@ -123,8 +120,7 @@ def _parse_feeds(docs: pd.Series) -> pd.DataFrame:
 def parse_feeds(feed_fetches: DataFrame) -> DataFrame:
     """Every ok feed with ``parsed`` (False for malformed XML) and its ordered ``entries``."""
     ship_package()
-    ok = fetch_feeds(feed_fetches).filter(F.col("status") == "ok").select("feed_order")
-    docs = feed_fetches.join(ok, "feed_order", "left_semi").select("feed_order", "feed_url", "body")
+    docs = feed_fetches.filter(feed_status(F.col("error"), F.col("http_status"), F.col("body")) == "ok")
     return docs.select("feed_order", "feed_url", _parse_feeds(F.col("body")).alias("p")).select(
         "feed_order", "feed_url", "p.parsed", "p.entries"
     )

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsrate.schemas import URL_DROPS
 from newsrate.operators.store import overwrite_partition
-from newsrate.session import configure, use_disk_state
+from newsrate.session import use_disk_state
 from newsrate.sources.tables import read_or_empty
 
 UPDATES_SCHEMA = (
@@ -30,7 +30,6 @@ def first_seen_aggregate(drops: DataFrame) -> DataFrame:
 
 def start_first_seen_stream(spark: SparkSession, drops_dir: str, out_dir: str, checkpoint: str,
                             files_per_batch: int = 1) -> StreamingQuery:
-    configure(spark)
     use_disk_state(spark)
     drops = spark.readStream.schema(URL_DROPS).option("maxFilesPerTrigger", files_per_batch).parquet(drops_dir)
 

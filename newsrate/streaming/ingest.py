@@ -19,7 +19,6 @@ from newsrate.operators.store import ArticleStore, overwrite_partition
 from newsrate.plans.ingest import IngestRun, report
 from newsrate.schemas import URL_DROPS
 from newsrate.sources.tables import read_or_empty
-from newsrate.session import configure
 
 OUTCOMES_SCHEMA = "url string, outcome string, analysis_status string, impacts bigint, run_id string"
 
@@ -27,7 +26,6 @@ OUTCOMES_SCHEMA = "url string, outcome string, analysis_status string, impacts b
 def start_ingest_stream(spark: SparkSession, drops_dir: str, page_fetches: DataFrame, completions: DataFrame,
                         store: ArticleStore, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
     """Start the stream over the URL files in ``drops_dir``; it stops once they are all handled."""
-    configure(spark)
     drops = spark.readStream.schema(URL_DROPS).option("maxFilesPerTrigger", files_per_batch).parquet(drops_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from newsrate.operators.analysis import with_parsed_reply
 from newsrate.schemas import COMPLETIONS
 from newsrate.operators.store import overwrite_partition
-from newsrate.session import configure, ship_package, use_disk_state
+from newsrate.session import ship_package, use_disk_state
 from newsrate.sources.tables import read_or_empty
 
 DELTA = T.StructType([
@@ -76,7 +76,6 @@ def ticker_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 
 def start_mentions_stream(spark: SparkSession, completions_dir: str, out_dir: str, checkpoint: str,
                           files_per_batch: int = 1) -> StreamingQuery:
-    configure(spark)
     use_disk_state(spark)
     ship_package()
     replies = spark.readStream.schema(COMPLETIONS).option("maxFilesPerTrigger", files_per_batch).parquet(completions_dir)
