@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsrate.functions.keys import stable_id
 from newsrate.functions.replies import with_company_reply
 from newsrate.functions.text import truncate_text
 from newsrate.operators.metrics import utc_date
+from newsrate.operators.store import run_timestamp
+from newsrate.schemas import COMPLETIONS
 from newsrate.session import ship_package
 
 SYSTEM_PROMPT = "A program parses your output. Emit a single JSON object; anything else is discarded."
@@ -180,6 +183,25 @@ def llm_complete(requests: DataFrame, transport_factory: Callable[[], object], k
     return slim.mapInPandas(run, schema)
 
 
+def save_replies(
+    articles: DataFrame, transport_factory: Callable[[], object], path: str, provider: str = "anthropic", model: str = DEFAULT_MODEL,
+) -> DataFrame:
+    """Ask the model about each article and append the answers to the ``completions`` table at ``path``.
+
+    ``articles`` has ``source_url`` and ``article_text``. Returns the whole table, read back, so that nothing
+    done with it repeats a call.
+    """
+    requests = build_llm_requests(articles, provider, model, key="source_url")
+    asked_at = run_timestamp(articles.sparkSession)
+    rows = llm_complete(requests, transport_factory, ["source_url"]).withColumnRenamed("source_url", "url").select(
+        stable_id(F.concat_ws(" ", F.unix_micros(asked_at).cast("string"), "url")).alias("request_id"), "url",
+        F.lit(provider).alias("provider"), F.lit(model).alias("model"), asked_at.alias("requested_at"),
+        "reply", "prompt_tokens", "output_tokens", "error",
+    )
+    rows.write.mode("append").parquet(path)
+    return articles.sparkSession.read.schema(COMPLETIONS).parquet(path)
+
+
 def latest_per_key(df: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
     """The row with the greatest ``order`` per ``key``: a ``max_by`` hash aggregation, no sort."""
     return df.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r")).select(key, "_r.*")

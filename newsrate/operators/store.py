@@ -5,6 +5,9 @@ partition of every table, impacts first and articles last. An article row is the
 marker of its run: readers keep impacts only when an article with the same
 ``(article_id, run_id)`` exists, which hides output of a run that stopped half-way. A
 rerun with the same ``run_id`` overwrites exactly its own partitions.
+
+Articles analysed again go to a table of their own, which also names the run they replace.
+Readers then leave out the replaced article and its impacts.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrate.functions.keys import article_key, impact_key
-from newsrate.schemas import ARTICLES, COMPANY_IMPACTS, QUARANTINE
-from newsrate.sources.tables import read_or_empty
+from newsrate.schemas import ARTICLES, COMPANY_IMPACTS, QUARANTINE, REANALYZED
+from newsrate.sources.tables import path_exists, read_or_empty
 
 ARTICLE_COLUMNS = ARTICLES.fieldNames()
 IMPACT_COLUMNS = COMPANY_IMPACTS.fieldNames()
@@ -102,6 +105,13 @@ def overwrite_partition(rows: DataFrame, table: str, column: str, value: str | i
     rows.write.mode("overwrite").parquet(f"{table}/{column}={value}")
 
 
+def without_replaced(rows: DataFrame, reanalyzed: DataFrame) -> DataFrame:
+    """Rows of articles or impacts whose article was not replaced by a later analysis."""
+    replaced = reanalyzed.select(F.col("article_id").alias("_aid"), F.col("replaced_run_id").alias("_rid"))
+    cond = (F.col("article_id") == F.col("_aid")) & F.col("run_id").eqNullSafe(F.col("_rid"))
+    return rows.join(replaced, cond, "left_anti")
+
+
 class ArticleStore:
     """Article, impact and quarantine tables under ``path``, partitioned by ``run_id``.
 
@@ -124,11 +134,20 @@ class ArticleStore:
             return written
         return base.select(*schema.fieldNames()).unionByName(written)
 
+    def _reanalyzed(self, exclude_run: str | None) -> DataFrame | None:
+        if not path_exists(self.spark, f"{self.path}/reanalyzed"):
+            return None
+        return self._table("reanalyzed", REANALYZED, None, exclude_run)
+
     def articles(self, exclude_run: str | None = None) -> DataFrame:
-        return self._table("articles", ARTICLES, self.base_articles, exclude_run)
+        rows = self._table("articles", ARTICLES, self.base_articles, exclude_run)
+        again = self._reanalyzed(exclude_run)
+        return rows if again is None else without_replaced(rows.unionByName(again.select(*ARTICLE_COLUMNS)), again)
 
     def impacts(self, exclude_run: str | None = None) -> DataFrame:
-        return self._table("company_impacts", COMPANY_IMPACTS, self.base_impacts, exclude_run)
+        rows = self._table("company_impacts", COMPANY_IMPACTS, self.base_impacts, exclude_run)
+        again = self._reanalyzed(exclude_run)
+        return rows if again is None else without_replaced(rows, again)
 
     def quarantine(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.path}/quarantine", QUARANTINE).select(*QUARANTINE.fieldNames())
@@ -151,3 +170,6 @@ class ArticleStore:
 
     def write_articles(self, run_id: str, articles: DataFrame) -> None:
         self._write("articles", articles, ARTICLE_COLUMNS, run_id)
+
+    def write_reanalyzed(self, run_id: str, articles: DataFrame) -> None:
+        self._write("reanalyzed", articles, REANALYZED.fieldNames(), run_id)

@@ -17,7 +17,7 @@ from newsrate.functions.keys import article_key, impact_key
 from newsrate.functions.text import normalize_whitespace as normalize_ws_col
 from newsrate.functions.text import truncate_text as truncate_col
 from newsrate.operators import analysis, companies, discovery, metrics, scrape, store
-from newsrate.plans import ingest
+from newsrate.plans import ingest, reanalysis
 from newsrate.session import cut_lineage, new_folder
 from newsrate.sources import crawl, feeds
 from newsrate.sources.tables import read_table
@@ -173,10 +173,10 @@ def split_impact_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_company_impacts(spark: SparkSession, folder: str) -> DataFrame:
     """Company impact rows for every usable page of the crawl, without touching the store."""
-    pages = scrape.drop_empty_articles(scrape_articles(spark, folder)).select("url")
-    completions = _t(spark, folder, "completions").join(pages, "url", "left_semi")
-    analyzed = analysis.analyze_articles(completions)
-    return analysis.explode_impacts(analyzed).withColumnRenamed("url", "source_url")
+    impacts = cut_lineage(analysis.explode_impacts(analyze_articles(spark, folder)))
+    rated = _t(spark, folder, "page_fetches").join(impacts.select("url"), "url", "left_semi")  # other pages need no parsing
+    pages = scrape.drop_empty_articles(scrape.scrape_articles(rated)).select("url")
+    return impacts.join(pages, "url", "left_semi").withColumnRenamed("url", "source_url")
 
 
 def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,6 +251,11 @@ def ingest_feeds(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reanalyze_failed_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge stored articles whose analysis failed by their latest reply, and store the impacts they lacked."""
+    return reanalysis.reanalyze_failed(open_store(spark, folder, "reanalysis"), _t(spark, folder, "completions"))
+
+
 # -- reports ------------------------------------------------------------------------------
 
 def feed_run_outcomes(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,8 @@ SOURCES = _struct(
 TOXIC_TERMS = _struct(("term", S))
 DOCUMENTS = _struct(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L))
 
+# Articles analysed again, each with the run whose row it replaces.
+REANALYZED = T.StructType([*ARTICLES.fields, *_struct(("replaced_run_id", S)).fields])
 QUARANTINE = _struct(("url", S), ("reply", S), ("reason", S), ("run_id", S))
 
 TABLES = {

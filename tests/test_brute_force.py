@@ -297,3 +297,11 @@ def test_impact_rating_drift(spark, folder):
         expected.append((t, week, len(xs), mean, prev, None if prev is None else mean - prev))
         last[t] = mean
     same(news.impact_rating_drift(spark, folder), expected)
+
+
+def test_crawl_impacts_are_those_of_pages_with_text(spark, folder):
+    usable = {r.url for r in news.drop_empty_articles(spark, folder).select("url").collect()}
+    rated = news.explode_impacts(spark, folder).collect()
+    got = news.crawl_company_impacts(spark, folder).collect()
+    assert sorted(map(repr, (tuple(r) for r in got))) == sorted(repr(tuple(r)) for r in rated if r.url in usable)
+    assert got
