@@ -14,26 +14,33 @@ from pyspark.sql import functions as F
 from newsrate.llm.common import as_bytes, group_starts, longs, map_batches, map_partitions, read, shuffle_partitions
 from newsrate.llm.seeds import gram_hashes, mixed, window_minima
 from newsrate.llm.simhash import LOWER
+from newsrate.llm.toxicity import maximal_segments
 from newsrate.session import cut_lineage, ship_package
 
 SEED_WORDS = 5
 WINDOW = 16
-AROUND = 16  # words on either side of a seed that are compared with it
+MARGIN = 64  # words before and after a chain that are aligned with it
+BAND = 16  # words by which an alignment may leave the chain's own shifts
+JOINED = 2 * WINDOW + SEED_WORDS  # seeds of equal shift up to so many words apart are one run
+CODE_BYTES = 3
+CELLS = 4_000_000  # bounds the arrays of alignments made together
 SCANNED_BYTES = 4_000_000
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
-SEED = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("around", "u1", AROUND * 2 + SEED_WORDS)])
-LINKS = "doc_id long, at int, source_doc_id long, source_at int, same long"
+SEED = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("at", "<i4")])
+LINKS = "doc_id long, at int, source_doc_id long, source_at int"
+CHAINS = "doc_id long, source_doc_id long, first int, last int, low int, high int"
+PASSAGES = "doc_id long, first_word int, n_words int, source_doc_id long, source_first_word int, identity double"
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def seeds(ids: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """The chosen five-word seeds of some documents, each with one-byte codes of the words around it.
+    """The chosen five-word seeds of some documents.
 
     Any 20 equal words in a row of two documents hold a seed chosen in both.
     """
     words = [t.translate(LOWER).split() for t in texts]
-    pad = max(WINDOW, AROUND + SEED_WORDS)  # so that neither windows nor surroundings reach into other documents
+    pad = WINDOW + SEED_WORDS  # so that no window reaches into another document
     sizes = np.array([len(w) for w in words])
     starts = pad + np.cumsum(sizes + pad) - sizes - pad
     codes = np.zeros(int(sizes.sum()) + pad * (len(words) + 1), np.uint64)
@@ -48,8 +55,6 @@ def seeds(ids: np.ndarray, texts: list[bytes]) -> np.ndarray:
     chosen = chosen[whole[chosen]]
     out = np.zeros(len(chosen), SEED)
     out["hash"], out["doc"], out["at"] = hashes[chosen], ids[owner[chosen]], chosen - starts[owner[chosen]]
-    small = np.where(owner >= 0, mixed(codes) % np.uint64(255) + np.uint64(1), np.uint64(0)).astype(np.uint8)
-    out["around"] = small[chosen[:, None] + np.arange(-AROUND, AROUND + SEED_WORDS)]
     return out
 
 
@@ -67,11 +72,7 @@ def link_to_first(found: np.ndarray) -> tuple[np.ndarray, pa.Table]:
     rank = np.arange(len(found)) - np.repeat(by_doc, sizes)
     in_first = sizes[np.searchsorted(by_doc, first)]
     a, b = found[~own], found[(first + np.minimum(rank, in_first - 1))[~own]]
-    equal = (a["around"] == b["around"]) & (a["around"] > 0)
-    packed = np.zeros((len(a), 8), np.uint8)
-    packed[:, : -(-equal.shape[1] // 8)] = np.packbits(equal, axis=1, bitorder="little")
-    same = packed.view("<i8")[:, 0]
-    columns = {"doc_id": a["doc"], "at": a["at"], "source_doc_id": b["doc"], "source_at": b["at"], "same": same}
+    columns = {"doc_id": a["doc"], "at": a["at"], "source_doc_id": b["doc"], "source_at": b["at"]}
     return found[own], pa.table({k: pa.array(np.ascontiguousarray(v)) for k, v in columns.items()})
 
 
@@ -80,7 +81,7 @@ def seed_links(docs: DataFrame) -> DataFrame:
 
     Seeds travel packed, one row for each batch and shuffle partition. Repeats within a batch are
     linked there and only the first document's go on, so a passage that very many documents share
-    stays spread. ``same`` marks equal words around the seed, from the 16th before it.
+    stays spread.
     """
     parts = shuffle_partitions(docs.sparkSession)
 
@@ -109,8 +110,7 @@ def seed_links(docs: DataFrame) -> DataFrame:
             out.append(link_to_first(np.concatenate(found))[1])
         return pa.concat_tables(out)
 
-    known = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    packed = map_batches(known, gather, "part int, linked boolean, data binary")
+    packed = map_batches(docs, gather, "part int, linked boolean, data binary")
     return map_partitions(packed.repartitionById(parts, F.col("part")), meet, LINKS)
 
 
@@ -121,45 +121,28 @@ def _frame(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _ones(x: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(x.astype(np.uint64)).astype(np.int64)
-
-
-def diagonal_runs(doc: np.ndarray, at: np.ndarray, source: np.ndarray, source_at: np.ndarray, same: np.ndarray) -> np.ndarray:
-    """Join links of equal shift that lie close into runs: rows of doc, source, start, end, source start, equal words.
+def diagonal_runs(doc: np.ndarray, at: np.ndarray, source: np.ndarray, source_at: np.ndarray) -> np.ndarray:
+    """Join links of equal shift that lie close into runs: rows of doc, source, start, end, source start, words in seeds.
 
-    Runs reach as far beyond their outer seeds as the words are equal. Sorted by doc, source and start.
+    Sorted by doc, source and start.
     """
-    shift = at.astype(np.int64) - source_at
+    shift = source_at.astype(np.int64) - at
     order = np.lexsort((at, shift, source, doc))
-    doc, at, source, shift, same = doc[order], at[order].astype(np.int64), source[order], shift[order], same[order]
+    doc, at, source, shift = doc[order], at[order].astype(np.int64), source[order], shift[order]
     apart = np.diff(at, prepend=at[0])
     new = np.ones(len(at), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (source[1:] != source[:-1]) | (shift[1:] != shift[:-1]) | (apart[1:] > 2 * AROUND + SEED_WORDS)
+    new[1:] = (doc[1:] != doc[:-1]) | (source[1:] != source[:-1]) | (shift[1:] != shift[:-1]) | (apart[1:] > JOINED)
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(at)) - 1
-    reach = AROUND + SEED_WORDS
-    # Equal words from each seed up to the next, by the words after the one and before the other.
-    gap = np.append(apart[1:], 0)
-    gap[last] = 0
-    after = _ones((same >> AROUND) & ((np.int64(1) << np.minimum(gap, reach)) - 1))
-    rest = np.maximum(gap - reach, 0)
-    before = np.append(same[1:], 0) & ((1 << AROUND) - 1)
-    equal = np.add.reduceat(after + _ones(before >> (AROUND - rest)), first)
-    left = np.zeros(len(first), np.int64)
-    right = np.zeros(len(first), np.int64)
-    for k in range(AROUND):
-        left += (left == k) & ((same[first] >> (AROUND - 1 - k)) & 1 == 1)
-        right += (right == k) & ((same[last] >> (reach + k)) & 1 == 1)
-    start, end = at[first] - left, at[last] + SEED_WORDS + right
-    out = np.stack([doc[first], source[first], start, end, start - shift[first], equal + left + SEED_WORDS + right], 1)
+    words = np.add.reduceat(np.where(new, SEED_WORDS, np.minimum(apart, SEED_WORDS)), first)
+    out = np.stack([doc[first], source[first], at[first], at[last] + SEED_WORDS, at[first] + shift[first], words], 1)
     return out[np.lexsort((out[:, 2], out[:, 1], out[:, 0]))]
 
 
-def best_chains(runs: np.ndarray, gap_cost: float = 0.5) -> list[tuple[int, int, int, int]]:
-    """Chain runs of one pair of documents that follow each other in both: (start, end, source start, equal words).
+def best_chains(runs: np.ndarray, gap_cost: float = 0.05) -> list[tuple[int, int, int, int]]:
+    """Chain runs of one pair of documents that follow each other in both: (start, end, least shift, greatest shift).
 
-    A chain scores its equal words less ``gap_cost`` for each word skipped on either side. A Fenwick
+    A chain scores its words in seeds less ``gap_cost`` for each word skipped on either side. A Fenwick
     tree over the source positions holds the best chain that ends before any of them, so all runs are
     chained in n log n steps.
     """
@@ -188,17 +171,105 @@ def best_chains(runs: np.ndarray, gap_cost: float = 0.5) -> list[tuple[int, int,
     out, used = [], [False] * len(runs)
     for i in sorted(range(len(runs)), key=lambda x: -score[x]):
         if not used[i]:
-            end, total = stops[i], 0
+            end, shifts = stops[i], []
             while True:
                 used[i] = True
-                total += words[i]
+                shifts.append(sources[i] - starts[i])
                 if back[i] < 0 or used[back[i]]:
                     break
                 i = back[i]
-            out.append((starts[i], end, sources[i], total))
+            out.append((starts[i], end, min(shifts), max(shifts)))
     return out
 
 
+def join_chains(chains: list[tuple[int, int, int, int]]) -> list[list[int]]:
+    """Join chains whose surroundings overlap in both documents, so that no passage is aligned twice."""
+    out: list[list[int]] = []
+    for start, end, low, high in sorted(chains):
+        if out and start - out[-1][1] <= 2 * MARGIN and low - out[-1][3] <= 2 * BAND and out[-1][2] - high <= 2 * BAND:
+            own = out[-1]
+            own[1:] = max(own[1], end), min(own[2], low), max(own[3], high)
+        else:
+            out.append([start, end, low, high])
+    return out
+
+
+def align_in_band(a: list[np.ndarray], b: list[np.ndarray], width: int) -> np.ndarray:
+    """For each word of every a[x], the place in b[x] of the equal word it is aligned with, else -1.
+
+    Word i can meet the words i to i + width - 1 of b[x]. An equal pair scores 2; unequal pairs and
+    skipped words on either side cost 1. All texts are aligned in step, row by row.
+    """
+    n = max(map(len, a))
+    left, right = np.full((len(a), n), -2, np.int32), np.full((len(a), n + width - 1), -1, np.int32)
+    for x, (u, v) in enumerate(zip(a, b, strict=True)):
+        left[x, : len(u)], right[x, : len(v)] = u, v[: right.shape[1]]
+    steps = np.arange(width, dtype=np.int32)
+    score = np.zeros((len(a), width), np.int32)
+    came, kind = np.zeros((n, len(a), width), np.int32), np.zeros((n, len(a), width), np.uint8)
+    for i in range(n):
+        equal = left[:, i, None] == right[:, i : i + width]
+        best = score + np.where(equal, np.int32(2), np.int32(-1))
+        skip = score[:, 1:] - 1 > best[:, :-1]  # this word of a has no partner
+        best[:, :-1] = np.where(skip, score[:, 1:] - 1, best[:, :-1])
+        kind[i] = equal
+        kind[i, :, :-1][skip] = 2
+        best += steps
+        score = np.maximum.accumulate(best, 1)
+        came[i] = np.maximum.accumulate(np.where(best == score, steps, 0), 1)  # after words of b without partner
+        score = score - steps
+    out, rows, at = np.full((len(a), n), -1), np.arange(len(a)), score.argmax(1)
+    for i in range(n - 1, -1, -1):
+        at = came[i, rows, at]
+        how = kind[i, rows, at]
+        out[:, i] = np.where(how == 1, i + at, -1)
+        at = at + (how == 2)
+    return out
+
+
+def close_stretches(equal: np.ndarray, min_words: int, min_identity: float) -> list[tuple[int, int]]:
+    """The longest stretches of enough words, enough of them equal, that begin and end with an equal word.
+
+    Stretches end where more unequal than equal words follow.
+    """
+    at, out = np.flatnonzero(equal).tolist(), []
+    parts = [(a, b) for a, b, _ in maximal_segments(at, [1.0] * len(at), -1.0)]
+    while parts:
+        a, b = parts.pop()
+        if b - a < min_words:
+            continue
+        own = equal[a:b]
+        total = np.append(0, np.cumsum(own - min_identity))
+        ahead = np.maximum.accumulate(np.where(np.append(False, own), total, -np.inf)[::-1])[::-1]
+        size = np.where(own, np.searchsorted(-ahead, 1e-6 - total[:-1], "right") - 1 - np.arange(len(own)), 0)
+        start = int(size.argmax())
+        if size[start] >= min_words:
+            end = start + int(size[start])
+            out.append((a + start, a + end))
+            parts += [(a, a + start), (a + end, b)]
+    return sorted(out)
+
+
+def word_codes(docs: DataFrame) -> DataFrame:
+    """``id, codes``: the words of each document as codes of three bytes."""
+
+    def run(batch: pa.RecordBatch) -> pa.Table:
+        found = []
+        for text in as_bytes(batch["text"]):
+            words = text.translate(LOWER).split()
+            codes = np.fromiter(map(crc32, words), "<u4", len(words))
+            found.append(codes.view(np.uint8).reshape(-1, 4)[:, :CODE_BYTES].tobytes())
+        return pa.table({"id": batch["doc_id"], "codes": pa.array(found, pa.binary())})
+
+    return map_batches(docs, run, "id long, codes binary")
+
+
+def _codes(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // CODE_BYTES, 4), np.uint8)
+    out[:, :CODE_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, CODE_BYTES)
+    return out.view("<i4")[:, 0]
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity: float = MIN_IDENTITY) -> DataFrame:
     """Passages that also stand, exactly or nearly, in a document of smaller id.
 
@@ -206,27 +277,57 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
     each passage of at least ``min_words`` words of which at least ``min_identity`` equal the source's, in
     order. Words are runs of anything but ASCII white space, A-Z in lower case. Null and short texts
     have none; rows without an id are ignored, and rows that repeat an id count as one document.
+
+    Shared seeds are chained, and every chain is aligned with the source's words, in its gaps and up to
+    ``MARGIN`` words (or ``min_words``, if more) on either side. A passage without any shared seed is not found.
     """
-    links = seed_links(docs)
+    known = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    margin = max(MARGIN, min_words)
 
-    def chain(table: pa.Table) -> pa.Table | None:
-        runs = diagonal_runs(*(longs(table[c]) for c in ("doc_id", "at", "source_doc_id", "source_at", "same")))
+    def chain(table: pa.Table) -> pa.Table:
+        runs = diagonal_runs(*(longs(table[c]) for c in ("doc_id", "at", "source_doc_id", "source_at")))
         starts = group_starts(runs[:, 0], runs[:, 1])
-        enough = np.add.reduceat(runs[:, 5], starts) >= min_words * min_identity
-        bounds = np.append(starts, len(runs))
         out = []
-        for g in np.flatnonzero(enough).tolist():
-            own = runs[bounds[g] : bounds[g + 1]]
-            for start, end, source, equal in best_chains(own) if len(own) > 1 else [tuple(own[0, 2:].tolist())]:
-                if end - start >= min_words and equal >= min_identity * (end - start):
-                    out.append((own[0, 0], start, end - start, own[0, 1], source, min(1.0, equal / (end - start))))
+        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(runs)], strict=True):
+            doc, source, start, end, source_start, _ = runs[a].tolist()
+            shift = source_start - start
+            found = join_chains(best_chains(runs[a:b])) if b - a > 1 else [(start, end, shift, shift)]
+            out += [(doc, source, max(0, x - margin), y + margin, low - BAND, high + BAND) for x, y, low, high in found]
+        doc, source, first, last, low, high = np.array(out).T
+        narrow = {k: v.astype(np.int32) for k, v in {"first": first, "last": last, "low": low, "high": high}.items()}
+        return pa.table({"doc_id": doc, "source_doc_id": source, **narrow})
+
+    def align(batch: pa.RecordBatch) -> pa.Table | None:
+        a, b = ([_codes(x) for x in batch[c].to_pylist()] for c in ("words", "source_words"))
+        doc, source, first, low, high = (longs(batch[c]) for c in ("doc_id", "source_doc_id", "first", "low", "high"))
+        before = np.maximum(0, -(first + low))  # places before the source's first word
+        b = [np.append(np.full(k, -1, np.int32), x) for k, x in zip(before.tolist(), b, strict=True)]
+        width, size = high - low + 1, np.array([len(x) for x in a])
+        out, rows = [], np.lexsort((size, width)).tolist()
+        while rows:
+            n, w, own = 0, 0, []
+            while rows and (not own or max(n, size[rows[-1]]) * max(w, width[rows[-1]]) * (len(own) + 1) <= CELLS):
+                n, w = max(n, size[rows[-1]]), max(w, width[rows[-1]])
+                own.append(rows.pop())
+            places = align_in_band([a[r] for r in own], [b[r] for r in own], int(w))
+            equal = places >= 0
+            for x in np.flatnonzero(equal.sum(1) >= min_words * min_identity - 1e-6).tolist():
+                r = own[x]
+                for start, end in close_stretches(equal[x], min_words, min_identity):
+                    at = first[r] + low[r] + places[x, start]
+                    out.append((doc[r], first[r] + start, end - start, source[r], at, float(equal[x, start:end].mean())))
         if not out:
             return None
         doc, start, n, source, at, identity = zip(*out, strict=True)
         return pa.table({"doc_id": doc, "first_word": pa.array(start, pa.int32()), "n_words": pa.array(n, pa.int32()), "source_doc_id": source, "source_first_word": pa.array(at, pa.int32()), "identity": identity})
 
-    schema = "doc_id long, first_word int, n_words int, source_doc_id long, source_first_word int, identity double"
-    return map_partitions(links.repartition("doc_id"), chain, schema)
+    codes = word_codes(known)
+    part = lambda start, end: F.expr(f"substring(codes, {CODE_BYTES} * ({start}) + 1, {CODE_BYTES} * (({end}) - ({start})))")
+    chains = map_partitions(seed_links(known).repartition("doc_id"), chain, CHAINS)
+    own = chains.join(codes, F.col("doc_id") == F.col("id")).select("doc_id", "source_doc_id", "first", "low", "high", part("first", "last").alias("words"))
+    source_words = part("greatest(0, first + low)", f"greatest(0, first + high + length(words) div {CODE_BYTES})")
+    both = own.join(codes, F.col("source_doc_id") == F.col("id")).select("doc_id", "source_doc_id", "first", "low", "high", "words", source_words.alias("source_words"))
+    return map_batches(both, align, PASSAGES).distinct()
 
 
 def repeated_document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

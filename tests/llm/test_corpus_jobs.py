@@ -108,6 +108,16 @@ def test_shared_passages_are_found_and_cut(docs):
     assert 12 not in left and left[16].split() == (prose(51, 30) + " " + prose(52, 9)).split()
 
 
+def test_passages_with_changed_and_added_words_are_aligned(spark):
+    passage, long = prose(2000, 54).split(), prose(2001, 240).split()
+    changed = [w if i not in (4, 50) else "changed" for i, w in enumerate(passage)]
+    longer = [w for i, x in enumerate(long) for w in ([x, "added"] if i % 12 == 11 else [x])]
+    texts = [passage, long, prose(2002, 30).split() + changed + prose(2003, 30).split(), prose(2004, 9).split() + longer[:-1]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = sorted(tuple(r)[:5] for r in chaining.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(2, 30, 54, 0, 0), (3, 9, 259, 1, 0)]
+
+
 def test_packing_keeps_every_token_and_leaves_no_gap(docs, texts):
     from tokenizers import Tokenizer
 
