@@ -24,23 +24,31 @@ BAND = 16  # words by which an alignment may leave the chain's own shifts
 JOINED = 2 * WINDOW + SEED_WORDS  # seeds of equal shift up to so many words apart are one run
 CODE_BYTES = 3
 CELLS = 4_000_000  # bounds the arrays of alignments made together
+ANCHORS = 50_000  # repeated anchors whose windows are compared together
 SCANNED_BYTES = 4_000_000
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 SEED = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("at", "<i4")])
+SEEDS, WINDOWS, LINKED = range(3)  # what a packed row holds
 LINKS = "doc_id long, at int, source_doc_id long, source_at int"
 CHAINS = "doc_id long, source_doc_id long, first int, last int, low int, high int"
 PASSAGES = "doc_id long, first_word int, n_words int, source_doc_id long, source_first_word int, identity double"
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
-def seeds(ids: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """The chosen five-word seeds of some documents.
+def anchor_type(length: int) -> np.dtype:
+    """A seed with one-byte codes of all words that share a window of ``length`` words with it; 0 is outside the text."""
+    return np.dtype([*((n, SEED[n]) for n in SEED.names), ("around", "u1", 2 * length - SEED_WORDS)])
 
-    Any 20 equal words in a row of two documents hold a seed chosen in both.
+
+def seeds(ids: np.ndarray, texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen five-word seeds of some documents, and the anchors of their windows of ``length`` words.
+
+    Any 20 equal words in a row of two documents hold a seed chosen in both. A window's anchor is its
+    seed of smallest hash, so equal windows have equal anchors.
     """
     words = [t.translate(LOWER).split() for t in texts]
-    pad = WINDOW + SEED_WORDS  # so that no window reaches into another document
+    pad = max(WINDOW + SEED_WORDS, length)  # so that no window reaches into another document
     sizes = np.array([len(w) for w in words])
     starts = pad + np.cumsum(sizes + pad) - sizes - pad
     codes = np.zeros(int(sizes.sum()) + pad * (len(words) + 1), np.uint64)
@@ -52,10 +60,16 @@ def seeds(ids: np.ndarray, texts: list[bytes]) -> np.ndarray:
     whole = (owner >= 0) & (np.roll(owner, 1 - SEED_WORDS) == owner)
     hashes[~whole] = ~np.uint64(0)
     chosen = np.unique(window_minima(hashes, WINDOW))
-    chosen = chosen[whole[chosen]]
-    out = np.zeros(len(chosen), SEED)
-    out["hash"], out["doc"], out["at"] = hashes[chosen], ids[owner[chosen]], chosen - starts[owner[chosen]]
-    return out
+    inside = np.flatnonzero((owner[: 1 - length] >= 0) & (owner[: 1 - length] == owner[length - 1 :]))
+    anchors = np.unique(window_minima(hashes, length - SEED_WORDS + 1)[inside])
+    out = []
+    for at, kind in ((chosen[whole[chosen]], SEED), (anchors, anchor_type(length))):
+        found = np.zeros(len(at), kind)
+        found["hash"], found["doc"], found["at"] = hashes[at], ids[owner[at]], at - starts[owner[at]]
+        out.append(found)
+    small = np.where(owner >= 0, mixed(codes) % np.uint64(255) + np.uint64(1), np.uint64(0)).astype(np.uint8)
+    out[1]["around"] = small[anchors[:, None] + np.arange(SEED_WORDS - length, length)]
+    return out[0], out[1]
 
 
 def link_to_first(found: np.ndarray) -> tuple[np.ndarray, pa.Table]:
@@ -76,9 +90,45 @@ def link_to_first(found: np.ndarray) -> tuple[np.ndarray, pa.Table]:
     return found[own], pa.table({k: pa.array(np.ascontiguousarray(v)) for k, v in columns.items()})
 
 
-def seed_links(docs: DataFrame) -> DataFrame:
+def link_windows(found: np.ndarray, length: int) -> tuple[np.ndarray, pa.Table]:
+    """Link every window of ``length`` words to the first document that holds it whole.
+
+    Returns the anchors with a window that no earlier document holds, and the links: the first and
+    last seed of the words that two documents share around an anchor.
+    """
+    found = found[np.lexsort((found["at"], found["doc"], found["hash"]))]
+    starts = group_starts(found["hash"])
+    sizes = np.diff(np.append(starts, len(found)))
+    several = np.repeat(found["doc"][starts] != found["doc"][starts + sizes - 1], sizes)
+    kept, rows = [found[~several]], np.flatnonzero(several)
+    n = length - SEED_WORDS + 1
+    links = [np.zeros((0, 4), np.int64)]
+    groups = group_starts(found["hash"][rows])
+    cuts = groups[group_starts(groups // ANCHORS)]  # whole groups, in parts of bounded size
+    for own in np.split(found[rows], cuts[1:]) if len(rows) else ():
+        around, docs = own["around"], own["doc"]
+        keys = gram_hashes(around.ravel(), length).reshape(len(own), -1)[:, :n] + mixed(np.arange(n, dtype=np.uint64))
+        row, k = np.nonzero((around[:, :n] > 0) & (around[:, length - 1 :] > 0))
+        _, first, which = np.unique(keys[row, k], return_index=True, return_inverse=True)
+        holder = row[first[which]]
+        earlier = docs[holder] != docs[row]
+        kept.append(own[np.unique(row[~earlier])])
+        a, b = np.unique(np.stack([row[earlier], holder[earlier]]), axis=1)
+        equal = (around[a] == around[b]) & (around[a] > 0)
+        left = np.logical_and.accumulate(equal[:, n - 2 :: -1], 1).sum(1)
+        right = np.logical_and.accumulate(equal[:, n - 1 :], 1).sum(1) - SEED_WORDS
+        links += [np.stack([docs[a], own["at"][a] + x, docs[b], own["at"][b] + x], 1) for x in (-left, right)]
+    doc, at, source, source_at = np.concatenate(links).T
+    columns = {"doc_id": doc, "at": at.astype(np.int32), "source_doc_id": source, "source_at": source_at.astype(np.int32)}
+    return np.concatenate(kept), pa.table({k: pa.array(np.ascontiguousarray(v)) for k, v in columns.items()})
+
+
+def seed_links(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame:
     """Each repeated seed with its occurrence in the document of smallest id that holds it.
 
+    An early document may hold the seeds but only a part of the passage. So seeds at the ends of
+    repeated windows of ``length`` words are also linked to the first document that holds the whole window.
+
     Seeds travel packed, one row for each batch and shuffle partition. Repeats within a batch are
     linked there and only the first document's go on, so a passage that very many documents share
     stays spread.
@@ -89,28 +139,31 @@ def seed_links(docs: DataFrame) -> DataFrame:
         ids, texts = longs(batch["doc_id"]), as_bytes(batch["text"])
         upto = np.cumsum([len(t) for t in texts]) // SCANNED_BYTES  # bounds the arrays held at a time
         cuts = [*group_starts(upto), len(texts)]
-        first, links = link_to_first(np.concatenate([seeds(ids[a:b], texts[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]))
-        part = (first["hash"] % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(parts + 1))
-        packed = [(p, first[order[a:b]].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-        # Local links go along to any partition, packed as well.
-        packed += [(int(longs(links["doc_id"])[0]) % parts, _frame(links))] if links.num_rows else []
-        kinds = [False] * (len(packed) - bool(links.num_rows)) + [True] * bool(links.num_rows)
-        return pa.table({"part": pa.array([p for p, _ in packed], pa.int32()), "linked": kinds, "data": pa.array([d for _, d in packed], pa.binary())})
+        scanned = [seeds(ids[a:b], texts[a:b], length) for a, b in zip(cuts, cuts[1:], strict=False)]
+        found, anchors = (np.concatenate(x) for x in zip(*scanned, strict=True))
+        packed = []
+        for kind, (first, links) in ((SEEDS, link_to_first(found)), (WINDOWS, link_windows(anchors, length))):
+            part = (first["hash"] % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            cuts = np.searchsorted(part[order], np.arange(parts + 1))
+            packed += [(p, kind, first[order[a:b]].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+            # Local links go along to any partition, packed as well.
+            packed += [(int(longs(links["doc_id"])[0]) % parts, LINKED, _frame(links))] if links.num_rows else []
+        part, kind, data = zip(*packed, strict=True) if packed else ((), (), ())
+        return pa.table({"part": pa.array(part, pa.int32()), "kind": pa.array(kind, pa.int32()), "data": pa.array(data, pa.binary())})
 
     def meet(table: pa.Table) -> pa.Table:
-        found, out = [], []
-        for linked, data in zip(table["linked"].to_pylist(), table["data"].to_pylist(), strict=True):
-            if linked:
-                out.append(pa.ipc.open_stream(data).read_all())
-            else:
-                found.append(np.frombuffer(data, SEED))
-        if found:
-            out.append(link_to_first(np.concatenate(found))[1])
+        found: tuple[list[bytes], ...] = [], [], []
+        for kind, data in zip(table["kind"].to_pylist(), table["data"].to_pylist(), strict=True):
+            found[kind].append(data)
+        out = [pa.ipc.open_stream(x).read_all() for x in found[LINKED]]
+        if found[SEEDS]:
+            out.append(link_to_first(np.concatenate([np.frombuffer(x, SEED) for x in found[SEEDS]]))[1])
+        if found[WINDOWS]:
+            out.append(link_windows(np.concatenate([np.frombuffer(x, anchor_type(length)) for x in found[WINDOWS]]), length)[1])
         return pa.concat_tables(out)
 
-    packed = map_batches(docs, gather, "part int, linked boolean, data binary")
+    packed = map_batches(docs, gather, "part int, kind int, data binary")
     return map_partitions(packed.repartitionById(parts, F.col("part")), meet, LINKS)
 
 
@@ -323,7 +376,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
 
     codes = word_codes(known)
     part = lambda start, end: F.expr(f"substring(codes, {CODE_BYTES} * ({start}) + 1, {CODE_BYTES} * (({end}) - ({start})))")
-    chains = map_partitions(seed_links(known).repartition("doc_id"), chain, CHAINS)
+    chains = map_partitions(seed_links(known, max(min_words, SEED_WORDS)).repartition("doc_id"), chain, CHAINS)
     own = chains.join(codes, F.col("doc_id") == F.col("id")).select("doc_id", "source_doc_id", "first", "low", "high", part("first", "last").alias("words"))
     source_words = part("greatest(0, first + low)", f"greatest(0, first + high + length(words) div {CODE_BYTES})")
     both = own.join(codes, F.col("source_doc_id") == F.col("id")).select("doc_id", "source_doc_id", "first", "low", "high", "words", source_words.alias("source_words"))

@@ -118,6 +118,14 @@ def test_passages_with_changed_and_added_words_are_aligned(spark):
     assert got == [(2, 30, 54, 0, 0), (3, 9, 259, 1, 0)]
 
 
+def test_a_passage_keeps_a_whole_source_behind_a_partial_one(spark):
+    passage = prose(2010, 60).split()
+    texts = [passage[:49] + prose(2011, 30).split(), prose(2012, 20).split() + passage, prose(2013, 40).split() + passage]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts, 1)]
+    got = {tuple(r) for r in chaining.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(3, 40, 60, 2, 20, 1.0)}
+
+
 def test_packing_keeps_every_token_and_leaves_no_gap(docs, texts):
     from tokenizers import Tokenizer
 
