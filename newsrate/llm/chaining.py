@@ -109,14 +109,26 @@ def link_windows(found: np.ndarray, length: int) -> tuple[np.ndarray, pa.Table]:
         around, docs = own["around"], own["doc"]
         keys = gram_hashes(around.ravel(), length).reshape(len(own), -1)[:, :n] + mixed(np.arange(n, dtype=np.uint64))
         row, k = np.nonzero((around[:, :n] > 0) & (around[:, length - 1 :] > 0))
-        _, first, which = np.unique(keys[row, k], return_index=True, return_inverse=True)
-        holder = row[first[which]]
+        order = np.argsort(keys[row, k], kind="stable")
+        row, key = row[order], keys[row, k][order]
+        starts = group_starts(key)
+        first = np.repeat(starts, np.diff(np.append(starts, len(key))))
+        by_doc = group_starts(key, docs[row])
+        sizes = np.diff(np.append(by_doc, len(key)))
+        rank = np.arange(len(key)) - np.repeat(by_doc, sizes)  # the n-th occurrence is linked to the n-th
+        holder = row[first + np.minimum(rank, sizes[np.searchsorted(by_doc, first)] - 1)]
         earlier = docs[holder] != docs[row]
         kept.append(own[np.unique(row[~earlier])])
-        a, b = np.unique(np.stack([row[earlier], holder[earlier]]), axis=1)
+        a, b = np.divmod(np.unique(row[earlier] * len(own) + holder[earlier]), len(own))
         equal = (around[a] == around[b]) & (around[a] > 0)
         left = np.logical_and.accumulate(equal[:, n - 2 :: -1], 1).sum(1)
         right = np.logical_and.accumulate(equal[:, n - 1 :], 1).sum(1) - SEED_WORDS
+        # Of several places in one source, those that share no more words than another are left out.
+        order = np.lexsort((-right, -left, docs[b], a))
+        a, b, left, right = a[order], b[order], left[order], right[order]
+        group = np.cumsum(np.append(0, (a[1:] != a[:-1]) | (docs[b][1:] != docs[b][:-1]))[: len(a)]) * 4 * length
+        new = np.append(True, np.diff(np.maximum.accumulate(group + right)) > 0)[: len(a)]
+        a, b, left, right = a[new], b[new], left[new], right[new]
         links += [np.stack([docs[a], own["at"][a] + x, docs[b], own["at"][b] + x], 1) for x in (-left, right)]
     doc, at, source, source_at = np.concatenate(links).T
     columns = {"doc_id": doc, "at": at.astype(np.int32), "source_doc_id": source, "source_at": source_at.astype(np.int32)}
@@ -280,6 +292,21 @@ def align_in_band(a: list[np.ndarray], b: list[np.ndarray], width: int) -> np.nd
     return out
 
 
+def hopeful(a: list[np.ndarray], b: list[np.ndarray], min_words: int, min_identity: float) -> np.ndarray:
+    """The x for which a[x] may hold a close stretch of b[x], by the words they share in any order.
+
+    A stretch of q to q + 1 times ``min_words`` words holds q windows of that size side by side, one of
+    which has at most a q-th of the unequal words: never more than twice the share allowed.
+    """
+    keys = [np.concatenate(s).astype(np.int64) + (np.repeat(np.arange(len(s)), [len(x) for x in s]) << 8 * CODE_BYTES) for s in (a, b)]
+    shared = np.append(0, np.cumsum(np.isin(*keys)))
+    owner = keys[0] >> 8 * CODE_BYTES
+    if len(owner) < min_words:
+        return np.zeros(0, np.int64)
+    enough = shared[min_words:] - shared[:-min_words] >= min_words * (2 * min_identity - 1) - 1e-6
+    return np.unique(owner[: len(enough)][enough & (owner[: len(enough)] == owner[min_words - 1 :])])
+
+
 def close_stretches(equal: np.ndarray, min_words: int, min_identity: float) -> list[tuple[int, int]]:
     """The longest stretches of enough words, enough of them equal, that begin and end with an equal word.
 
@@ -353,10 +380,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
     def align(batch: pa.RecordBatch) -> pa.Table | None:
         a, b = ([_codes(x) for x in batch[c].to_pylist()] for c in ("words", "source_words"))
         doc, source, first, low, high = (longs(batch[c]) for c in ("doc_id", "source_doc_id", "first", "low", "high"))
+        rows = hopeful(a, b, min_words, min_identity)
         before = np.maximum(0, -(first + low))  # places before the source's first word
         b = [np.append(np.full(k, -1, np.int32), x) for k, x in zip(before.tolist(), b, strict=True)]
         width, size = high - low + 1, np.array([len(x) for x in a])
-        out, rows = [], np.lexsort((size, width)).tolist()
+        out, rows = [], rows[np.lexsort((size[rows], width[rows]))].tolist()
         while rows:
             n, w, own = 0, 0, []
             while rows and (not own or max(n, size[rows[-1]]) * max(w, width[rows[-1]]) * (len(own) + 1) <= CELLS):
