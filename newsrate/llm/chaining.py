@@ -266,29 +266,30 @@ def align_in_band(a: list[np.ndarray], b: list[np.ndarray], width: int) -> np.nd
     skipped words on either side cost 1. All texts are aligned in step, row by row.
     """
     n = max(map(len, a))
-    left, right = np.full((len(a), n), -2, np.int32), np.full((len(a), n + width - 1), -1, np.int32)
+    left, right = np.full((n, len(a)), -2, np.int32), np.full((n + width - 1, len(a)), -1, np.int32)
     for x, (u, v) in enumerate(zip(a, b, strict=True)):
-        left[x, : len(u)], right[x, : len(v)] = u, v[: right.shape[1]]
-    steps = np.arange(width, dtype=np.int32)
-    score = np.zeros((len(a), width), np.int32)
-    came, kind = np.zeros((n, len(a), width), np.int32), np.zeros((n, len(a), width), np.uint8)
+        left[: len(u), x], right[: min(len(v), len(right)), x] = u, v[: len(right)]
+    number = np.int16 if 2 * (n + width) < 2**15 else np.int32
+    steps = np.arange(width, dtype=number)[:, None]
+    score = np.zeros((width, len(a)), number)
+    came, kind = np.zeros((n, width, len(a)), number), np.zeros((n, width, len(a)), np.uint8)
     for i in range(n):
-        equal = left[:, i, None] == right[:, i : i + width]
-        best = score + np.where(equal, np.int32(2), np.int32(-1))
-        skip = score[:, 1:] - 1 > best[:, :-1]  # this word of a has no partner
-        best[:, :-1] = np.where(skip, score[:, 1:] - 1, best[:, :-1])
+        equal = left[i] == right[i : i + width]
+        best = score + equal * number(3) - number(1)
+        skip = score[1:] - number(1) > best[:-1]  # this word of a has no partner
+        np.maximum(best[:-1], score[1:] - number(1), out=best[:-1])
         kind[i] = equal
-        kind[i, :, :-1][skip] = 2
+        kind[i, :-1][skip] = 2
         best += steps
-        score = np.maximum.accumulate(best, 1)
-        came[i] = np.maximum.accumulate(np.where(best == score, steps, 0), 1)  # after words of b without partner
+        score = np.maximum.accumulate(best, 0)
+        np.maximum.accumulate((best == score) * steps, 0, out=came[i])  # after words of b without partner
         score = score - steps
-    out, rows, at = np.full((len(a), n), -1), np.arange(len(a)), score.argmax(1)
+    out, rows, at = np.full((len(a), n), -1), np.arange(len(a)), score.argmax(0)
     for i in range(n - 1, -1, -1):
-        at = came[i, rows, at]
-        how = kind[i, rows, at]
+        at = came[i, at, rows].astype(np.int64)
+        how = kind[i, at, rows]
         out[:, i] = np.where(how == 1, i + at, -1)
-        at = at + (how == 2)
+        at += how == 2
     return out
 
 
