@@ -42,7 +42,11 @@ def _matrix(units: pa.ChunkedArray, rows: np.ndarray, kind: type = np.float32) -
 
 
 def _closest_in_groups(dealt: DataFrame, keys: list[str], floor: float, k: int) -> DataFrame:
-    """Compare the vectors (``id, dim, unit``) of each group; every vector's ``k`` closest there, above ``floor``."""
+    """Compare the vectors (``id, dim, unit``) of each group; every vector's ``k`` closest there, above ``floor``.
+
+    If ``dealt`` has a column ``component``, vectors of the same component are not compared.
+    """
+    apart = ["component"] if "component" in dealt.columns else []
 
     def run(table: pa.Table) -> pa.Table | None:
         cols = [longs(table[c]) for c in keys]
@@ -57,14 +61,15 @@ def _closest_in_groups(dealt: DataFrame, keys: list[str], floor: float, k: int)
                     continue
                 x = _matrix(table["unit"], rows)
                 near = x @ x.T
-                near[ids[rows][:, None] == ids[rows][None, :]] = -1
+                for own in (longs(table[c])[rows] for c in ("id", *apart)):
+                    near[own[:, None] == own[None, :]] = -1
                 top = np.argpartition(-near, min(k, len(rows)) - 1, axis=1)[:, :k]
                 value = np.take_along_axis(near, top, 1)
                 i, j = np.nonzero(value >= floor)
                 a.append(ids[rows][i]), b.append(ids[rows][top[i, j]]), s.append(value[i, j].astype(np.float64))
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b), "s": np.concatenate(s)}) if a else None
 
-    return map_partitions(dealt.select(*keys, "id", "unit"), run, EDGES)
+    return map_partitions(dealt.select(*keys, "id", "unit", *apart), run, EDGES)
 
 
 def first_graph(points: DataFrame, n: int, tables: range, floor: float, k: int) -> DataFrame:
@@ -114,6 +119,26 @@ def descend(points: DataFrame, graph: DataFrame, floor: float, k: int, rounds: i
     return graph
 
 
+def join_crowded(points: DataFrame, graph: DataFrame, near: float, k: int) -> DataFrame:
+    """Components of the graph's edges from ``near`` on, also joined where full lists hide the links between them.
+
+    Two vectors miss each other only if both have ``k`` closer neighbours. Such vectors are compared
+    with those of other components, until no two components are that close.
+    """
+    edges = graph.filter(F.col("s") >= near).select("a", "b")
+    full = cut_lineage(edges.groupBy("a").count().filter(F.col("count") >= k).select(F.col("a").alias("id")))
+    n, first = full.count(), 1000
+    while True:
+        groups = cut_lineage(connected_components(edges))
+        if not n:
+            return groups
+        crowded = cut_lineage(points.join(full, "id").join(groups, F.col("id") == F.col("node")).select("id", "unit", "component"))
+        found = cut_lineage(first_graph(crowded, n, range(first, first + 12), near, 1).select("a", "b"))
+        if found.isEmpty():
+            return groups
+        edges, first = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found), first + 12
+
+
 def count_links(points: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """Complete the lists inside each component exactly: ``id, links``, with copies counted, in blocks of bounded size."""
     members = groups.select(F.col("node").alias("id"), F.col("component").alias("key"))
@@ -184,10 +209,13 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, k: int =
     for attempt in range(4):
         found = first_graph(points, n, range(12 * attempt, 12 * attempt + 12), floor, k)
         graph = descend(points, found if graph is None else graph.union(found), floor, k)
-        groups = cut_lineage(connected_components(graph.filter(F.col("s") >= threshold - 1e-4).select("a", "b")))
+        groups = join_crowded(points, graph, threshold - 1e-4, k)
         links = cut_lineage(count_links(points, groups, threshold))
-        if audit_recall(points, links, threshold, n) >= recall:
+        found_share = audit_recall(points, links, threshold, n)
+        if found_share >= recall:
             break
+    else:
+        raise RuntimeError(f"only {found_share:.3f} of the links were found, less than {recall}")
     own = points.join(links, "id", "left").join(groups, points.id == groups.node, "left").select(
         "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.when(F.col("links") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"),

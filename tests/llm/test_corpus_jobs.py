@@ -209,6 +209,15 @@ def test_linked_vectors_match_brute_force(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(900, 905))
 
 
+def test_tight_groups_that_fill_their_lists_are_linked(spark):
+    rng = np.random.default_rng(4)
+    centres = np.eye(16)[0], 0.93 * np.eye(16)[0] + (1 - 0.93**2) ** 0.5 * np.eye(16)[1]
+    x = np.concatenate([c + 0.001 * rng.standard_normal((14, 16)) for c in centres])
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = neighbours.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(27, 0)}
+
+
 def test_segments_are_maximal():
     assert toxicity.maximal_segments([0, 1, 5], [2.0, 3.0, 1.0], -0.5) == [(0, 2, 5.0), (5, 6, 1.0)]
     assert toxicity.maximal_segments([0, 2], [2.0, 3.0], -0.5) == [(0, 3, 4.5)]
