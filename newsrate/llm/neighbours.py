@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsrate.llm.common import group_starts, longs, map_batches, map_partitions, read, split_large_groups
+from newsrate.llm.common import group_starts, longs, map_batches, map_partitions, read, split_large_groups, unite
 from newsrate.llm.components import connected_components
 from newsrate.session import cut_lineage
 
@@ -140,7 +140,11 @@ def join_crowded(points: DataFrame, graph: DataFrame, near: float, k: int) -> Da
 
 
 def count_links(points: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Complete the lists inside each component exactly: ``id, links``, with copies counted, in blocks of bounded size."""
+    """Complete the lists inside each component exactly, in blocks of bounded size: ``id, links, root``.
+
+    A vector has a row for each of its blocks. ``links`` counts copies; ``root`` is a vector that true
+    links within the block connect it with, or itself, so the pairs of id and root connect what is linked.
+    """
     members = groups.select(F.col("node").alias("id"), F.col("component").alias("key"))
     dealt = split_large_groups(members, "key", F.col("id"), BLOCK).join(points, "id").repartition("key", "chunk_a", "chunk_b")
 
@@ -149,7 +153,7 @@ def count_links(points: DataFrame, groups: DataFrame, threshold: float) -> DataF
         ids, chunk, copies = (longs(table[c]) for c in ("id", "chunk", "copies"))
         order = np.lexsort(cols[::-1])
         starts = group_starts(*(c[order] for c in cols))
-        out = np.zeros(len(ids), np.int64)
+        out, root = np.zeros(len(ids), np.int64), ids.copy()
         for rows in np.split(order, starts[1:]):
             a = rows[chunk[rows] == cols[1][rows]]
             b = a if cols[1][rows[0]] == cols[2][rows[0]] else rows[chunk[rows] == cols[2][rows]]
@@ -164,9 +168,13 @@ def count_links(points: DataFrame, groups: DataFrame, threshold: float) -> DataF
             else:
                 out[a] += linked @ copies[b]
                 out[b] += copies[a] @ linked
-        return pa.table({"id": ids, "links": out})
+            both, (i, j) = a if a is b else np.append(a, b), np.nonzero(linked)
+            parent = np.arange(len(both))
+            unite(parent, i, j if a is b else j + len(a))
+            root[both] = ids[both[parent]]
+        return pa.table({"id": ids, "links": out, "root": root})
 
-    return map_partitions(dealt.select("key", "chunk_a", "chunk_b", "chunk", "id", "copies", "unit"), run, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+    return map_partitions(dealt.select("key", "chunk_a", "chunk_b", "chunk", "id", "copies", "unit"), run, "id long, links long, root long")
 
 
 def audit_recall(points: DataFrame, links: DataFrame, threshold: float, n: int, queries: int = 256) -> float:
@@ -195,9 +203,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, k: int =
     """Link vectors (``vec_id, embedding``) whose cosine is at least ``threshold``.
 
     Returns ``vec_id, n_links, component_id, kept``. Equal directions are compared once. A neighbour graph
-    is refined by NN-descent; its edges at the threshold give components, in which lists that ``k``
-    neighbours saturate are completed exactly. Recall is then audited against brute force for a
-    bounded set of vectors, and more starting neighbours are added while it is below ``recall``.
+    is refined by NN-descent; its edges near the threshold give candidate groups, in which all vectors
+    are compared exactly, and those links alone make components. Recall is then audited against brute force for a
+    bounded set of vectors, and more starting neighbours are added while it is below ``recall``; if that does not help, an error is raised.
     Vectors that can't be compared link with nothing; rows without an id are left out; vectors of
     different lengths never link.
     """
@@ -210,12 +218,14 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, k: int =
         found = first_graph(points, n, range(12 * attempt, 12 * attempt + 12), floor, k)
         graph = descend(points, found if graph is None else graph.union(found), floor, k)
         groups = join_crowded(points, graph, threshold - 1e-4, k)
-        links = cut_lineage(count_links(points, groups, threshold))
+        counted = cut_lineage(count_links(points, groups, threshold))
+        links = cut_lineage(counted.groupBy("id").agg(F.sum("links").alias("links")))
         found_share = audit_recall(points, links, threshold, n)
         if found_share >= recall:
             break
     else:
         raise RuntimeError(f"only {found_share:.3f} of the links were found, less than {recall}")
+    groups = connected_components(counted.select("id", "root"))  # by exact links alone
     own = points.join(links, "id", "left").join(groups, points.id == groups.node, "left").select(
         "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.when(F.col("links") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"),

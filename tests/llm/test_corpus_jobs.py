@@ -218,6 +218,12 @@ def test_tight_groups_that_fill_their_lists_are_linked(spark):
     assert {(r.n_links, r.component_id) for r in got} == {(27, 0)}
 
 
+def test_a_vector_just_below_the_threshold_joins_no_group(spark):
+    rows = [(1, [0.89995, (1 - 0.89995**2) ** 0.5, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [0.99, 0.0, -(1 - 0.99**2) ** 0.5])]
+    got = neighbours.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.component_id, r.kept) for r in got) == [(1, 1, True), (2, 2, True), (3, 2, False)]
+
+
 def test_segments_are_maximal():
     assert toxicity.maximal_segments([0, 1, 5], [2.0, 3.0, 1.0], -0.5) == [(0, 2, 5.0), (5, 6, 1.0)]
     assert toxicity.maximal_segments([0, 2], [2.0, 3.0], -0.5) == [(0, 3, 4.5)]
