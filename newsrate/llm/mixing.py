@@ -99,7 +99,10 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeat_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document as many times as it is taken, a part counting as once from half of its size."""
+    """The mix itself: each document as many times as it is taken, a part counting as once from half of its size.
+
+    Rows without an id are taken alike, as rows that repeat an id are.
+    """
     taken = mix(docs).filter("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    times = taken.groupBy("doc_id").agg(F.max("times").alias("_times"))
-    return docs.join(times.filter("_times > 0"), "doc_id").withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    times = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.max("times").alias("_times"))
+    return docs.join(times.filter("_times > 0"), F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)

@@ -163,6 +163,11 @@ def test_sources_reach_their_targets(docs, texts):
     assert target == pytest.approx(want) and taken == pytest.approx(want, abs=2)
 
 
+def test_documents_without_an_id_stay_in_the_mix(spark):
+    docs = spark.createDataFrame([(None, "a b c", "s"), (1, "d e f", "s")], "doc_id long, text string, source string")
+    assert {r.text for r in mixing.repeat_documents(docs).collect()} == {"a b c", "d e f"}
+
+
 def test_quality_measures(docs, texts):
     for r in quality.judge(docs).collect():
         words = texts[r.doc_id].split()
