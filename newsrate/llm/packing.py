@@ -22,6 +22,7 @@ from newsrate.session import cut_lineage
 
 END_OF_DOCUMENT = 2
 CAPACITY = 1024
+SPECIAL_TOKEN = "<|endoftext|>"  # one token where a text holds it
 # How the vocabulary's tokenizer cuts a text into words before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHITE_BEFORE_SPACE = re.compile(r"\s ")
@@ -36,16 +37,20 @@ class Encoder:
     cut before every space that follows a visible character and each part encoded by itself.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, special: str | None = None) -> None:
+        """``special`` is one token in a text, with the first id after the vocabulary; without it, that string is ordinary text."""
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        # Without special tokens, their strings in a text are ordinary text.
-        self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        tokens = {special: len(ranks)} if special else {}
+        self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=tokens)
+        self.special = special
         self.seen: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        encode = self.encoding.encode_ordinary
-        return [array("I", encode(t)).tobytes() for t in texts]
+        plain, special = self.encoding.encode_ordinary, self.special
+        if special is None:
+            return [array("I", plain(t)).tobytes() for t in texts]
+        return [array("I", self.encoding.encode(t, allowed_special="all") if special in t else plain(t)).tobytes() for t in texts]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         out = []
@@ -67,7 +72,7 @@ class Encoder:
 
 @cache
 def encoder(path: str) -> Encoder:
-    return Encoder(path)
+    return Encoder(path, SPECIAL_TOKEN)
 
 
 def default_tokenizer() -> str:

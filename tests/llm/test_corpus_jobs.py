@@ -130,7 +130,6 @@ def test_packing_keeps_every_token_and_leaves_no_gap(docs, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = sorted(packing.pack(docs).collect(), key=lambda r: (r.doc_id, r.piece))
     for i, text in texts.items():
         ids = np.array([*tokenizer.encode(text.decode(), add_special_tokens=False).ids, 2], "<u4")
