@@ -12,7 +12,9 @@ files on any file system and commits them task by task, adds it):
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from newsrate.llm.common import map_batches, read
 from newsrate.session import cut_lineage, new_folder, ship_package
@@ -31,7 +34,11 @@ HEADER = 7
 BLOCK = 64
 END_OF_DOCUMENT = 1
 IDS_PER_FILE = 4_000_000
-MEMO_SIZE = 300_000
+MEMO_SIZE = 1_000_000
+# Letters that have one lower-case form and no other way of writing them, then marks that a tokenizer takes together.
+LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+# Byte-level vocabularies write bytes that are no printable Latin-1 characters as letters from code point 256 on.
+BYTE_LETTERS = {b: 256 + 33 + i for i, b in enumerate([*range(127, 161), 173])}
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -91,28 +98,50 @@ def file_bytes(part: int, before: int, doc_ids: list[int | None], ids: list[byte
 class WordEncoder:
     """Ids of whole texts as packed 32-bit integers, remembering the ids of words already seen.
 
-    For vocabularies that drop white space: no token reaches over a space, so the words between spaces can
-    be encoded by themselves.
+    For vocabularies that lower-case, drop white space and mark the last token of a word: no token reaches over a space,
+    so the words between spaces can be encoded by themselves. Most are a Latin word with some marks after it. These need no
+    normalising and no pattern to split them, and are encoded together, in one text.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
-        self.seen: dict[str, bytes] = {}
+        self.tokenizer, self.simple = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.simple.normalizer = None
+        self.simple.pre_tokenizer = CharDelimiterSplit(" ")
+        vocabulary = self.tokenizer.get_vocab()
+        self.bits = (len(vocabulary) - 1).bit_length()
+        self.closes = np.zeros(len(vocabulary), bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.seen: dict[str, bytes] = {"": b""}
+
+    def _learn(self, words: set[str]) -> None:
+        simple, texts, n, other = [], [], [], []
+        for word in words:
+            if found := LATIN_WORD.fullmatch(word):
+                letters, marks = found.groups()
+                simple.append(word), texts.append(f"{letters.lower()} {marks}" if marks else letters.lower()), n.append(2 if marks else 1)
+            else:
+                other.append(word)
+        some = [" ".join(texts[i : i + 1000]).encode().decode("latin-1").translate(BYTE_LETTERS) for i in range(0, len(texts), 1000)]
+        encoded = self.simple.encode_batch_fast(some, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(e.ids, "<u4") for e in encoded)])
+        ends = 4 * (np.flatnonzero(self.closes[ids])[np.cumsum(n, dtype=np.int64) - 1] + 1)
+        packed, begin = ids.tobytes(), 0
+        for word, end in zip(simple, ends.tolist(), strict=True):
+            self.seen[word], begin = packed[begin:end], end
+        encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        self.seen.update((w, array("I", e.ids).tobytes()) for w, e in zip(other, encoded, strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), 256):
-            parts = [t.split(" ") for t in texts[start : start + 256]]
+        for start in range(0, len(texts), 1000):
+            parts = [t.replace("\n", " ").split(" ") for t in texts[start : start + 1000]]
             words = set().union(*parts)
             new = words - self.seen.keys()
             if len(self.seen) + len(new) > MEMO_SIZE:
-                self.seen, new = {}, words
-            new = list(new)
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.seen.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-            for words in parts:
-                yield b"".join(map(self.seen.__getitem__, words))
+                self.seen, new = {"": b""}, words
+            self._learn(new)
+            for some in parts:
+                yield b"".join(map(self.seen.__getitem__, some))
 
 
 @cache
