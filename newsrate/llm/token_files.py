@@ -34,9 +34,9 @@ HEADER = 7
 BLOCK = 64
 END_OF_DOCUMENT = 1
 IDS_PER_FILE = 4_000_000
-MEMO_SIZE = 1_000_000
-# Letters that have one lower-case form and no other way of writing them, then marks that a tokenizer takes together.
-LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+MEMO_SIZE = 400_000
+# A word of Latin letters that have no other way of writing them, then marks that a tokenizer takes together.
+LATIN_WORD = re.compile(r"([a-zß-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)(?= |$)|[^ ]+")
 # Byte-level vocabularies write bytes that are no printable Latin-1 characters as letters from code point 256 on.
 BYTE_LETTERS = {b: 256 + 33 + i for i, b in enumerate([*range(127, 161), 173])}
 
@@ -115,13 +115,12 @@ class WordEncoder:
         self.seen: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: set[str]) -> None:
-        simple, texts, n, other = [], [], [], []
-        for word in words:
-            if found := LATIN_WORD.fullmatch(word):
-                letters, marks = found.groups()
-                simple.append(word), texts.append(f"{letters.lower()} {marks}" if marks else letters.lower()), n.append(2 if marks else 1)
-            else:
-                other.append(word)
+        words = list(words)
+        found = LATIN_WORD.findall(" ".join(words).lower())  # a match for each word, without letters if it is not simple
+        simple = [word for word, (letters, _) in zip(words, found, strict=True) if letters]
+        other = [word for word, (letters, _) in zip(words, found, strict=True) if not letters]
+        texts = [f"{letters} {marks}" if marks else letters for letters, marks in found if letters]
+        n = [2 if marks else 1 for letters, marks in found if letters]
         some = [" ".join(texts[i : i + 1000]).encode().decode("latin-1").translate(BYTE_LETTERS) for i in range(0, len(texts), 1000)]
         encoded = self.simple.encode_batch_fast(some, add_special_tokens=False)
         ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(e.ids, "<u4") for e in encoded)])
@@ -134,14 +133,14 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), 1000):
-            parts = [t.replace("\n", " ").split(" ") for t in texts[start : start + 1000]]
+            some = [t.replace("\n", " ") for t in texts[start : start + 1000]]
+            parts = [(t.lower() if t.isascii() and "<|" not in t else t).split(" ") for t in some]
             words = set().union(*parts)
-            new = words - self.seen.keys()
-            if len(self.seen) + len(new) > MEMO_SIZE:
-                self.seen, new = {"": b""}, words
-            self._learn(new)
-            for some in parts:
-                yield b"".join(map(self.seen.__getitem__, some))
+            if len(self.seen) + len(words) > MEMO_SIZE:
+                self.seen = {"": b""}
+            self._learn(words - self.seen.keys())
+            for p in parts:
+                yield b"".join(map(self.seen.__getitem__, p))
 
 
 @cache

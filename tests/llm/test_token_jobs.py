@@ -72,6 +72,14 @@ def test_token_files_come_back_in_order(spark, docs, tmp_path, monkeypatch):
         start += len(ids)
 
 
+def test_words_are_learned_anew_when_the_memory_is_full(texts, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, texts = token_files.WordEncoder(path), [t or "" for t in texts]
+    monkeypatch.setattr(token_files, "MEMO_SIZE", 20)
+    for _ in range(2):
+        assert list(encoder.encode(texts)) == [np.array(tokenizer("word_bpe_49k.json").encode(t).ids, "<u4").tobytes() for t in texts]
+
+
 def test_one_document_of_a_mapped_file(spark, tmp_path):
     folder = tmp_path / "tokens"
     token_files.write_token_files(spark.createDataFrame([(7, "a b c"), (3, "market shares")], "doc_id long, text string").coalesce(1), str(folder))
