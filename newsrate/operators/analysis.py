@@ -183,22 +183,29 @@ def llm_complete(requests: DataFrame, transport_factory: Callable[[], object], k
     return slim.mapInPandas(run, schema)
 
 
-def save_replies(
-    articles: DataFrame, transport_factory: Callable[[], object], path: str, provider: str = "anthropic", model: str = DEFAULT_MODEL,
-) -> DataFrame:
-    """Ask the model about each article and append the answers to the ``completions`` table at ``path``.
+def ask_model(articles: DataFrame, transport_factory: Callable[[], object], provider: str = "anthropic", model: str = DEFAULT_MODEL) -> DataFrame:
+    """Ask the model about each article (``source_url, article_text``): one row of ``completions`` per call.
 
-    ``articles`` has ``source_url`` and ``article_text``. Returns the whole table, read back, so that nothing
-    done with it repeats a call.
+    Every use of the result repeats the calls, so save it first.
     """
     requests = build_llm_requests(articles, provider, model, key="source_url")
     asked_at = run_timestamp(articles.sparkSession)
-    rows = llm_complete(requests, transport_factory, ["source_url"]).withColumnRenamed("source_url", "url").select(
+    return llm_complete(requests, transport_factory, ["source_url"]).withColumnRenamed("source_url", "url").select(
         stable_id(F.concat_ws(" ", F.unix_micros(asked_at).cast("string"), "url")).alias("request_id"), "url",
         F.lit(provider).alias("provider"), F.lit(model).alias("model"), asked_at.alias("requested_at"),
         "reply", "prompt_tokens", "output_tokens", "error",
     )
-    rows.write.mode("append").parquet(path)
+
+
+def save_replies(
+    articles: DataFrame, transport_factory: Callable[[], object], path: str, provider: str = "anthropic", model: str = DEFAULT_MODEL,
+) -> DataFrame:
+    """Ask the model about each article and append the answers to the ``completions`` table at ``path``.
+
+    ``articles`` has ``source_url`` and ``article_text``. Returns the whole table, read back, so that nothing
+    done with it repeats a call.
+    """
+    ask_model(articles, transport_factory, provider, model).write.mode("append").parquet(path)
     return articles.sparkSession.read.schema(COMPLETIONS).parquet(path)
 
 

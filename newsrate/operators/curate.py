@@ -23,7 +23,11 @@ _WORD_CHAR = r"[\p{L}\p{N}_]"
 
 def documents(page_fetches: DataFrame) -> DataFrame:
     """One cleaned document per page whose final fetch passed: ``page_id, fetch_id, clean_text``."""
-    pages = final_fetches(page_fetches).filter("passed").select("page_id", "fetch_id", "body")
+    return clean_pages(final_fetches(page_fetches).filter("passed").select("page_id", "fetch_id", "body"))
+
+
+def clean_pages(pages: DataFrame) -> DataFrame:
+    """The cleaned text of each of ``pages`` (``page_id, fetch_id, body``)."""
     return with_page_facts(pages).select("page_id", "fetch_id", normalize_text(F.col("article_text")).alias("clean_text"))
 
 

@@ -29,9 +29,9 @@ def with_page_facts(pages: DataFrame, html_col: str = "body") -> DataFrame:
     )
 
 
-def scrape_articles(page_fetches: DataFrame) -> DataFrame:
-    """One row per URL whose final fetch succeeded: ``url, page_id, article_text, published_time``."""
-    pages = successful_pages(page_fetches)
+def scrape_articles(page_fetches: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """One row per URL (of ``urls``, if given) whose final fetch succeeded: ``url, page_id, article_text, published_time``."""
+    pages = successful_pages(page_fetches, urls)
     return with_page_facts(pages).select("url", "page_id", "fetch_id", "article_text", "meta_time", "published_time")
 
 

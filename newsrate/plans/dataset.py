@@ -151,7 +151,8 @@ def lineage_tables(spark: SparkSession, folder: str) -> DataFrame:
         F.col("fetch_id").alias("id"), "page_id", "url", "host", F.col("body").alias("raw_html"),
         F.col("fetched_at").alias("scraped_at"), "http_status", "passed",
     ).write.parquet(f"{out}/raw_documents")
-    docs = curate.documents(page_fetches)
+    pages = spark.read.parquet(f"{out}/raw_documents").filter("passed")
+    docs = curate.clean_pages(pages.select("page_id", F.col("id").alias("fetch_id"), F.col("raw_html").alias("body")))
     curate.profile_documents(docs, keep_text=True).withColumnsRenamed({"page_id": "id", "fetch_id": "raw_id"}).write.parquet(
         f"{out}/processed_documents"
     )

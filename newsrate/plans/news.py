@@ -17,7 +17,7 @@ from newsrate.functions.keys import article_key, impact_key
 from newsrate.functions.text import normalize_whitespace as normalize_ws_col
 from newsrate.functions.text import truncate_text as truncate_col
 from newsrate.operators import analysis, companies, discovery, metrics, scrape, store
-from newsrate.plans import ingest, reanalysis
+from newsrate.plans import ingest, live, reanalysis
 from newsrate.session import cut_lineage, new_folder
 from newsrate.sources import crawl, feeds
 from newsrate.sources.tables import read_table
@@ -174,8 +174,8 @@ def split_impact_batches(spark: SparkSession, folder: str) -> DataFrame:
 def crawl_company_impacts(spark: SparkSession, folder: str) -> DataFrame:
     """Company impact rows for every usable page of the crawl, without touching the store."""
     impacts = cut_lineage(analysis.explode_impacts(analyze_articles(spark, folder)))
-    rated = _t(spark, folder, "page_fetches").join(impacts.select("url"), "url", "left_semi")  # other pages need no parsing
-    pages = scrape.drop_empty_articles(scrape.scrape_articles(rated)).select("url")
+    rated = scrape.scrape_articles(_t(spark, folder, "page_fetches"), impacts)  # other pages need no parsing
+    pages = scrape.drop_empty_articles(rated).select("url")
     return impacts.join(pages, "url", "left_semi").withColumnRenamed("url", "source_url")
 
 
@@ -251,6 +251,14 @@ def ingest_feeds(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def live_news_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A live run in which recorded responses stand in for feeds, pages and the model: every call it makes."""
+    feed_rows = _t(spark, folder, "feed_fetches")
+    calls = live.Recorded(feed_rows, _t(spark, folder, "page_fetches"), _t(spark, folder, "completions"))
+    log = live.ResponseLog(spark, new_folder(spark, "responses"))
+    return live.run_news(feed_rows, calls, log, open_store(spark, folder, "live"))
+
+
 def reanalyze_failed_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Judge stored articles whose analysis failed by their latest reply, and store the impacts they lacked."""
     return reanalysis.reanalyze_failed(open_store(spark, folder, "reanalysis"), _t(spark, folder, "completions"))

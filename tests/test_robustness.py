@@ -92,3 +92,17 @@ def test_cdata_and_urls_keep_their_neighbours(spark):
     assert parse_feed_document(feed) == (True, [(0, "u", "Caf&eacute; & co")])
     df = spark.createDataFrame([("see https://a.b/c next word",)], "t string")
     assert df.select(normalize_text(F.col("t"))).first()[0] == "see  next word"
+
+
+def test_page_bodies_are_read_from_their_place(spark, small):
+    """Bodies are neither sorted nor aggregated, and a log in memory gives the same pages."""
+    from newsrate.operators.scrape import scrape_articles
+    from newsrate.sources.tables import read_table
+
+    log = read_table(spark, small, "page_fetches")
+    plan = scrape_articles(log)._jdf.queryExecution().sparkPlan().toString()
+    for line in plan.splitlines():
+        if "Sort" in line or "Aggregate" in line:
+            assert "body#" not in line
+    in_memory = spark.createDataFrame(log.collect(), log.schema)
+    assert sorted(map(str, scrape_articles(log).collect())) == sorted(map(str, scrape_articles(in_memory).collect()))
