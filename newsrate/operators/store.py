@@ -6,21 +6,31 @@ marker of its run: readers keep impacts only when an article with the same
 ``(article_id, run_id)`` exists, which hides output of a run that stopped half-way. A
 rerun with the same ``run_id`` overwrites exactly its own partitions.
 
+Every run adds files, so ``ArticleStore.compact`` merges them from time to time. It writes a whole new
+copy in few files, and a marker makes it the state that readers see. Later runs write beside that copy, and a rerun
+of an earlier run hides the run's rows in it. Old files stay until their owner deletes them, so a reader
+that began before the switch ends undisturbed.
+
 Articles analysed again go to a table of their own, which also names the run they replace.
 Readers then leave out the replaced article and its impacts.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrate.functions.keys import article_key, impact_key
 from newsrate.schemas import ARTICLES, COMPANY_IMPACTS, QUARANTINE, REANALYZED
-from newsrate.sources.tables import path_exists, read_or_empty
+from newsrate.sources.tables import create_marker, matching_paths, path_exists, read_or_empty
 
 ARTICLE_COLUMNS = ARTICLES.fieldNames()
 IMPACT_COLUMNS = COMPANY_IMPACTS.fieldNames()
+STORED = {"articles": ARTICLES, "company_impacts": COMPANY_IMPACTS, "quarantine": QUARANTINE, "reanalyzed": REANALYZED}
+FINISHED = "FINISHED"
 
 
 def assign_keys(rows: DataFrame, created_at: Column | None = None) -> DataFrame:
@@ -126,41 +136,72 @@ class ArticleStore:
         self.base_articles = base_articles
         self.base_impacts = base_impacts
 
-    def _table(self, name: str, schema, base: DataFrame | None, exclude_run: str | None) -> DataFrame:
-        written = read_or_empty(self.spark, f"{self.path}/{name}", schema).select(*schema.fieldNames())
+    def _copy(self) -> str | None:
+        """The folder of the latest finished compaction."""
+        finished = matching_paths(self.spark, f"{self.path}/compacted/*/{FINISHED}")
+        return finished[-1].removesuffix(f"/{FINISHED}") if finished else None
+
+    def _runs(self, name: str, copy: str | None) -> str:
+        """Where runs write a table now."""
+        return f"{copy}/runs/{name}" if copy else f"{self.path}/{name}"
+
+    def _table(self, name: str, exclude_run: str | None = None) -> DataFrame:
+        schema, copy = STORED[name], self._copy()
+        rows = read_or_empty(self.spark, self._runs(name, copy), schema).select(*schema.fieldNames())
+        if copy:
+            again = [p.rpartition("run_id=")[2] for p in matching_paths(self.spark, f"{self._runs(name, copy)}/run_id=*")]
+            merged = self.spark.read.schema(schema).parquet(f"{copy}/{name}")
+            rows = merged.filter(~F.coalesce(F.col("run_id").isin(again), F.lit(False))).unionByName(rows)
         if exclude_run is not None:
-            written = written.filter(~F.col("run_id").eqNullSafe(F.lit(exclude_run)))
-        if base is None:
-            return written
-        return base.select(*schema.fieldNames()).unionByName(written)
+            rows = rows.filter(~F.col("run_id").eqNullSafe(F.lit(exclude_run)))
+        base = {"articles": self.base_articles, "company_impacts": self.base_impacts}.get(name)
+        return rows if base is None or copy else base.select(*schema.fieldNames()).unionByName(rows)
+
+    def compact(self) -> None:
+        """Merge the files of all runs, and the rows stored before this store, into as many files as their size needs.
+
+        No run may write meanwhile. Every row stays as it is, so readers see no difference.
+        """
+        number = len(matching_paths(self.spark, f"{self.path}/compacted/*/{FINISHED}")) + 1
+        copy = f"{self.path}/compacted/{number:06d}-{uuid.uuid4().hex[:8]}"
+        for name in STORED:
+            self._table(name).hint("rebalance").write.parquet(f"{copy}/{name}")
+        create_marker(self.spark, f"{copy}/{FINISHED}")
 
     def _reanalyzed(self, exclude_run: str | None) -> DataFrame | None:
-        if not path_exists(self.spark, f"{self.path}/reanalyzed"):
+        if not self._copy() and not path_exists(self.spark, f"{self.path}/reanalyzed"):
             return None
-        return self._table("reanalyzed", REANALYZED, None, exclude_run)
+        return self._table("reanalyzed", exclude_run)
 
     def articles(self, exclude_run: str | None = None) -> DataFrame:
-        rows = self._table("articles", ARTICLES, self.base_articles, exclude_run)
+        rows = self._table("articles", exclude_run)
         again = self._reanalyzed(exclude_run)
         return rows if again is None else without_replaced(rows.unionByName(again.select(*ARTICLE_COLUMNS)), again)
 
     def impacts(self, exclude_run: str | None = None) -> DataFrame:
-        rows = self._table("company_impacts", COMPANY_IMPACTS, self.base_impacts, exclude_run)
+        rows = self._table("company_impacts", exclude_run)
         again = self._reanalyzed(exclude_run)
         return rows if again is None else without_replaced(rows, again)
 
     def quarantine(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.path}/quarantine", QUARANTINE).select(*QUARANTINE.fieldNames())
+        return self._table("quarantine")
 
     def committed_impacts(self) -> DataFrame:
         return committed_impacts(self.articles(), self.impacts())
 
+    def run_sizes(self) -> DataFrame:
+        """Rows of each run in the article and impact tables: ``table_name, run_id, rows``."""
+        parts = [self._table(name).groupBy("run_id").agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "run_id", "rows") for name in ("articles", "company_impacts")]
+        return parts[0].unionByName(parts[1])
+
     def stored_urls(self, exclude_run: str | None = None) -> DataFrame:
         """Distinct non-null ``source_url`` values, ignoring the partition of ``exclude_run``."""
         return self.articles(exclude_run).select(F.col("source_url").alias("url")).filter(F.col("url").isNotNull())
 
     def _write(self, name: str, df: DataFrame, columns: list[str], run_id: str) -> None:
-        overwrite_partition(df.select(*[c for c in columns if c != "run_id"]), f"{self.path}/{name}", "run_id", run_id)
+        if not re.fullmatch(r"[\w.-]+", run_id, re.ASCII):  # it names a folder
+            raise ValueError(f"run ids consist of letters, digits, '.', '_' and '-', got {run_id!r}")
+        overwrite_partition(df.select(*[c for c in columns if c != "run_id"]), self._runs(name, self._copy()), "run_id", run_id)
 
     def write_impacts(self, run_id: str, impacts: DataFrame) -> None:
         self._write("company_impacts", impacts, IMPACT_COLUMNS, run_id)

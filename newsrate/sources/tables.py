@@ -12,14 +12,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    fs, hpath = _file_system(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [])
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, at once and only if there is none."""
+    fs, hpath = _file_system(spark, path)
+    fs.create(hpath, False).close()
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet table, or an empty frame of ``schema`` when it does not exist yet."""
     if path_exists(spark, path):

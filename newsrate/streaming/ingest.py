@@ -7,6 +7,9 @@ used and late rows are handled like any other. A batch replayed after a failure
 the same ``run_id``, ignores its own partitions when checking what is stored, and
 overwrites them, so replays never duplicate rows. Each batch's outcomes are written to
 an ``outcomes`` table partitioned the same way.
+
+The crawl log and the model's replies are laid out by URL, and a batch reads only the parts
+its URLs fall in, however long the history is.
 """
 
 from __future__ import annotations
@@ -18,19 +21,21 @@ from pyspark.sql.streaming import StreamingQuery
 from newsrate.operators.store import ArticleStore, overwrite_partition
 from newsrate.plans.ingest import IngestRun, report
 from newsrate.schemas import URL_DROPS
+from newsrate.sources.by_url import TableByUrl
 from newsrate.sources.tables import read_or_empty
 
 OUTCOMES_SCHEMA = "url string, outcome string, analysis_status string, impacts bigint, run_id string"
 
 
-def start_ingest_stream(spark: SparkSession, drops_dir: str, page_fetches: DataFrame, completions: DataFrame,
+def start_ingest_stream(spark: SparkSession, drops_dir: str, page_fetches: TableByUrl, completions: TableByUrl,
                         store: ArticleStore, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
     """Start the stream over the URL files in ``drops_dir``; it stops once they are all handled."""
     drops = spark.readStream.schema(URL_DROPS).option("maxFilesPerTrigger", files_per_batch).parquet(drops_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run = IngestRun(spark, store, f"stream-{batch_id:08d}")
-        run.evaluate(batch.select("url"), page_fetches, completions)
+        urls = batch.select("url")
+        run.evaluate(urls, page_fetches.around(urls), completions.around(urls))
         run.commit()
         overwrite_partition(report(run.evaluated), f"{store.path}/outcomes", "run_id", run.run_id)
 

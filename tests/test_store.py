@@ -97,3 +97,47 @@ def test_committed_view_hides_orphans_and_other_runs(spark):
         [(10, 1, "A", None, 5.0, None, "r1"), (11, 1, "A", None, 5.0, None, "r2"), (12, 3, "B", None, 5.0, None, "r1"),
          (13, 2, "C", None, 5.0, None, None)], COMPANY_IMPACTS)
     assert sorted(r.impact_id for r in committed_impacts(articles, impacts).collect()) == [10, 13]
+
+
+def test_compaction_changes_files_alone(spark, inputs, tmp_path):
+    urls, pages, completions, stored = inputs
+    odd = stored.unionByName(stored.withColumn("run_id", F.lit(" a/B "))).unionByName(stored.withColumn("run_id", F.lit("")))
+    store = store_of(spark, odd)
+    store.path = str(tmp_path / "store")
+    rows = urls.distinct().orderBy("url").collect()
+    for i, row in enumerate(rows):
+        ingest_urls(spark, spark.createDataFrame([row], "url string"), pages, completions, store, f"run-{i}")
+
+    def state():
+        return [sorted(map(str, df.collect())) for df in (store.articles(), store.impacts(), store.quarantine(), store.run_sizes())]
+
+    before, reader = state(), store.articles()
+    store.compact()
+    assert state() == before and reader.count() == len(before[0])
+    copy = next((tmp_path / "store" / "compacted").iterdir())
+    assert all(len(list((copy / name).glob("part-*"))) == 1 for name in ("articles", "company_impacts", "quarantine"))
+
+    ok = next(i for i, r in enumerate(rows) if r.url == "http://a/ok")
+    again = IngestRun(spark, store, f"run-{ok}")
+    again.evaluate(spark.createDataFrame([rows[ok]], "url string"), pages, completions.filter("false"))
+    again.commit()  # a rerun replaces its own rows, also those that are no longer there
+    assert store.impacts().count() == 0 and store.articles().count() == len(before[0])
+    assert store.articles().filter("source_url = 'http://a/ok'").first().analysis_status == "call_failed"
+    after = state()
+    store.compact()
+    assert state() == after
+
+
+def test_an_unfinished_compaction_is_not_seen(spark, inputs, monkeypatch):
+    from newsrate.operators import store as module
+
+    store = store_of(spark, inputs[3])
+    monkeypatch.setattr(module, "create_marker", lambda *a: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        store.compact()
+    assert store._copy() is None and store.articles().count() == 1
+
+
+def test_a_run_id_that_cannot_name_a_folder_is_refused(spark, inputs):
+    with pytest.raises(ValueError, match="run ids"):
+        store_of(spark, inputs[3]).write_articles("a/b", inputs[3])
