@@ -8,18 +8,17 @@ one key holds a large share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsrate.functions.clean import normalize_text
 from newsrate.functions.language import language_of
-from newsrate.functions.text import strip_unicode, word_count
+from newsrate.functions.terms import holds_term
+from newsrate.functions.text import word_count
 from newsrate.operators.scrape import with_page_facts
 from newsrate.session import cut_lineage
 from newsrate.sources.crawl import final_fetches
 
-_WORD_CHAR = r"[\p{L}\p{N}_]"
-
 
 def documents(page_fetches: DataFrame) -> DataFrame:
     """One cleaned document per page whose final fetch passed: ``page_id, fetch_id, clean_text``."""
@@ -87,36 +86,9 @@ def length_filter(pairs: DataFrame, **bounds) -> DataFrame:
     return pairs.select("pair_id", F.coalesce(length_passed(pairs, **bounds), F.lit(False)).alias("passed"))
 
 
-def _fold(text: Column) -> Column:
-    return F.lower(F.upper(text))
-
-
-def toxic_pairs(pairs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``pair_id`` of the pairs that hold a term as a whole word, in any case, every character literal.
-
-    Pairs meet the terms whose first word they contain (or, for a term without one, whose first
-    symbol), by a join that suits a list of any length; only these candidates are matched in full.
-    """
-    wanted = terms.select(strip_unicode(F.col("term")).alias("t")).filter(F.length("t") > 0).distinct()
-    first = F.regexp_extract("t", f"{_WORD_CHAR}+", 0)
-    literal = F.concat(F.lit(r"\Q"), F.replace("t", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    wanted = wanted.select(
-        F.when(first != "", _fold(first)).otherwise(F.substring("t", 1, 1)).alias("key"),
-        F.concat(F.lit(f"(?iu)(?<!{_WORD_CHAR})"), literal, F.lit(f"(?!{_WORD_CHAR})")).alias("pattern"),
-    )
-    text = F.concat_ws("\n", "instruction", "output")
-    words = F.regexp_extract_all(_fold(text), F.lit(f"{_WORD_CHAR}+"), F.lit(0))
-    symbols = F.regexp_extract_all(text, F.lit(r"[^\p{L}\p{N}_\s]"), F.lit(0))
-    keys = pairs.select("pair_id", F.explode(F.array_union(words, symbols)).alias("key"))
-    candidates = keys.join(wanted, "key").select("pair_id", "pattern")
-    held = F.expr("coalesce(instruction rlike pattern, false) or coalesce(output rlike pattern, false)")
-    return pairs.select("pair_id", "instruction", "output").join(candidates, "pair_id").filter(held).select("pair_id").distinct()
-
-
 def with_toxic(pairs: DataFrame, terms: DataFrame) -> DataFrame:
-    """The pairs with a boolean ``toxic``."""
-    found = toxic_pairs(pairs, terms).withColumn("_found", F.lit(True))
-    return pairs.join(found, "pair_id", "left").withColumn("toxic", F.col("_found").isNotNull()).drop("_found")
+    """The pairs with ``toxic``: a term occurs in the instruction or output as a whole word, in any case, every character literal."""
+    return pairs.withColumn("toxic", holds_term(terms, ["instruction", "output"]))
 
 
 def toxicity_filter(pairs: DataFrame, terms: DataFrame) -> DataFrame:

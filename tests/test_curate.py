@@ -1,7 +1,9 @@
 """Document cleaning, language, pair filters and the filter cascade."""
 
+import random
 import unicodedata
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsrate.functions.clean import normalize_text
@@ -86,3 +88,32 @@ def test_language_accuracy_on_labelled_documents(spark, data_dir):
     total = guessed.count()
     right = guessed.filter(F.col("guess") == F.col("lang")).count()
     assert total > 0 and right / total >= 0.95
+
+
+@pytest.mark.parametrize("at_once", [10**6, 9])
+def test_terms_are_found_as_a_pattern_finds_them(spark, monkeypatch, at_once):
+    """Random texts and terms, made up for the test, against one regular expression for each term."""
+    monkeypatch.setattr("newsrate.functions.terms.CHARACTERS_AT_ONCE", at_once)
+    rng = random.Random(7)
+    letters = ["a", "A", "b", "É", "é", "ß", "_", "1", " ", "$", ".", "\\E", "K", "k", "Σ", "ς", "σ", "½", "\n"]
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 12))) for _ in range(300)] + [None]
+    terms = ["".join(rng.choices(letters, k=rng.randint(1, 3))) for _ in range(12)] + [" ", ""]
+    rows = [(i, 0, 0, t, "b") for i, t in enumerate(texts)]
+    pairs = spark.createDataFrame(rows, "pair_id long, document_id long, pair_pos int, instruction string, output string")
+    wanted = spark.createDataFrame([(t,) for t in terms], "term string")
+    got = {r.pair_id for r in toxicity_filter(pairs, wanted).filter("toxic").collect()}
+    matches = F.lit(False)
+    for term in {t.strip() for t in terms} - {""}:
+        literal = r"\Q" + term.replace(r"\E", r"\E\\E\Q") + r"\E"
+        pattern = rf"(?iu)(?<![\p{{L}}\p{{N}}_]){literal}(?![\p{{L}}\p{{N}}_])"
+        matches = matches | F.coalesce(F.col("instruction").rlike(pattern), F.lit(False)) | F.col("output").rlike(pattern)
+    assert got == {r.pair_id for r in pairs.filter(matches).collect()} and 0 < len(got) < 300
+
+
+def test_no_word_is_exploded_for_a_long_term_list(spark):
+    terms = spark.range(12_000).select(F.concat(F.lit("term"), F.col("id").cast("string")).alias("term"))
+    pairs = spark.createDataFrame([(1, "TERM11999!", "x"), (2, "term12000", "xterm1")], "pair_id long, instruction string, output string")
+    flagged = toxicity_filter(pairs, terms)
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Exchange" not in plan
+    assert {r.pair_id: r.toxic for r in flagged.collect()} == {1: True, 2: False}
