@@ -9,7 +9,9 @@ HTML5 tree-building rules that decide which text ends up where:
 * every element boundary or comment ends a text node, but a stray end tag that closes
   nothing is ignored and does not split the text around it;
 * a start tag of a block element closes an open ``<p>``, as an HTML5 parser does;
-* ``script`` and ``style`` content is raw text, so a ``"</p>"`` inside it ends nothing;
+* ``script`` and ``style`` content is raw text, so a ``"</p>"`` inside it ends nothing, and that of
+  ``textarea`` is text without elements;
+* the start tag of an ordinary element ends an open drawing or formula, and a form cannot hold another;
 * character references are decoded, including legacy forms such as ``&amp`` with no
   semicolon, and line endings are normalised first.
 
@@ -20,6 +22,7 @@ page; everything else (white space rules, time parsing, joins) stays in Spark.
 from __future__ import annotations
 
 import html as _html
+import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -63,6 +66,15 @@ _CLOSES_P = frozenset(
 _P_SCOPE_STOP = frozenset({"button", "table", "td", "th", "caption", "html", "applet", "marquee", "object", "template"})
 # Elements that an end tag of an inline element never closes.
 _BLOCKS = _CLOSES_P | _P_SCOPE_STOP | {"body", "tr", "tbody", "thead", "tfoot", "iframe", "select", "script", "style", "noscript"}
+# Start tags that end an open <svg> or <math>, unless inside an element that may hold ordinary content.
+_ENDS_FOREIGN = frozenset(
+    {"b", "big", "blockquote", "body", "br", "center", "code", "dd", "div", "dl", "dt", "em", "embed", "h1", "h2", "h3",
+     "h4", "h5", "h6", "head", "hr", "i", "img", "li", "listing", "menu", "meta", "nobr", "ol", "p", "pre", "ruby", "s",
+     "small", "span", "strong", "strike", "sub", "sup", "table", "tt", "u", "ul", "var"}
+)
+_FOREIGN = frozenset({"svg", "math"})
+_HOLDS_ORDINARY = frozenset({"foreignobject", "desc", "title", "mi", "mo", "mn", "ms", "mtext"})
+_COMMENT_END = re.compile(r"--!?>")
 _SINGLETON = frozenset({"html", "head", "body"})
 _TABLE_PARTS = frozenset({"table", "caption", "tbody", "thead", "tfoot", "tr", "td", "th"})
 _PLACEHOLDER = "<wbr>"
@@ -94,6 +106,7 @@ class PageWalker(HTMLParser):
         self.selected_depth = 0  # open elements matching the selector (0 or 1 outermost)
         self.selected_seen = False
         self.in_body = False
+        self.in_form = False
         self.pending: list[str] = []
         self.texts: list[str] = []
         self.selected_texts: list[str] = []
@@ -124,6 +137,8 @@ class PageWalker(HTMLParser):
     def handle_data(self, data):
         if self.hidden:
             return
+        if self.cdata_elem == "textarea":
+            data = _html.unescape(data.removeprefix("\n"))
         self.pending.append(data)
         if self.keep_markup:
             top = self.stack[-1][0] if self.stack else None
@@ -171,6 +186,14 @@ class PageWalker(HTMLParser):
             if tag in _P_SCOPE_STOP:
                 return
 
+    def _close_foreign(self):
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i][0] in _HOLDS_ORDINARY:
+                return
+            if self.stack[i][0] in _FOREIGN:
+                self._pop_to(i)
+                return
+
     def _note_times(self, tag, attrs):
         if tag == "meta":
             for i, (key, value) in enumerate(META_TIME_SELECTORS):
@@ -190,7 +213,13 @@ class PageWalker(HTMLParser):
             if tag == "body":
                 self.in_body = True
             return
+        if tag == "form":
+            if self.in_form:
+                return
+            self.in_form = True
         self._flush()
+        if tag in _ENDS_FOREIGN:
+            self._close_foreign()
         if tag == "body" or (not self.in_body and tag not in _HEAD_TAGS):
             self.in_body = True
         if tag in _CLOSES_P:
@@ -206,7 +235,7 @@ class PageWalker(HTMLParser):
                     self.out.append(_PLACEHOLDER)
             else:
                 self.out.append(self.get_starttag_text() or f"<{tag}>")
-        foreign = tag in ("svg", "math") or any(e[0] in ("svg", "math") for e in self.stack)
+        foreign = tag in _FOREIGN or any(e[0] in _FOREIGN for e in self.stack)
         if tag in _VOID or (self_closing and foreign):
             return
         selected = not self.hidden and not noise and not ad and self._matches(tag, attrs)
@@ -216,11 +245,15 @@ class PageWalker(HTMLParser):
         if noise or ad:
             self.hidden += 1
         self.stack.append([tag, noise, ad, selected, written])
+        if tag == "textarea":
+            self.set_cdata_mode(tag)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs, self_closing=True)
 
     def handle_endtag(self, tag):
+        if tag == "form":
+            self.in_form = False
         i = self._open_element(tag)
         if i is None:
             if tag in ("p", "br"):
@@ -236,6 +269,17 @@ class PageWalker(HTMLParser):
         if written:
             self.out.append(f"</{tag}>")
 
+    def parse_comment(self, i, report=1):
+        """A comment ends at ``-->`` or ``--!>``, at once after ``<!--`` if ``>`` or ``->`` follows, or with the page."""
+        page = self.rawdata
+        if short := next((s for s in (">", "->") if page.startswith(s, i + 4)), None):
+            end = i + 4 + len(short)
+        else:
+            found = _COMMENT_END.search(page, i + 4)
+            end = found.end() if found else len(page)
+        self.handle_comment(page[i + 4 : end])
+        return end
+
     def handle_comment(self, data):
         self._flush()
         if self.keep_markup and not self.hidden and self.in_body:

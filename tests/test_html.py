@@ -32,6 +32,13 @@ CASES = [
     ("a</span>b", "ab"),
     ("<div><aside>x</div>y", "y"),
     ("<svg/><p>kept</p>", "kept"),
+    ("<svg><title>x</title><p>y</p>z", "y\nz"),
+    ("<svg><desc><p>x</p></desc><circle/></svg>y", "y"),
+    ("<form>a<form>b</form>c</form>d", "cd"),
+    ("<form>a</form>b<form>c</form>d", "b\nd"),
+    ("<textarea><nav>x</nav> &lt;</textarea>y", "<nav>x</nav> <\ny"),
+    ("<p>a<!-- c --!>b", "a\nb"),
+    ("<p>a<!-->b<!-- -- > c", "a\nb"),
 ]
 
 
