@@ -8,7 +8,7 @@ one key holds a large share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsrate.functions.clean import normalize_text
@@ -18,6 +18,7 @@ from newsrate.functions.text import word_count
 from newsrate.operators.scrape import with_page_facts
 from newsrate.session import cut_lineage
 from newsrate.sources.crawl import final_fetches
+from newsrate.sources.tables import read_or_empty
 
 
 def documents(page_fetches: DataFrame) -> DataFrame:
@@ -46,13 +47,27 @@ def dedup_documents(profiles: DataFrame) -> DataFrame:
     return profiles.groupBy("content_hash").agg(F.min("page_id").alias("page_id")).select("page_id", "content_hash")
 
 
-def stored_hashes(articles: DataFrame) -> DataFrame:
-    """Content hashes of stored article texts, after the same cleaning as documents."""
-    return (
-        articles.filter(F.col("article_text").isNotNull())
-        .select(F.sha2(normalize_text(F.col("article_text")), 256).alias("content_hash"))
-        .distinct()
-    )
+class StoredTexts:
+    """Content hashes of stored article texts, after the same cleaning as documents, kept in a table at ``path``.
+
+    Cleaning is slow and the store only grows, so each text is cleaned once: the table maps the hash of a text as stored to
+    that of the clean text.
+    """
+
+    SCHEMA = "text_hash string, content_hash string"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def hashes(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path, self.SCHEMA)
+
+    def update(self, articles: DataFrame) -> DataFrame:
+        """Clean the texts of ``articles`` that are new, and return the hashes of all."""
+        texts = articles.filter(F.col("article_text").isNotNull()).select(F.sha2("article_text", 256).alias("text_hash"), "article_text")
+        new = texts.join(self.hashes().hint("shuffle_hash"), "text_hash", "left_anti")  # sorts no texts
+        new.select("text_hash", F.sha2(normalize_text(F.col("article_text")), 256).alias("content_hash")).write.mode("append").parquet(self.path)
+        return self.hashes()
 
 
 def dedup_against_store(unique_docs: DataFrame, stored: DataFrame) -> DataFrame:

@@ -71,7 +71,8 @@ def dedup_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_against_store(spark: SparkSession, folder: str) -> DataFrame:
-    return curate.dedup_against_store(dedup_documents(spark, folder), curate.stored_hashes(_t(spark, folder, "articles")))
+    stored = curate.StoredTexts(spark, new_folder(spark, "stored-texts")).update(_t(spark, folder, "articles"))
+    return curate.dedup_against_store(dedup_documents(spark, folder), stored)
 
 
 def drop_short_documents(spark: SparkSession, folder: str, min_chars: int = 200) -> DataFrame:

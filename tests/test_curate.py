@@ -1,5 +1,6 @@
 """Document cleaning, language, pair filters and the filter cascade."""
 
+import hashlib
 import random
 import unicodedata
 
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 
 from newsrate.functions.clean import normalize_text
 from newsrate.functions.language import language_of
-from newsrate.operators.curate import dedup_pairs, filter_cascade, length_filter, toxicity_filter
+from newsrate.operators.curate import (
+    StoredTexts, dedup_against_store, dedup_documents, dedup_pairs, drop_short_documents, filter_cascade, length_filter,
+    profile_documents, toxicity_filter,
+)
 
 ENGLISH = "The market is open and the company said that it was ready for the new year with its partners. " * 2
 FRENCH = "Le marché est ouvert et la société a dit que les résultats sont dans la moyenne pour une année. " * 2
@@ -117,3 +121,24 @@ def test_no_word_is_exploded_for_a_long_term_list(spark):
     plan = flagged._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan and "Exchange" not in plan
     assert {r.pair_id: r.toxic for r in flagged.collect()} == {1: True, 2: False}
+
+
+def test_a_stored_text_is_cleaned_once(spark, tmp_path):
+    stored = StoredTexts(spark, str(tmp_path / "texts"))
+    old = spark.createDataFrame([(1, "One &amp; two"), (2, None), (3, "One &amp; two")], "article_id long, article_text string")
+    assert {r.content_hash for r in stored.update(old).collect()} == {hashlib.sha256(b"One & two").hexdigest()}
+    rows = stored.hashes().count()
+    more = old.unionByName(spark.createDataFrame([(4, "Three")], old.schema))
+    hashes = stored.update(more)
+    assert hashes.count() == rows + 1
+    docs = spark.createDataFrame([(7, hashlib.sha256(b"Three").hexdigest()), (8, "other")], "page_id long, content_hash string")
+    assert [r.page_id for r in dedup_against_store(docs, hashes).collect()] == [8]
+
+
+def test_profiles_and_first_copies(spark):
+    docs = spark.createDataFrame([(5, "a  b\nc"), (3, "a  b\nc"), (9, ""), (4, " ".join("x" * 40))], "page_id long, clean_text string")
+    profiles = profile_documents(docs)
+    got = {r.page_id: (r.word_count, r.content_hash) for r in profiles.collect()}
+    assert got[5] == got[3] == (3, hashlib.sha256(b"a  b\nc").hexdigest()) and got[9][0] == 0
+    assert {r.page_id for r in dedup_documents(profiles).collect()} == {3, 9, 4}
+    assert [tuple(r) for r in drop_short_documents(profiles).collect()] == [(4, 40)]
