@@ -25,6 +25,7 @@ PAIR_PROMPT_TAIL = (
     'Answer with bare JSON only: {"pairs": [{"instruction": "...", "input": "...", "output": "..."}]} '
     "holding exactly three records."
 )
+RECORDS_PER_FILE = 100_000
 
 
 def extract_entities(entity_replies: DataFrame) -> DataFrame:
@@ -134,11 +135,13 @@ def records_by_ticker(records: DataFrame) -> DataFrame:
     return named.groupBy("ticker").agg(F.count(F.lit(1)).cast("long").alias("records"))
 
 
-def write_by_ticker(records: DataFrame, path: str) -> None:
+def write_by_ticker(records: DataFrame, path: str, per_file: int = RECORDS_PER_FILE) -> None:
     """Write each record once under every ticker it names, partitioned by ticker.
 
-    No repartition: each task writes its own files per ticker, so a ticker named by a
-    large share of the records does not funnel into one task.
+    A ticker's records are dealt to as many tasks, and so files, as their number needs: one for most, more for those
+    that a large share of the records names.
     """
-    rows = records.select("*", F.explode(F.array_distinct(F.col("tickers.ticker"))).alias("ticker"))
-    rows.write.mode("errorifexists").partitionBy("ticker").parquet(path)
+    files = records_by_ticker(records).select("ticker", F.ceil(F.col("records") / per_file).alias("_files"))
+    rows = records.select("*", F.explode(F.array_distinct(F.col("tickers.ticker"))).alias("ticker")).join(files, "ticker", "left")
+    dealt = rows.withColumn("_file", F.pmod(F.xxhash64("pair_id"), F.coalesce("_files", F.lit(1)))).repartition("ticker", "_file")
+    dealt.drop("_files", "_file").write.mode("errorifexists").partitionBy("ticker").parquet(path)
