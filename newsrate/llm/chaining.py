@@ -26,6 +26,7 @@ CODE_BYTES = 3
 CELLS = 4_000_000  # bounds the arrays of alignments made together
 ANCHORS = 50_000  # repeated anchors whose windows are compared together
 SCANNED_BYTES = 4_000_000
+SPANS_TO_SEND = 500_000  # documents to shorten whose spans are sent to every task, under 100 MB
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 SEED = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("at", "<i4")])
@@ -37,15 +38,24 @@ WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def anchor_type(length: int) -> np.dtype:
-    """A seed with one-byte codes of all words that share a window of ``length`` words with it; 0 is outside the text."""
-    return np.dtype([*((n, SEED[n]) for n in SEED.names), ("around", "u1", 2 * length - SEED_WORDS)])
+    """A seed with four-bit codes of all words that share a window of ``length`` words with it; 0 is outside the text."""
+    return np.dtype([*((n, SEED[n]) for n in SEED.names), ("around", "u1", length - SEED_WORDS // 2)])
+
+
+def as_bytes_side_by_side(rows: np.ndarray) -> bytes:
+    """Records as all their first bytes, then all their second bytes and so on, which compresses better."""
+    return np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), -1).T.tobytes()
+
+
+def as_records(data: bytes, kind: np.dtype) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T).view(kind)[:, 0]
 
 
 def seeds(ids: np.ndarray, texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """The chosen five-word seeds of some documents, and the anchors of their windows of ``length`` words.
 
-    Any 20 equal words in a row of two documents hold a seed chosen in both. A window's anchor is its
-    seed of smallest hash, so equal windows have equal anchors.
+    Any 20 equal words in a row of two documents hold a seed chosen in both. Each two seeds in a row count as one more
+    seed. A window's anchor is its seed of smallest hash, so equal windows have equal anchors.
     """
     words = [t.translate(LOWER).split() for t in texts]
     pad = max(WINDOW + SEED_WORDS, length)  # so that no window reaches into another document
@@ -67,9 +77,13 @@ def seeds(ids: np.ndarray, texts: list[bytes], length: int) -> tuple[np.ndarray,
         found = np.zeros(len(at), kind)
         found["hash"], found["doc"], found["at"] = hashes[at], ids[owner[at]], at - starts[owner[at]]
         out.append(found)
-    small = np.where(owner >= 0, mixed(codes) % np.uint64(255) + np.uint64(1), np.uint64(0)).astype(np.uint8)
-    out[1]["around"] = small[anchors[:, None] + np.arange(SEED_WORDS - length, length)]
-    return out[0], out[1]
+    own = out[0]
+    pairs = own[:-1][own["doc"][:-1] == own["doc"][1:]].copy()
+    pairs["hash"] = mixed((own["hash"][:-1] * np.uint64(3) + own["hash"][1:])[own["doc"][:-1] == own["doc"][1:]])
+    small = np.where(owner >= 0, mixed(codes) % np.uint64(15) + np.uint64(1), np.uint64(0)).astype(np.uint8)
+    around = small[anchors[:, None] + np.arange(SEED_WORDS - length, length + 1)]  # one word more, for an even number
+    out[1]["around"] = around[:, ::2] | around[:, 1::2] << 4
+    return np.concatenate([own, pairs]), out[1]
 
 
 def link_to_first(found: np.ndarray) -> tuple[np.ndarray, pa.Table]:
@@ -106,7 +120,7 @@ def link_windows(found: np.ndarray, length: int) -> tuple[np.ndarray, pa.Table]:
     groups = group_starts(found["hash"][rows])
     cuts = groups[group_starts(groups // ANCHORS)]  # whole groups, in parts of bounded size
     for own in np.split(found[rows], cuts[1:]) if len(rows) else ():
-        around, docs = own["around"], own["doc"]
+        around, docs = np.stack([own["around"] & 15, own["around"] >> 4], 2).reshape(len(own), -1)[:, : 2 * length - SEED_WORDS], own["doc"]
         keys = gram_hashes(around.ravel(), length).reshape(len(own), -1)[:, :n] + mixed(np.arange(n, dtype=np.uint64))
         row, k = np.nonzero((around[:, :n] > 0) & (around[:, length - 1 :] > 0))
         order = np.argsort(keys[row, k], kind="stable")
@@ -138,8 +152,9 @@ def link_windows(found: np.ndarray, length: int) -> tuple[np.ndarray, pa.Table]:
 def seed_links(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame:
     """Each repeated seed with its occurrence in the document of smallest id that holds it.
 
-    An early document may hold the seeds but only a part of the passage. So seeds at the ends of
-    repeated windows of ``length`` words are also linked to the first document that holds the whole window.
+    An early document may hold the seeds but only a part of the passage. So two seeds in a row are also linked to the
+    first document that holds both in a row, which joins parts that different documents hold. And seeds at the ends of
+    repeated windows of ``length`` words are linked to the first document that holds the whole window.
 
     Seeds travel packed, one row for each batch and shuffle partition. Repeats within a batch are
     linked there and only the first document's go on, so a passage that very many documents share
@@ -158,7 +173,7 @@ def seed_links(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame:
             part = (first["hash"] % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            packed += [(p, kind, first[order[a:b]].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+            packed += [(p, kind, as_bytes_side_by_side(first[order[a:b]])) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
             # Local links go along to any partition, packed as well.
             packed += [(int(longs(links["doc_id"])[0]) % parts, LINKED, _frame(links))] if links.num_rows else []
         part, kind, data = zip(*packed, strict=True) if packed else ((), (), ())
@@ -170,9 +185,9 @@ def seed_links(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame:
             found[kind].append(data)
         out = [pa.ipc.open_stream(x).read_all() for x in found[LINKED]]
         if found[SEEDS]:
-            out.append(link_to_first(np.concatenate([np.frombuffer(x, SEED) for x in found[SEEDS]]))[1])
+            out.append(link_to_first(np.concatenate([as_records(x, SEED) for x in found[SEEDS]]))[1])
         if found[WINDOWS]:
-            out.append(link_windows(np.concatenate([np.frombuffer(x, anchor_type(length)) for x in found[WINDOWS]]), length)[1])
+            out.append(link_windows(np.concatenate([as_records(x, anchor_type(length)) for x in found[WINDOWS]]), length)[1])
         return pa.concat_tables(out)
 
     packed = map_batches(docs, gather, "part int, kind int, data binary")
@@ -360,7 +375,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
     have none; rows without an id are ignored, and rows that repeat an id count as one document.
 
     Shared seeds are chained, and every chain is aligned with the source's words, in its gaps and up to
-    ``MARGIN`` words (or ``min_words``, if more) on either side. A passage without any shared seed is not found.
+    ``MARGIN`` words (or ``min_words``, if more) on either side. A passage without any shared seed is not found. Nor is one
+    made up of parts that earlier documents hold, if it differs from its whole source just where these parts meet.
     """
     known = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     margin = max(MARGIN, min_words)
@@ -434,7 +450,10 @@ def cut_words(text: str | None, spans: list[tuple[int, int]]) -> str:
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """The documents without passages that an earlier document holds; documents left without words go."""
     ship_package(docs.sparkSession)
-    spans = cut_lineage(repeated_passages(docs)).groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("_spans"))
+    spans = repeated_passages(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("_spans"))
+    spans = cut_lineage(spans)
+    if spans.count() <= SPANS_TO_SEND:
+        spans = F.broadcast(spans)  # so that no text moves
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:

@@ -126,6 +126,16 @@ def test_a_passage_keeps_a_whole_source_behind_a_partial_one(spark):
     assert got == {(3, 40, 60, 2, 20, 1.0)}
 
 
+@pytest.mark.parametrize("changed", [12, 20, 47])
+def test_a_passage_whose_parts_are_known_keeps_its_source(spark, changed):
+    passage = prose(2020, 60).split()
+    near = [w if i != changed else "changed" for i, w in enumerate(passage)]
+    texts = [passage[:30], passage[30:], passage, near]
+    rows = [(i, " ".join(prose(2020 + i, 25).split() + t + prose(2030 + i, 25).split())) for i, t in enumerate(texts, 1)]
+    got = {tuple(r)[:5] for r in chaining.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(4, 25, 60, 3, 25)}
+
+
 def test_packing_keeps_every_token_and_leaves_no_gap(docs, texts):
     from tokenizers import Tokenizer
 
