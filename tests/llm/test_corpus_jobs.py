@@ -210,6 +210,33 @@ def test_licence_notices_are_aligned(spark):
     assert licenses.align("a b c d e".split(), "x a c b d e".split())[-2:] == [(3, 4), (4, 5)]
 
 
+@pytest.mark.parametrize(("text", "license"), [
+    ("licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+    ("Licensed under CC BY-NC-ND 3.0", "CC-BY-NC-ND-3.0"),
+    ("licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"),
+    ("Licensed under the Mozilla Public License, version 2.0", "MPL-2.0"),
+    ("// SPDX-License-Identifier: LGPL-2.1", "LGPL-2.1"),
+    ("# you can redistribute it and/or modify it under the terms of\n# the GNU Affero General Public License as published by\n"
+     "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.", "AGPL-3.0"),
+    ("This is unlike the MIT License.", None),
+    ("Licensed under the Public License, version 2.0", None),
+])
+def test_licences_are_told_apart(text, license):
+    notices = [licenses.Notice(*n) for n in licenses.all_notices()]
+    found = licenses.scan(f"{prose(3, 30)} {text} {prose(4, 30)}", notices, licenses.MIN_COVERAGE)
+    assert [x[0] for x in found] == ([license] if license else [])
+
+
+def test_whole_licence_texts_are_told_apart():
+    notices = [licenses.Notice(*n) for n in licenses.all_notices()]
+    for license, text in licenses.TEXTS:
+        plain = text.replace("{", "").replace("}", "")
+        assert [x[:1] + x[3:] for x in licenses.scan(f"{prose(5, 30)} {plain} {prose(6, 30)}", notices, 0.85)] == [(license, 1.0)]
+
+
 def test_linked_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     x = rng.standard_normal((300, 16))
