@@ -18,6 +18,7 @@ from newsrate.session import cut_lineage, ship_package
 
 TOKEN = re.compile(r"\w+")
 REJECT_FROM = 0.3
+SILENCE = 60
 SCHEMA = "doc_id long, score double, passages array<struct<first_token:int,n_tokens:int,score:double>>"
 
 
@@ -115,17 +116,30 @@ def karlin_rate(scores: np.ndarray, shares: np.ndarray) -> float:
 
 
 def _evidence(text: str, model: PassageModel) -> tuple[float, list[dict]]:
-    """A document's sum of log significances of its passages, at least that of the best one, and the significant passages."""
+    """A document's sum of log significances of its passages, at least that of the best one, and the significant passages.
+
+    A passage ends where ``SILENCE`` tokens in a row say nothing, so equal passages stay apart. Every occurrence of a word counts in the search for passages. Repeating a word is no new evidence, though: a
+    passage scores each of its words once, and the document's sum takes each word from one passage alone.
+    """
     tokens = TOKEN.findall(text.lower())
     own = model.scores
-    first = dict(zip(reversed(tokens), range(len(tokens) - 1, -1, -1), strict=True))  # repeating a word is no new evidence
-    at = sorted(i for t, i in first.items() if own[t])
-    segments = maximal_segments(at, [own[tokens[i]] for i in at], model.neutral)
+    scores = list(map(own.__getitem__, tokens))
+    at = [i for i, s in enumerate(scores) if s]
+    ends = [k for k, (i, j) in enumerate(zip(at, at[1:], strict=False), 1) if j - i > SILENCE]
     noise = math.log(len(tokens) + 1)
-    known = [(model.rate * s - noise, a, b, s) for a, b, s in segments]
-    significant = [x for x in known if x[0] > 0]
-    value = sum(x[0] for x in significant) if significant else max((x[0] for x in known), default=-noise)
-    return value, [{"first_token": a, "n_tokens": b - a, "score": s} for _, a, b, s in significant]
+    best, found = -noise, []
+    parts = [at[a:b] for a, b in zip([0, *ends], [*ends, len(at)], strict=True)]
+    for a, b, _ in (x for part in parts for x in maximal_segments(part, [scores[i] for i in part], model.neutral)):
+        once = {t: own[t] for t in tokens[a:b] if own[t]}
+        score = sum(once.values()) + model.neutral * (b - a - len(once))
+        best = max(best, model.rate * score - noise)
+        if model.rate * score > noise:
+            found.append((score, a, b, once))
+    value, used = 0.0, set()
+    for score, _, _, once in sorted(found, key=lambda x: (-x[0], x[1])):
+        value += max(0.0, model.rate * (score - sum(s for t, s in once.items() if t in used)) - noise)
+        used |= once.keys()
+    return (value if found else best), [{"first_token": a, "n_tokens": b - a, "score": s} for s, a, b, _ in found]
 
 
 def train(docs: DataFrame, labels: DataFrame, fold: Column, max_labelled: int = 100_000, max_units: int = 100_000) -> PassageModel:

@@ -270,6 +270,20 @@ def test_segments_are_maximal():
     assert toxicity.maximal_segments([0, 2], [2.0, 3.0], -0.5) == [(0, 3, 4.5)]
 
 
+def test_every_toxic_passage_is_listed():
+    """The words stand in for insults, and are made up for the test."""
+    model = toxicity.PassageModel(scores=toxicity.TokenScores({w: (3.0, 9.0) for w in ("bada", "badb", "badc", "badd")}))
+    passage, filler = "bada badb badc badd".split(), [f"w{i}" for i in range(200)]
+    once, twice = filler + passage + filler, filler + passage + filler + passage + filler
+    one, spans = toxicity._evidence(" ".join(once), model)
+    two, both = toxicity._evidence(" ".join(twice), model)
+    assert [(p["first_token"], p["n_tokens"]) for p in spans] == [(200, 4)]
+    assert [(p["first_token"], p["n_tokens"]) for p in both] == [(200, 4), (404, 4)] and two == pytest.approx(one, abs=0.5)
+    apart = [w for bad in passage for w in [bad, *filler]] + passage
+    assert [(p["first_token"], p["n_tokens"]) for p in toxicity._evidence(" ".join(apart), model)[1]] == [(804, 4)]
+    assert toxicity._evidence(" ".join(["bada"] * 50), model)[1] == []  # one word, however often
+
+
 def test_toxicity_on_documents_held_out(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     held = toxicity.toxic_documents(spark, folder).filter("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
