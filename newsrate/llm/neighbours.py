@@ -16,6 +16,7 @@ from newsrate.session import cut_lineage
 NEIGHBOURS = 10
 GROUP = 512
 BLOCK = 2048
+ATTEMPTS = 4  # before all vectors are compared with all
 EDGES = "a long, b long, s double"
 
 
@@ -72,9 +73,20 @@ def _closest_in_groups(dealt: DataFrame, keys: list[str], floor: float, k: int)
     return map_partitions(dealt.select(*keys, "id", "unit", *apart), run, EDGES)
 
 
+def planes_for(n: int) -> int:
+    """How many random planes cut n vectors into cells of moderate size."""
+    return max(0, min(48, int(math.log2(max(1, n / GROUP * 4)))))
+
+
+def tables_for(n: int, threshold: float, missed: float = 0.01) -> int:
+    """How often to deal n vectors into cells, so that all but a share ``missed`` of the pairs at the threshold meet."""
+    together = (1 - math.acos(threshold) / math.pi) ** planes_for(n)
+    return 1 if together == 1 else math.ceil(math.log(missed) / math.log(1 - together))
+
+
 def first_graph(points: DataFrame, n: int, tables: range, floor: float, k: int) -> DataFrame:
     """A starting graph: neighbours among the vectors on the same side of some random planes, several times over."""
-    bits = max(0, min(48, int(math.log2(max(1, n / GROUP * 4)))))
+    bits = planes_for(n)
 
     def run(batch: pa.RecordBatch) -> pa.Table:
         units = batch["unit"].to_pylist()
@@ -128,15 +140,16 @@ def join_crowded(points: DataFrame, graph: DataFrame, near: float, k: int) -> Da
     edges = graph.filter(F.col("s") >= near).select("a", "b")
     full = cut_lineage(edges.groupBy("a").count().filter(F.col("count") >= k).select(F.col("a").alias("id")))
     n, first = full.count(), 1000
+    tables = tables_for(n, near)
     while True:
         groups = cut_lineage(connected_components(edges))
         if not n:
             return groups
         crowded = cut_lineage(points.join(full, "id").join(groups, F.col("id") == F.col("node")).select("id", "unit", "component"))
-        found = cut_lineage(first_graph(crowded, n, range(first, first + 12), near, 1).select("a", "b"))
+        found = cut_lineage(first_graph(crowded, n, range(first, first + tables), near, 1).select("a", "b"))
         if found.isEmpty():
             return groups
-        edges, first = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found), first + 12
+        edges, first = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found), first + tables
 
 
 def count_links(points: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
@@ -178,7 +191,10 @@ def count_links(points: DataFrame, groups: DataFrame, threshold: float) -> DataF
 
 
 def audit_recall(points: DataFrame, links: DataFrame, threshold: float, n: int, queries: int = 256) -> float:
-    """The share of true links found, by comparing a bounded random set of linked or unlinked vectors with all others."""
+    """The share of a vector's true links that were found, on average over a bounded random set of vectors compared with all others.
+
+    Each vector counts alike, so that one large group does not hide what small ones miss.
+    """
     asked = points.filter(F.pmod(F.xxhash64("id"), F.lit(max(1, n // queries))) == 0).limit(4 * queries).select("id", "unit").toPandas()
     by_dim = {d: (own["id"].to_numpy(), np.array([np.frombuffer(u, np.float64) for u in own["unit"]])) for d, own in asked.groupby(asked["unit"].str.len())}
 
@@ -195,8 +211,9 @@ def audit_recall(points: DataFrame, links: DataFrame, threshold: float, n: int,
         return pa.table({"id": np.concatenate(found_ids), "true": np.concatenate(found)}) if found else None
 
     true = map_batches(points, run, "id long, true long").groupBy("id").agg(F.sum("true").alias("true"))
-    total, got = true.join(links, "id", "left").agg(F.sum("true"), F.sum(F.least(F.coalesce("links", F.lit(0)), "true"))).first()
-    return got / total if total else 1.0
+    share = F.least(F.coalesce("links", F.lit(0)), "true") / F.col("true")
+    found = true.filter(F.col("true") > 0).join(links, "id", "left").agg(F.avg(share)).first()[0]
+    return 1.0 if found is None else found
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, k: int = NEIGHBOURS, recall: float = 0.97) -> DataFrame:
@@ -205,7 +222,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, k: int =
     Returns ``vec_id, n_links, component_id, kept``. Equal directions are compared once. A neighbour graph
     is refined by NN-descent; its edges near the threshold give candidate groups, in which all vectors
     are compared exactly, and those links alone make components. Recall is then audited against brute force for a
-    bounded set of vectors, and more starting neighbours are added while it is below ``recall``; if that does not help, an error is raised.
+    bounded set of vectors, and more starting neighbours are added while it is below ``recall``; if that does not help, all
+    vectors are compared exactly.
     Vectors that can't be compared link with nothing; rows without an id are left out; vectors of
     different lengths never link.
     """
@@ -213,18 +231,18 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, k: int =
     points = cut_lineage(units.groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).select("id", "copies", "unit"))
     n = points.count()
     floor = max(0.0, 2 * threshold * threshold - 1)  # vectors further apart share no neighbour at the threshold
-    graph = None
-    for attempt in range(4):
-        found = first_graph(points, n, range(12 * attempt, 12 * attempt + 12), floor, k)
-        graph = descend(points, found if graph is None else graph.union(found), floor, k)
-        groups = join_crowded(points, graph, threshold - 1e-4, k)
+    graph, tables = None, tables_for(n, threshold)
+    for attempt in range(ATTEMPTS + 1):
+        if attempt < ATTEMPTS:
+            found = first_graph(points, n, range(tables * attempt, tables * (attempt + 1)), floor, k)
+            graph = descend(points, found if graph is None else graph.union(found), floor, k)
+            groups = join_crowded(points, graph, threshold - 1e-4, k)
+        else:
+            groups = points.select(F.col("id").alias("node"), F.lit(0).cast("long").alias("component"))
         counted = cut_lineage(count_links(points, groups, threshold))
         links = cut_lineage(counted.groupBy("id").agg(F.sum("links").alias("links")))
-        found_share = audit_recall(points, links, threshold, n)
-        if found_share >= recall:
+        if attempt == ATTEMPTS or audit_recall(points, links, threshold, n) >= recall:
             break
-    else:
-        raise RuntimeError(f"only {found_share:.3f} of the links were found, less than {recall}")
     groups = connected_components(counted.select("id", "root"))  # by exact links alone
     own = points.join(links, "id", "left").join(groups, points.id == groups.node, "left").select(
         "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

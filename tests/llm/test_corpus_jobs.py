@@ -259,6 +259,30 @@ def test_tight_groups_that_fill_their_lists_are_linked(spark):
     assert {(r.n_links, r.component_id) for r in got} == {(27, 0)}
 
 
+@pytest.fixture(scope="module")
+def pairs_beside_a_large_group(spark):
+    """1,500 near copies, and 2,500 pairs just above the threshold."""
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((2501, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside = rng.standard_normal((2500, 32))
+    aside -= (aside * x[:2500]).sum(1)[:, None] * x[:2500]
+    partner = 0.905 * x[:2500] + (1 - 0.905**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1)[:, None]
+    copies = x[2500] + 0.005 * rng.standard_normal((1500, 32))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([x[:2500], partner, copies]))]
+    return spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+
+
+@pytest.mark.parametrize("attempts", [4, 0])
+def test_separate_pairs_are_found_beside_a_large_group(pairs_beside_a_large_group, monkeypatch, attempts):
+    monkeypatch.setattr(neighbours, "GROUP", 8)  # as many planes as a table of half a million vectors has
+    monkeypatch.setattr(neighbours, "ATTEMPTS", attempts)
+    got = {r.vec_id: r for r in neighbours.near_duplicate_vectors(pairs_beside_a_large_group).collect()}
+    linked = sum(got[i + 2500].component_id == i for i in range(2500))
+    assert linked >= 0.97 * 2500 if attempts else linked == 2500
+    assert all(got[i].n_links >= 1499 for i in range(5000, 6500))
+
+
 def test_a_vector_just_below_the_threshold_joins_no_group(spark):
     rows = [(1, [0.89995, (1 - 0.89995**2) ** 0.5, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [0.99, 0.0, -(1 - 0.99**2) ** 0.5])]
     got = neighbours.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
