@@ -30,8 +30,8 @@ SPANS_TO_SEND = 500_000  # documents to shorten whose spans are sent to every ta
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 SEED = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("at", "<i4")])
+LINK = np.dtype([("doc_id", "<i8"), ("at", "<i4"), ("source_doc_id", "<i8"), ("source_at", "<i4")])
 SEEDS, WINDOWS, LINKED = range(3)  # what a packed row holds
-LINKS = "doc_id long, at int, source_doc_id long, source_at int"
 CHAINS = "doc_id long, source_doc_id long, first int, last int, low int, high int"
 PASSAGES = "doc_id long, first_word int, n_words int, source_doc_id long, source_first_word int, identity double"
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -150,7 +150,7 @@ def link_windows(found: np.ndarray, length: int) -> tuple[np.ndarray, pa.Table]:
 
 
 def seed_links(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame:
-    """Each repeated seed with its occurrence in the document of smallest id that holds it.
+    """Each repeated seed with its occurrence in the document of smallest id that holds it, packed by document: ``part, data``.
 
     An early document may hold the seeds but only a part of the passage. So two seeds in a row are also linked to the
     first document that holds both in a row, which joins parts that different documents hold. And seeds at the ends of
@@ -188,10 +188,19 @@ def seed_links(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame:
             out.append(link_to_first(np.concatenate([as_records(x, SEED) for x in found[SEEDS]]))[1])
         if found[WINDOWS]:
             out.append(link_windows(np.concatenate([as_records(x, anchor_type(length)) for x in found[WINDOWS]]), length)[1])
-        return pa.concat_tables(out)
+        found_links = pa.concat_tables(out)
+        links = np.zeros(found_links.num_rows, LINK)
+        for name in LINK.names:
+            links[name] = longs(found_links[name])
+        part = links["doc_id"] % parts
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        rows = [(p, as_bytes_side_by_side(links[order[a:b]])) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+        part, data = zip(*rows, strict=True) if rows else ((), ())
+        return pa.table({"part": pa.array(part, pa.int32()), "data": pa.array(data, pa.binary())})
 
     packed = map_batches(docs, gather, "part int, kind int, data binary")
-    return map_partitions(packed.repartitionById(parts, F.col("part")), meet, LINKS)
+    return map_partitions(packed.repartitionById(parts, F.col("part")), meet, "part int, data binary").repartitionById(parts, F.col("part"))
 
 
 def _frame(table: pa.Table) -> bytes:
@@ -382,7 +391,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
     margin = max(MARGIN, min_words)
 
     def chain(table: pa.Table) -> pa.Table:
-        runs = diagonal_runs(*(longs(table[c]) for c in ("doc_id", "at", "source_doc_id", "source_at")))
+        links = np.concatenate([as_records(x, LINK) for x in table["data"].to_pylist()])
+        runs = diagonal_runs(*(links[name] for name in LINK.names))
         starts = group_starts(runs[:, 0], runs[:, 1])
         out = []
         for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(runs)], strict=True):
@@ -421,7 +431,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
 
     codes = word_codes(known)
     part = lambda start, end: F.expr(f"substring(codes, {CODE_BYTES} * ({start}) + 1, {CODE_BYTES} * (({end}) - ({start})))")
-    chains = map_partitions(seed_links(known, max(min_words, SEED_WORDS)).repartition("doc_id"), chain, CHAINS)
+    chains = map_partitions(seed_links(known, max(min_words, SEED_WORDS)), chain, CHAINS)
     own = chains.join(codes, F.col("doc_id") == F.col("id")).select("doc_id", "source_doc_id", "first", "low", "high", part("first", "last").alias("words"))
     source_words = part("greatest(0, first + low)", f"greatest(0, first + high + length(words) div {CODE_BYTES})")
     both = own.join(codes, F.col("source_doc_id") == F.col("id")).select("doc_id", "source_doc_id", "first", "low", "high", "words", source_words.alias("source_words"))

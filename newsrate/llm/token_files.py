@@ -34,9 +34,11 @@ HEADER = 7
 BLOCK = 64
 END_OF_DOCUMENT = 1
 IDS_PER_FILE = 4_000_000
-MEMO_SIZE = 400_000
-# A word of Latin letters that have no other way of writing them, then marks that a tokenizer takes together.
-LATIN_WORD = re.compile(r"([a-zß-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)(?= |$)|[^ ]+")
+MEMO_SIZE = 650_000
+# Simple words are Latin letters that have no other way of writing them, then marks that a tokenizer takes together. "!" stands between words.
+LETTER, MARK = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]", r"[\"-&(-/:-@\[-`{-~]"
+OTHER_WORD = re.compile(rf"(?<![^ ])(?!{LETTER}+{MARK}*(?: |$))[^ ]+")
+BEFORE_MARKS = re.compile(rf"(?<={LETTER})(?={MARK})")
 # Byte-level vocabularies write bytes that are no printable Latin-1 characters as letters from code point 256 on.
 BYTE_LETTERS = {b: 256 + 33 + i for i, b in enumerate([*range(127, 161), 173])}
 
@@ -98,7 +100,7 @@ def file_bytes(part: int, before: int, doc_ids: list[int | None], ids: list[byte
 class WordEncoder:
     """Ids of whole texts as packed 32-bit integers, remembering the ids of words already seen.
 
-    For vocabularies that lower-case, drop white space and mark the last token of a word: no token reaches over a space,
+    For vocabularies that lower-case and drop white space: no token reaches over a space,
     so the words between spaces can be encoded by themselves. Most are a Latin word with some marks after it. These need no
     normalising and no pattern to split them, and are encoded together, in one text.
     """
@@ -108,26 +110,19 @@ class WordEncoder:
         self.tokenizer, self.simple = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.simple.normalizer = None
         self.simple.pre_tokenizer = CharDelimiterSplit(" ")
-        vocabulary = self.tokenizer.get_vocab()
-        self.bits = (len(vocabulary) - 1).bit_length()
-        self.closes = np.zeros(len(vocabulary), bool)
-        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
+        self.between = self.tokenizer.token_to_id("!</w>")
         self.seen: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: set[str]) -> None:
-        words = list(words)
-        found = LATIN_WORD.findall(" ".join(words).lower())  # a match for each word, without letters if it is not simple
-        simple = [word for word, (letters, _) in zip(words, found, strict=True) if letters]
-        other = [word for word, (letters, _) in zip(words, found, strict=True) if not letters]
-        texts = [f"{letters} {marks}" if marks else letters for letters, marks in found if letters]
-        n = [2 if marks else 1 for letters, marks in found if letters]
-        some = [" ".join(texts[i : i + 1000]).encode().decode("latin-1").translate(BYTE_LETTERS) for i in range(0, len(texts), 1000)]
-        encoded = self.simple.encode_batch_fast(some, add_special_tokens=False)
+        other = OTHER_WORD.findall(" ".join(words))
+        simple = list(words.difference(other))
+        joined = [BEFORE_MARKS.sub(" ", " ! ".join(simple[i : i + 1000]).lower()) for i in range(0, len(simple), 1000)]
+        encoded = self.simple.encode_batch_fast([f"{t} !".encode().decode("latin-1").translate(BYTE_LETTERS) for t in joined], add_special_tokens=False)
         ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(e.ids, "<u4") for e in encoded)])
-        ends = 4 * (np.flatnonzero(self.closes[ids])[np.cumsum(n, dtype=np.int64) - 1] + 1)
-        packed, begin = ids.tobytes(), 0
-        for word, end in zip(simple, ends.tolist(), strict=True):
-            self.seen[word], begin = packed[begin:end], end
+        ends = 4 * np.flatnonzero(ids == self.between)
+        packed, starts = ids.tobytes(), np.append(0, ends + 4)[: len(ends)]
+        self.seen.update(zip(simple, [packed[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], strict=True))
         encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
         self.seen.update((w, array("I", e.ids).tobytes()) for w, e in zip(other, encoded, strict=True))
 
