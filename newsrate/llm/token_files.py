@@ -116,9 +116,10 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         other = OTHER_WORD.findall(" ".join(words))
-        simple = list(words.difference(other))
-        joined = [BEFORE_MARKS.sub(" ", " ! ".join(simple[i : i + 1000]).lower()) for i in range(0, len(simple), 1000)]
-        encoded = self.simple.encode_batch_fast([f"{t} !".encode().decode("latin-1").translate(BYTE_LETTERS) for t in joined], add_special_tokens=False)
+        simple = sorted(words.difference(other), key=str.isascii)  # few texts then need other letters for their bytes
+        joined = [BEFORE_MARKS.sub(" ", " ! ".join([*simple[i : i + 1000], ""]).lower()) for i in range(0, len(simple), 1000)]
+        joined = [t if t.isascii() else t.encode().decode("latin-1").translate(BYTE_LETTERS) for t in joined]
+        encoded = self.simple.encode_batch_fast(joined, add_special_tokens=False)
         ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(e.ids, "<u4") for e in encoded)])
         ends = 4 * np.flatnonzero(ids == self.between)
         packed, starts = ids.tobytes(), np.append(0, ends + 4)[: len(ends)]
