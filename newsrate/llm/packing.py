@@ -47,15 +47,17 @@ class Encoder:
         self.seen: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        plain, special = self.encoding.encode_ordinary, self.special
-        if special is None:
-            return [array("I", plain(t)).tobytes() for t in texts]
-        return [array("I", self.encoding.encode(t, allowed_special="all") if special in t else plain(t)).tobytes() for t in texts]
+        encode = self.encoding.encode_ordinary
+        return [array("I", encode(t)).tobytes() for t in texts]
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.encoding.encode(text, allowed_special="all", disallowed_special=())).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         out = []
         for start in range(0, len(texts), 256):
             some = texts[start : start + 256]
+            special = {i for i, t in enumerate(some) if self.special in t} if self.special else ()
             plain = [WHITE_BEFORE_SPACE.search(t) is None for t in some]
             parts = [t.split(" ") if p else [t] for t, p in zip(some, plain, strict=True)]
             new = set().union(*(p[1:] for p in parts)) - self.seen.keys()
@@ -66,7 +68,10 @@ class Encoder:
             self.seen.update(zip(new, self._ids([" " + w for w in new]), strict=True))
             heads = self._ids([p[0] for p in parts])
             look = self.seen.__getitem__
-            out += [head + b"".join(map(look, p[1:])) for head, p in zip(heads, parts, strict=True)]
+            own = [head + b"".join(map(look, p[1:])) for head, p in zip(heads, parts, strict=True)]
+            for i in special:
+                own[i] = self._whole(some[i])
+            out += own
         return out
 
 
