@@ -187,7 +187,7 @@ def funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
     unique = curate.dedup_documents(profiles)
     long_docs = unique.join(curate.drop_short_documents(profiles), "page_id", "left_semi")
     length_ok = pairs.filter(F.coalesce(curate.length_passed(pairs), F.lit(False)))
-    toxic_free = length_ok.join(curate.toxic_pairs(length_ok, _t(spark, folder, "toxic_terms")), "pair_id", "left_anti")
+    toxic_free = curate.with_toxic(length_ok, _t(spark, folder, "toxic_terms")).filter(~F.col("toxic"))
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("stage"), "rows")
