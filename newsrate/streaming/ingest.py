@@ -1,6 +1,6 @@
 """Incremental ingestion: URL files arriving over time, each handled once across restarts.
 
-Files are read as a stream, one micro-batch per file in arrival order. Every batch runs
+Files are read as a stream in arrival order; a micro-batch takes all small files that wait. Every batch runs
 the same ingestion as a batch job with ``run_id = stream-<batch id>``: the stored
 ``articles`` table is the state (a URL stays processed for good), so no watermark is
 used and late rows are handled like any other. A batch replayed after a failure has
@@ -22,15 +22,15 @@ from newsrate.operators.store import ArticleStore, overwrite_partition
 from newsrate.plans.ingest import IngestRun, report
 from newsrate.schemas import URL_DROPS
 from newsrate.sources.by_url import TableByUrl
-from newsrate.sources.tables import read_or_empty
+from newsrate.sources.tables import BYTES_PER_BATCH, read_or_empty, stream_files
 
 OUTCOMES_SCHEMA = "url string, outcome string, analysis_status string, impacts bigint, run_id string"
 
 
 def start_ingest_stream(spark: SparkSession, drops_dir: str, page_fetches: TableByUrl, completions: TableByUrl,
-                        store: ArticleStore, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+                        store: ArticleStore, checkpoint: str, bytes_per_batch: int = BYTES_PER_BATCH) -> StreamingQuery:
     """Start the stream over the URL files in ``drops_dir``; it stops once they are all handled."""
-    drops = spark.readStream.schema(URL_DROPS).option("maxFilesPerTrigger", files_per_batch).parquet(drops_dir)
+    drops = stream_files(spark, drops_dir, URL_DROPS, bytes_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run = IngestRun(spark, store, f"stream-{batch_id:08d}")
