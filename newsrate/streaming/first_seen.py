@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from newsrate.schemas import URL_DROPS
 from newsrate.operators.store import overwrite_partition
 from newsrate.session import use_disk_state
-from newsrate.sources.tables import read_or_empty
+from newsrate.sources.tables import BYTES_PER_BATCH, read_or_empty, stream_files
 
 UPDATES_SCHEMA = (
     "url string, first_file string, first_arrived_at timestamp, first_seen_at timestamp, drops bigint, batch_id long"
@@ -29,9 +29,9 @@ def first_seen_aggregate(drops: DataFrame) -> DataFrame:
 
 
 def start_first_seen_stream(spark: SparkSession, drops_dir: str, out_dir: str, checkpoint: str,
-                            files_per_batch: int = 1) -> StreamingQuery:
+                            bytes_per_batch: int = BYTES_PER_BATCH) -> StreamingQuery:
     use_disk_state(spark)
-    drops = spark.readStream.schema(URL_DROPS).option("maxFilesPerTrigger", files_per_batch).parquet(drops_dir)
+    drops = stream_files(spark, drops_dir, URL_DROPS, bytes_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         overwrite_partition(

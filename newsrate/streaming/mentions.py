@@ -25,7 +25,7 @@ from newsrate.operators.analysis import with_parsed_reply
 from newsrate.schemas import COMPLETIONS
 from newsrate.operators.store import overwrite_partition
 from newsrate.session import ship_package, use_disk_state
-from newsrate.sources.tables import read_or_empty
+from newsrate.sources.tables import BYTES_PER_BATCH, read_or_empty, stream_files
 
 DELTA = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("d_mentions", T.LongType()),
@@ -75,10 +75,10 @@ def ticker_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 
 
 def start_mentions_stream(spark: SparkSession, completions_dir: str, out_dir: str, checkpoint: str,
-                          files_per_batch: int = 1) -> StreamingQuery:
+                          bytes_per_batch: int = BYTES_PER_BATCH) -> StreamingQuery:
     use_disk_state(spark)
     ship_package()
-    replies = spark.readStream.schema(COMPLETIONS).option("maxFilesPerTrigger", files_per_batch).parquet(completions_dir)
+    replies = stream_files(spark, completions_dir, COMPLETIONS, bytes_per_batch)
     deltas = reply_tickers(replies).groupBy("url").applyInPandasWithState(
         ticker_deltas, DELTA, STATE, "append", GroupStateTimeout.NoTimeout
     )
