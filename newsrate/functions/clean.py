@@ -1,8 +1,8 @@
 """Document cleaning for dataset building.
 
 Decoding leftover HTML entities and Unicode NFKC normalisation have no built-in Spark
-expression, so those two steps run in one Arrow-batched pandas UDF; every other step is a
-built-in regular expression.
+expression, so those two steps run in one plain Python UDF, which holds about 100 texts at
+once; every other step is a built-in regular expression.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import html
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,13 +18,11 @@ from newsrate.functions.text import NOT_WHITESPACE, normalize_whitespace
 from newsrate.session import ship_package
 
 
-def _decode_and_fold(text: str) -> str:
-    return unicodedata.normalize("NFKC", html.unescape(text))
+def _decode_and_fold(text: str | None) -> str | None:
+    return None if text is None else unicodedata.normalize("NFKC", html.unescape(text))
 
 
-@F.pandas_udf(T.StringType())
-def _entities_and_nfkc(texts: pd.Series) -> pd.Series:
-    return texts.map(_decode_and_fold, na_action="ignore")
+_entities_and_nfkc = F.udf(_decode_and_fold, T.StringType(), useArrow=False)
 
 
 def decode_and_fold(text: Column) -> Column:

@@ -29,3 +29,7 @@ def test_page_walks_take_small_batches(crawl):
 def test_markup_and_selected_text_take_small_batches(crawl):
     assert takes_small_batches(crawl.select(strip_noise_html(crawl["body"])))
     assert takes_small_batches(crawl.select(selector_raw_text(crawl["body"], crawl["host"])))
+
+
+def test_text_cleaning_takes_small_batches(crawl):
+    assert takes_small_batches(curate.dedup_documents(curate.profile_documents(curate.documents(crawl))))
