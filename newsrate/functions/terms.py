@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
 
 import ahocorasick
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,14 +50,22 @@ class TermFinder:
         return False
 
 
-def _holds(terms: list[str], columns: list[str]) -> Column:
-    @F.pandas_udf("boolean")
-    def holds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        finder = TermFinder(terms)
-        for texts in batches:
-            yield pd.Series([any(map(finder.finds, row)) for row in texts.itertuples(index=False)], dtype=bool)
+class _HoldsTerm:
+    """Whether any of some texts holds a term; a task builds the automaton at its first row."""
+
+    def __init__(self, terms: list[str]):
+        self.terms = terms
+        self.finder: TermFinder | None = None
 
-    return holds(F.struct(*columns))
+    def __call__(self, *texts: str | None) -> bool:
+        if self.finder is None:
+            self.finder = TermFinder(self.terms)
+        return any(map(self.finder.finds, texts))
+
+
+def _holds(terms: list[str], columns: list[str]) -> Column:
+    # A plain UDF holds about 100 rows at once, an Arrow batch thousands of long texts.
+    return F.udf(_HoldsTerm(terms), "boolean", useArrow=False)(*columns)
 
 
 def holds_term(terms: DataFrame, columns: list[str]) -> Column:

@@ -33,3 +33,11 @@ def test_markup_and_selected_text_take_small_batches(crawl):
 
 def test_text_cleaning_takes_small_batches(crawl):
     assert takes_small_batches(curate.dedup_documents(curate.profile_documents(curate.documents(crawl))))
+    assert takes_small_batches(curate.drop_short_documents(curate.profile_documents(curate.documents(crawl))))
+
+
+def test_term_search_takes_small_batches(spark):
+    pairs = spark.createDataFrame([(1, "What is it?", "A word"), (2, None, "None here"), (3, None, None)], "pair_id long, instruction string, output string")
+    found = curate.toxicity_filter(pairs, spark.createDataFrame([(" WORD ",)], "term string"))
+    assert takes_small_batches(found)
+    assert {tuple(r) for r in found.collect()} == {(1, True), (2, False), (3, False)}
