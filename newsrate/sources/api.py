@@ -1,8 +1,8 @@
 """Documents from API sources: forum stories, paper search results and preprint Atom entries.
 
 Each payload row holds one API response. JSON responses are parsed with ``from_json``
-and an explicit schema; Atom responses with the standard library's XML parser inside an
-Arrow-batched UDF. A document fetched in several responses keeps its latest copy (latest
+and an explicit schema; Atom responses with the standard library's XML parser inside a
+plain Python UDF. A document fetched in several responses keeps its latest copy (latest
 ``fetched_at``, then highest ``payload_id``), chosen with a ``max_by`` aggregation.
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import xml.etree.ElementTree as ET
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,9 +117,7 @@ def parse_atom_entries(doc: str | None) -> list:
     return out
 
 
-@F.pandas_udf(T.ArrayType(PREPRINT))
-def _atom_entries(docs: pd.Series) -> pd.Series:
-    return pd.Series([parse_atom_entries(d) for d in docs], dtype=object)
+_atom_entries = F.udf(parse_atom_entries, T.ArrayType(PREPRINT), useArrow=False)
 
 
 def preprint_documents(payloads: DataFrame, source_name: str | None = "preprints_qfin") -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from newsrate.functions.html import selector_raw_text, strip_noise_html
 from newsrate.operators import curate, scrape
 from newsrate.schemas import PAGE_FETCHES
+from newsrate.sources import api, feeds
 
 
 @pytest.fixture
@@ -41,3 +42,15 @@ def test_term_search_takes_small_batches(spark):
     found = curate.toxicity_filter(pairs, spark.createDataFrame([(" WORD ",)], "term string"))
     assert takes_small_batches(found)
     assert {tuple(r) for r in found.collect()} == {(1, True), (2, False), (3, False)}
+
+
+def test_feeds_and_payloads_take_small_batches(spark):
+    body = "<feed xmlns='http://www.w3.org/2005/Atom'><entry><id>7</id><title>A</title><link href='https://a.example/7'/></entry></feed>"
+    fetched = spark.createDataFrame([(1, "https://a.example/feed", 200, None, body)], "feed_order int, feed_url string, http_status int, error string, body string")
+    entries = feeds.parse_feed_entries(fetched)
+    assert takes_small_batches(entries)
+    assert [tuple(r) for r in entries.collect()] == [(1, 0, "https://a.example/7", "A")]
+    payloads = spark.createDataFrame([(1, "preprints_qfin", "atom", datetime(2026, 1, 1), body)], "payload_id long, source_name string, format string, fetched_at timestamp, payload string")
+    preprints = api.preprint_documents(payloads)
+    assert takes_small_batches(preprints)
+    assert [(r.entry_id, r.title, r.authors) for r in preprints.collect()] == [("7", "A", [])]
