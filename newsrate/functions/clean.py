@@ -22,7 +22,9 @@ def _decode_and_fold(text: str | None) -> str | None:
     return None if text is None else unicodedata.normalize("NFKC", html.unescape(text))
 
 
-_entities_and_nfkc = F.udf(_decode_and_fold, T.StringType(), useArrow=False)
+# Marked non-deterministic so that a filter on cleaned text stays after the cleaning: Spark would otherwise
+# run it a second time, before the joins that choose which texts to clean.
+_entities_and_nfkc = F.udf(_decode_and_fold, T.StringType(), useArrow=False).asNondeterministic()
 
 
 def decode_and_fold(text: Column) -> Column:

@@ -37,6 +37,18 @@ def test_text_cleaning_takes_small_batches(crawl):
     assert takes_small_batches(curate.drop_short_documents(curate.profile_documents(curate.documents(crawl))))
 
 
+def test_filters_on_text_parse_no_page_twice(spark, crawl, tmp_path):
+    crawl.write.parquet(str(tmp_path / "log"))
+    log = spark.read.schema(PAGE_FETCHES).parquet(str(tmp_path / "log"))
+    for found, steps in (
+        (curate.drop_short_documents(curate.profile_documents(curate.documents(log)), 10), 2),
+        (scrape.drop_empty_articles(scrape.scrape_articles(log)).select("url", "article_text"), 1),
+    ):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BatchEvalPython") == steps
+        assert found.count() == 1
+
+
 def test_term_search_takes_small_batches(spark):
     pairs = spark.createDataFrame([(1, "What is it?", "A word"), (2, None, "None here"), (3, None, None)], "pair_id long, instruction string, output string")
     found = curate.toxicity_filter(pairs, spark.createDataFrame([(" WORD ",)], "term string"))
