@@ -24,7 +24,8 @@ BAND = 16  # words by which an alignment may leave the chain's own shifts
 JOINED = 2 * WINDOW + SEED_WORDS  # seeds of equal shift up to so many words apart are one run
 CODE_BYTES = 3
 CELLS = 4_000_000  # bounds the arrays of alignments made together
-ANCHORS = 50_000  # repeated anchors whose windows are compared together
+ANCHORS = 10_000  # repeated anchors whose windows are compared together, more only where they are equal
+COMPARED = 500_000  # bounds the arrays of windows compared in one step
 SCANNED_BYTES = 4_000_000
 SPANS_TO_SEND = 500_000  # documents to shorten whose spans are sent to every task, under 100 MB
 MIN_WORDS = 50
@@ -121,22 +122,33 @@ def link_windows(found: np.ndarray, length: int) -> tuple[np.ndarray, pa.Table]:
     cuts = groups[group_starts(groups // ANCHORS)]  # whole groups, in parts of bounded size
     for own in np.split(found[rows], cuts[1:]) if len(rows) else ():
         around, docs = np.stack([own["around"] & 15, own["around"] >> 4], 2).reshape(len(own), -1)[:, : 2 * length - SEED_WORDS], own["doc"]
-        keys = gram_hashes(around.ravel(), length).reshape(len(own), -1)[:, :n] + mixed(np.arange(n, dtype=np.uint64))
-        row, k = np.nonzero((around[:, :n] > 0) & (around[:, length - 1 :] > 0))
-        order = np.argsort(keys[row, k], kind="stable")
-        row, key = row[order], keys[row, k][order]
-        starts = group_starts(key)
-        first = np.repeat(starts, np.diff(np.append(starts, len(key))))
-        by_doc = group_starts(key, docs[row])
-        sizes = np.diff(np.append(by_doc, len(key)))
-        rank = np.arange(len(key)) - np.repeat(by_doc, sizes)  # the n-th occurrence is linked to the n-th
-        holder = row[first + np.minimum(rank, sizes[np.searchsorted(by_doc, first)] - 1)]
-        earlier = docs[holder] != docs[row]
-        kept.append(own[np.unique(row[~earlier])])
-        a, b = np.divmod(np.unique(row[earlier] * len(own) + holder[earlier]), len(own))
-        equal = (around[a] == around[b]) & (around[a] > 0)
-        left = np.logical_and.accumulate(equal[:, n - 2 :: -1], 1).sum(1)
-        right = np.logical_and.accumulate(equal[:, n - 1 :], 1).sum(1) - SEED_WORDS
+        parts = np.split(around, range(COMPARED // (2 * length) + 1, len(own), COMPARED // (2 * length) + 1))
+        keys = np.concatenate([gram_hashes(x.ravel(), length).reshape(len(x), -1)[:, :n] for x in parts]) + mixed(np.arange(n, dtype=np.uint64))
+        keys += own["hash"][:, None]  # only windows with the same anchor are compared
+        whole = (around[:, :n] > 0) & (around[:, length - 1 :] > 0)
+        new, pairs, step = np.zeros(len(own), bool), [np.zeros(0, np.int64)], COMPARED // len(own) + 1
+        for place in range(0, n, step):  # equal windows have their anchor at the same place
+            row, k = np.nonzero(whole[:, place : place + step])
+            key = keys[row, place + k]
+            order = np.argsort(key, kind="stable")
+            row, key = row[order], key[order]
+            starts = group_starts(key)
+            first = np.repeat(starts, np.diff(np.append(starts, len(key))))
+            by_doc = group_starts(key, docs[row])
+            sizes = np.diff(np.append(by_doc, len(key)))
+            rank = np.arange(len(key)) - np.repeat(by_doc, sizes)  # the n-th occurrence is linked to the n-th
+            holder = row[first + np.minimum(rank, sizes[np.searchsorted(by_doc, first)] - 1)]
+            earlier = docs[holder] != docs[row]
+            new[row[~earlier]] = True
+            pairs.append(np.unique(row[earlier] * len(own) + holder[earlier]))
+        kept.append(own[new])
+        a, b = np.divmod(np.unique(np.concatenate(pairs)), len(own))
+        left, right = np.zeros(len(a), np.int64), np.zeros(len(a), np.int64)
+        for x in range(0, len(a), COMPARED // length + 1):
+            some = slice(x, x + COMPARED // length + 1)
+            equal = (around[a[some]] == around[b[some]]) & (around[a[some]] > 0)
+            left[some] = np.logical_and.accumulate(equal[:, n - 2 :: -1], 1).sum(1)
+            right[some] = np.logical_and.accumulate(equal[:, n - 1 :], 1).sum(1) - SEED_WORDS
         # Of several places in one source, those that share no more words than another are left out.
         order = np.lexsort((-right, -left, docs[b], a))
         a, b, left, right = a[order], b[order], left[order], right[order]

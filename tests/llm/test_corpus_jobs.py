@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -314,3 +315,17 @@ def test_toxicity_on_documents_held_out(spark, data_dir):
     rows = held.select("predicted", "toxic").collect()
     caught = sum(r.predicted and r.toxic for r in rows)
     assert caught >= 0.85 * sum(r.toxic for r in rows) and sum(r.predicted and not r.toxic for r in rows) <= 0.02 * len(rows)
+
+
+def test_a_line_repeated_everywhere_takes_little_memory(monkeypatch):
+    line = prose(2100, 40) + " "
+    texts = [(line * 12 + prose(2200 + i, 20)).encode() for i in range(5000)]
+    anchors = chaining.seeds(np.arange(5000), texts, 50)[1]
+    tracemalloc.start()
+    first, links = chaining.link_windows(anchors, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+    monkeypatch.setattr(chaining, "COMPARED", 10**9)
+    again = chaining.link_windows(anchors, 50)
+    assert np.array_equal(first, again[0]) and links.equals(again[1]) and links.num_rows
