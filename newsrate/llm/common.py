@@ -80,7 +80,7 @@ def split_large_groups(rows: DataFrame, key: str, member: Column, size: int) ->
     chunks = F.coalesce(F.ceil(F.col("_n") / size), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64(member), F.col("_m")).cast("int")
     return (
-        rows.join(large, key, "left")
+        rows.join(F.broadcast(large), key, "left")  # few keys are large, and their rows stay where they are
         .withColumn("_m", chunks)
         .withColumn("chunk", own)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_m") - 1)))

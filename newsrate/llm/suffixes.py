@@ -215,6 +215,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         order = np.argsort(asked_at)
         asked_at = asked_at[order]
         firsts: dict[bytes, tuple[int, int]] = {}
+        known: list[list[int]] = []  # ranges known to repeat, of which only the places go on; overlapping ones are joined
         for from_doc, to_doc in _parts(texts):
             text = b"".join(texts[from_doc:to_doc])
             ends = np.cumsum([len(t) for t in texts[from_doc:to_doc]])
@@ -227,13 +228,18 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 at, n = int(starts[k]), int(numbers[k])
                 stretch = text[at : at + n - 1 + STRETCH]
                 doc, s = int(ids[from_doc + owner[k]]), at - int(begin[owner[k]])
-                if firsts.setdefault(stretch, (doc, s)) < (doc, s):  # known to repeat: only its place goes on
-                    rows = [(doc, -1, -1, doc, s, len(stretch), None)]
-                else:
-                    rows = [(int(asked[m]), int(part_a[m]), int(part_b[m]), doc, s, n, stretch) for m in order[low[k] : high[k]].tolist()]
-                for row in rows:
-                    for values, x in zip(columns.values(), row, strict=True):
+                if firsts.setdefault(stretch, (doc, s)) < (doc, s):
+                    if known and known[-1][0] == doc and known[-1][1] <= s <= known[-1][2]:
+                        known[-1][2] = max(known[-1][2], s + len(stretch))
+                    else:
+                        known.append([doc, s, s + len(stretch)])
+                    continue
+                for m in order[low[k] : high[k]].tolist():
+                    for values, x in zip(columns.values(), (int(asked[m]), int(part_a[m]), int(part_b[m]), doc, s, n, stretch), strict=True):
                         values.append(x)
+        for doc, s, end in known:
+            for values, x in zip(columns.values(), (doc, -1, -1, doc, s, end - s, None), strict=True):
+                values.append(x)
         kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
         return pa.table({c: pa.array(v, t) for (c, v), t in zip(columns.items(), kinds, strict=True)})
 

@@ -329,3 +329,8 @@ def test_a_line_repeated_everywhere_takes_little_memory(monkeypatch):
     monkeypatch.setattr(chaining, "COMPARED", 10**9)
     again = chaining.link_windows(anchors, 50)
     assert np.array_equal(first, again[0]) and links.equals(again[1]) and links.num_rows
+
+
+def test_a_long_repeat_is_passed_on_as_one_range(spark):
+    docs = spark.createDataFrame([(1, f"{prose(2300, 600)} " * 4)], "doc_id long, text string")
+    assert 0 < suffixes.repeated_ranges(docs).count() < 20
