@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,9 @@ CODE_BYTES = 3
 CELLS = 4_000_000  # bounds the arrays of alignments made together
 ANCHORS = 10_000  # repeated anchors whose windows are compared together, more only where they are equal
 COMPARED = 500_000  # bounds the arrays of windows compared in one step
-SCANNED_BYTES = 4_000_000
+SCANNED_BYTES = 1_000_000  # of texts whose seeds are found together
+LINKED_BYTES = 4_000_000  # of seeds or anchors that are linked together, more only where they are equal
+ALIGNED = 2_000  # pairs of texts whose shared words are counted together
 SPANS_TO_SEND = 500_000  # documents to shorten whose spans are sent to every task, under 100 MB
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
@@ -161,6 +165,14 @@ def link_windows(found: np.ndarray, length: int) -> tuple[np.ndarray, pa.Table]:
     return np.concatenate(kept), pa.table({k: pa.array(np.ascontiguousarray(v)) for k, v in columns.items()})
 
 
+def link_in_shares(found: np.ndarray, by: np.ndarray, link: Callable[[np.ndarray], tuple[np.ndarray, pa.Table]]) -> Iterator[tuple[np.ndarray, pa.Table]]:
+    """What ``link`` returns for each share of ``found``. Seeds of equal hash have an equal ``by`` and so meet in one share."""
+    shares = found.nbytes // LINKED_BYTES + 1
+    own = by % np.uint64(shares)
+    for k in range(shares):
+        yield link(found[own == k])
+
+
 def seed_links(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame:
     """Each repeated seed with its occurrence in the document of smallest id that holds it, packed by document: ``part, data``.
 
@@ -173,21 +185,26 @@ def seed_links(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame:
     stays spread.
     """
     parts = shuffle_partitions(docs.sparkSession)
+    linkers = {SEEDS: link_to_first, WINDOWS: lambda found: link_windows(found, length)}
 
     def gather(batch: pa.RecordBatch) -> pa.Table:
-        ids, texts = longs(batch["doc_id"]), as_bytes(batch["text"])
-        upto = np.cumsum([len(t) for t in texts]) // SCANNED_BYTES  # bounds the arrays held at a time
+        ids, texts = longs(batch["doc_id"]), batch["text"]
+        upto = np.cumsum(longs(pc.fill_null(pc.binary_length(texts), 0)), dtype=np.int64) // SCANNED_BYTES
         cuts = [*group_starts(upto), len(texts)]
-        scanned = [seeds(ids[a:b], texts[a:b], length) for a, b in zip(cuts, cuts[1:], strict=False)]
-        found, anchors = (np.concatenate(x) for x in zip(*scanned, strict=True))
+        scanned = [seeds(ids[a:b], as_bytes(texts[a:b]), length) for a, b in zip(cuts, cuts[1:], strict=False)]
+        whole = [np.concatenate(x) for x in zip(*scanned, strict=True)]
+        del scanned
         packed = []
-        for kind, (first, links) in ((SEEDS, link_to_first(found)), (WINDOWS, link_windows(anchors, length))):
-            part = (first["hash"] % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            packed += [(p, kind, as_bytes_side_by_side(first[order[a:b]])) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+        for kind in (WINDOWS, SEEDS):
+            found, local = whole.pop(), []
+            for first, links in link_in_shares(found, found["hash"] % np.uint64(parts), linkers[kind]):
+                part = (first["hash"] % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                cuts = np.searchsorted(part[order], np.arange(parts + 1))
+                packed += [(p, kind, as_bytes_side_by_side(first[order[a:b]])) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+                local += [links] if links.num_rows else []
             # Local links go along to any partition, packed as well.
-            packed += [(int(longs(links["doc_id"])[0]) % parts, LINKED, _frame(links))] if links.num_rows else []
+            packed += [(int(longs(local[0]["doc_id"])[0]) % parts, LINKED, _frame(pa.concat_tables(local)))] if local else []
         part, kind, data = zip(*packed, strict=True) if packed else ((), (), ())
         return pa.table({"part": pa.array(part, pa.int32()), "kind": pa.array(kind, pa.int32()), "data": pa.array(data, pa.binary())})
 
@@ -196,10 +213,10 @@ def seed_links(docs: DataFrame, length: int = MIN_WORDS) -> DataFrame:
         for kind, data in zip(table["kind"].to_pylist(), table["data"].to_pylist(), strict=True):
             found[kind].append(data)
         out = [pa.ipc.open_stream(x).read_all() for x in found[LINKED]]
-        if found[SEEDS]:
-            out.append(link_to_first(np.concatenate([as_records(x, SEED) for x in found[SEEDS]]))[1])
-        if found[WINDOWS]:
-            out.append(link_windows(np.concatenate([as_records(x, anchor_type(length)) for x in found[WINDOWS]]), length)[1])
+        for kind, record in ((SEEDS, SEED), (WINDOWS, anchor_type(length))):
+            if found[kind]:
+                met = np.concatenate([as_records(x, record) for x in found[kind]])
+                out += [links for _, links in link_in_shares(met, met["hash"] // np.uint64(parts), linkers[kind])]
         found_links = pa.concat_tables(out)
         links = np.zeros(found_links.num_rows, LINK)
         for name in LINK.names:
@@ -447,7 +464,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
     own = chains.join(codes, F.col("doc_id") == F.col("id")).select("doc_id", "source_doc_id", "first", "low", "high", part("first", "last").alias("words"))
     source_words = part("greatest(0, first + low)", f"greatest(0, first + high + length(words) div {CODE_BYTES})")
     both = own.join(codes, F.col("source_doc_id") == F.col("id")).select("doc_id", "source_doc_id", "first", "low", "high", "words", source_words.alias("source_words"))
-    return map_batches(both, align, PASSAGES).distinct()
+    return map_batches(both, align, PASSAGES, ALIGNED).distinct()
 
 
 def repeated_document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

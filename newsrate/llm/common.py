@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,15 +22,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def map_batches(df: DataFrame, func: Callable[[pa.RecordBatch], pa.Table | pa.RecordBatch | None], schema: str) -> DataFrame:
-    """Apply ``func`` to each Arrow batch of ``df``; it returns the output rows or None."""
+def release_memory() -> None:
+    """Give freed memory back to the system, as Python workers live on after a task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library keeps what numpy and Python free
+    if trim:
+        trim(0)
+
+
+def map_batches(df: DataFrame, func: Callable[[pa.RecordBatch], pa.Table | pa.RecordBatch | None], schema: str, rows: int | None = None) -> DataFrame:
+    """Apply ``func`` to each Arrow batch of ``df``, or to parts of up to ``rows`` rows; it returns the output rows or None."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield from _batches(func(batch))
-        pa.default_memory_pool().release_unused()  # Python workers live on after a task
+            for start in range(0, batch.num_rows, rows or batch.num_rows or 1):
+                yield from _batches(func(batch.slice(start, rows)))
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -46,7 +55,7 @@ def map_partitions(df: DataFrame, func: Callable[[pa.Table], pa.Table | None], s
         if found:
             yield from _batches(func(pa.Table.from_batches(found)))
         del found
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return df.mapInArrow(run, schema)
 

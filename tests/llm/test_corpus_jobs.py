@@ -334,3 +334,18 @@ def test_a_line_repeated_everywhere_takes_little_memory(monkeypatch):
 def test_a_long_repeat_is_passed_on_as_one_range(spark):
     docs = spark.createDataFrame([(1, f"{prose(2300, 600)} " * 4)], "doc_id long, text string")
     assert 0 < suffixes.repeated_ranges(docs).count() < 20
+
+
+def test_seeds_are_linked_in_shares_of_bounded_size(monkeypatch):
+    rng, found = np.random.default_rng(3), np.zeros(5000, chaining.SEED)
+    found["hash"], found["doc"], found["at"] = rng.integers(0, 1000, 5000), rng.integers(0, 50, 5000), np.arange(5000)
+    monkeypatch.setattr(chaining, "LINKED_BYTES", 10_000)
+    sizes = []
+
+    def link(rows):
+        sizes.append(len(rows))
+        return chaining.link_to_first(rows)
+
+    shares = [links.to_pylist() for _, links in chaining.link_in_shares(found, found["hash"], link)]
+    assert sum(sizes) == 5000 and max(sizes) < 1000
+    assert sorted(map(str, sum(shares, []))) == sorted(map(str, chaining.link_to_first(found)[1].to_pylist()))
