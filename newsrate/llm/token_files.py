@@ -35,12 +35,12 @@ BLOCK = 64
 END_OF_DOCUMENT = 1
 IDS_PER_FILE = 4_000_000
 MEMO_SIZE = 650_000
-# Simple words are Latin letters that have no other way of writing them, then marks that a tokenizer takes together. "!" stands between words.
-LETTER, MARK = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]", r"[\"-&(-/:-@\[-`{-~]"
-OTHER_WORD = re.compile(rf"(?<![^ ])(?!{LETTER}+{MARK}*(?: |$))[^ ]+")
-BEFORE_MARKS = re.compile(rf"(?<={LETTER})(?={MARK})")
+# Simple words are Latin letters that have no other way of writing them, then marks that a tokenizer takes together.
+LETTER, MARKS = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]", "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+OTHER_WORD = re.compile(rf"(?<![^ ])(?!{LETTER}+[{re.escape(MARKS)}]*(?: |$))[^ ]+")
 # Byte-level vocabularies write bytes that are no printable Latin-1 characters as letters from code point 256 on.
-BYTE_LETTERS = {b: 256 + 33 + i for i, b in enumerate([*range(127, 161), 173])}
+BYTE_LETTERS = np.arange(256, dtype="<u2")
+BYTE_LETTERS[[*range(127, 161), 173]] = np.arange(256 + 33, 256 + 33 + 35)
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -102,7 +102,8 @@ class WordEncoder:
 
     For vocabularies that lower-case and drop white space: no token reaches over a space,
     so the words between spaces can be encoded by themselves. Most are a Latin word with some marks after it. These need no
-    normalising and no pattern to split them, and are encoded together, in one text.
+    normalising and no pattern to split them. Letters and marks are remembered apart, so a word is encoded once whatever
+    marks follow it, and many are encoded together, in one text.
     """
 
     def __init__(self, path: str) -> None:
@@ -111,19 +112,32 @@ class WordEncoder:
         self.simple.normalizer = None
         self.simple.pre_tokenizer = CharDelimiterSplit(" ")
         self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
-        self.between = self.tokenizer.token_to_id("!</w>")
+        self.closes = np.zeros(1 << self.bits, bool)  # the last token of a word
+        self.closes[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
         self.seen: dict[str, bytes] = {"": b""}
+        self.parts: dict[str, bytes] = {"": b""}
 
-    def _learn(self, words: set[str]) -> None:
-        other = OTHER_WORD.findall(" ".join(words))
-        simple = sorted(words.difference(other), key=str.isascii)  # few texts then need other letters for their bytes
-        joined = [BEFORE_MARKS.sub(" ", " ! ".join([*simple[i : i + 1000], ""]).lower()) for i in range(0, len(simple), 1000)]
-        joined = [t if t.isascii() else t.encode().decode("latin-1").translate(BYTE_LETTERS) for t in joined]
+    def _learn_parts(self, parts: list[str]) -> None:
+        joined = [" ".join(parts[i : i + 1000]).encode() for i in range(0, len(parts), 1000)]
+        joined = [BYTE_LETTERS[np.frombuffer(t, np.uint8)].tobytes().decode("utf-16-le") for t in joined]
         encoded = self.simple.encode_batch_fast(joined, add_special_tokens=False)
         ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(e.ids, "<u4") for e in encoded)])
-        ends = 4 * np.flatnonzero(ids == self.between)
-        packed, starts = ids.tobytes(), np.append(0, ends + 4)[: len(ends)]
-        self.seen.update(zip(simple, [packed[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], strict=True))
+        ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+        packed = ids.tobytes()
+        self.parts.update(zip(parts, [packed[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
+
+    def _learn(self, words: set[str]) -> None:
+        other = OTHER_WORD.findall(" ".join(words))
+        simple = list(words.difference(other))
+        letters = [w.rstrip(MARKS) for w in simple]
+        marks = [w[len(x) :] for w, x in zip(simple, letters, strict=True)]
+        letters = [x.lower() for x in letters]
+        parts = {*letters, *marks}
+        if len(self.parts) + len(parts) > MEMO_SIZE:
+            self.parts = {"": b""}
+        self._learn_parts(list(parts.difference(self.parts)))
+        known = self.parts
+        self.seen.update((w, known[x] + known[m]) for w, x, m in zip(simple, letters, marks, strict=True))
         encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
         self.seen.update((w, array("I", e.ids).tobytes()) for w, e in zip(other, encoded, strict=True))
 
@@ -134,7 +148,7 @@ class WordEncoder:
             words = set().union(*parts)
             if len(self.seen) + len(words) > MEMO_SIZE:
                 self.seen = {"": b""}
-            self._learn(words - self.seen.keys())
+            self._learn(words.difference(self.seen))  # looks up these words only, not all seen ones
             for p in parts:
                 yield b"".join(map(self.seen.__getitem__, p))
 

@@ -80,6 +80,21 @@ def test_words_are_learned_anew_when_the_memory_is_full(texts, monkeypatch):
         assert list(encoder.encode(texts)) == [np.array(tokenizer("word_bpe_49k.json").encode(t).ids, "<u4").tobytes() for t in texts]
 
 
+def test_a_word_is_encoded_once_whatever_marks_follow_it():
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    simple, given = encoder.simple, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(w for t in texts for w in t.split(" "))
+            return simple.encode_batch_fast(texts, **options)
+
+    encoder.simple = Recorder()
+    text = "market market, Market. market?! MARKET..."
+    assert list(encoder.encode([text])) == [np.array(tokenizer("word_bpe_49k.json").encode(text).ids, "<u4").tobytes()]
+    assert given.count("market") == 1
+
+
 def test_one_document_of_a_mapped_file(spark, tmp_path):
     folder = tmp_path / "tokens"
     token_files.write_token_files(spark.createDataFrame([(7, "a b c"), (3, "market shares")], "doc_id long, text string").coalesce(1), str(folder))
