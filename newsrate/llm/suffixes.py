@@ -274,7 +274,6 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     known = texts.filter("doc_id is not null")
-    # Not materialised: the search and the join below then share one shuffle of the texts.
     spans = repeated_ranges(known).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def remove(batch: pa.RecordBatch) -> pa.Table:
@@ -293,7 +292,9 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     unknown = texts.filter("doc_id is null").withColumn("spans", F.lit(None).cast("array<struct<start:long,end:long>>"))
-    return map_batches(known.join(spans, "doc_id", "left").union(unknown), remove, schema)
+    # Spark keeps redundant aliases in a union's first part only. In the second, this join's shuffle of the
+    # texts is planned just like that of the search, so both read the same one.
+    return map_batches(unknown.union(known.join(spans, "doc_id", "left")), remove, schema)
 
 
 def deduplicated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

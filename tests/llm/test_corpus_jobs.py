@@ -336,6 +336,20 @@ def test_a_long_repeat_is_passed_on_as_one_range(spark):
     assert 0 < suffixes.repeated_ranges(docs).count() < 20
 
 
+def test_search_and_removal_of_repeats_share_one_shuffle_of_the_texts(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # tables this small would be broadcast
+    try:
+        left = suffixes.deduplicated_documents(spark, str(tmp_path))
+        assert len(left.collect()) == docs.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = left._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    reused = [line for line in plan.splitlines() if "ReusedExchange" in line]
+    assert len(reused) == 1 and "text#" in reused[0]
+
+
 def test_seeds_are_linked_in_shares_of_bounded_size(monkeypatch):
     rng, found = np.random.default_rng(3), np.zeros(5000, chaining.SEED)
     found["hash"], found["doc"], found["at"] = rng.integers(0, 1000, 5000), rng.integers(0, 50, 5000), np.arange(5000)
