@@ -30,72 +30,31 @@ def eight_bytes(text: np.ndarray) -> np.ndarray:
     return out
 
 
-def sort_directly(words: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
-    """``starts`` in the order of their suffixes' first ``depth`` bytes or more, by eight bytes at a time among ties."""
-    order = starts[np.argsort(words[starts], kind="stable")]
-    tied = np.ones(len(order), bool)
-    group = np.cumsum(np.diff(words[order], prepend=words[order[:1]]) != 0)
+def suffix_order(text: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """``starts`` in the order of their suffixes' first ``depth`` bytes, and a number for each that equal ones share.
+
+    Eight bytes are sorted at a time, and from the second time on only suffixes that are still tied. A
+    suffix of fewer bytes counts as followed by zeros.
+    """
+    words = np.append(eight_bytes(text), np.zeros(depth, np.uint64))
+    first = words[starts]
+    by_first = np.argsort(first, kind="stable")
+    order = starts[by_first]
+    new = np.append(True, np.diff(first[by_first]) != 0)[: len(order)]  # where a suffix differs from the one before it
+    rows = np.arange(len(order))
     for at in range(8, depth, 8):
-        same = group[1:] == group[:-1]
-        tied = np.append(same, False) | np.append(False, same)
-        rows = np.flatnonzero(tied)
+        alone = new[rows] & np.append(new[rows[1:]], True)
+        rows = rows[~alone]
         if not len(rows):
             break
-        value = words[np.minimum(order[rows] + at, len(words) - 1)]
-        value[order[rows] + at >= len(words)] = 0
-        again = np.lexsort((value, group[rows]))
-        order[rows], value = order[rows][again], value[again]
-        step = np.zeros(len(order), np.int64)
-        step[rows[1:]] = (value[1:] != value[:-1]) & (group[rows[1:]] == group[rows[:-1]])
-        group = group + np.cumsum(step)
-    return order
-
-
-def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """All positions of ``text`` in the order of their suffixes, exact to ``depth`` bytes, by two-stage sorting.
-
-    Only suffixes smaller than their successor are sorted directly. In a scan of the buckets of first
-    bytes from the lowest up, each suffix then gives the place of the one before it, if that is larger.
-    """
-    n = len(text)
-    differs = np.flatnonzero(text[1:] != text[:-1])
-    next_change = np.full(n, n - 1)
-    next_change[: n - 1] = np.append(differs, n - 1)[np.searchsorted(differs, np.arange(n - 1))]
-    follower = np.minimum(next_change + 1, n - 1)
-    smaller = (text[follower] > text) & (next_change < n - 1)
-    direct = sort_directly(eight_bytes(text), np.flatnonzero(smaller), depth)
-    bucket = np.searchsorted(text[direct], np.arange(257))
-    waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    waiting[text[-1]].append(np.array([n - 1]))  # the last suffix has no successor and begins its bucket
-    out = []
-    for c in range(256):
-        wave = np.concatenate(waiting[c]) if waiting[c] else np.zeros(0, np.int64)
-        own = []
-        while len(wave):
-            own.append(wave)
-            before = wave[wave > 0] - 1
-            wave = before[text[before] == c]
-        own.append(direct[bucket[c] : bucket[c + 1]])
-        entries = np.concatenate(own)
-        if not len(entries):
-            continue
-        out.append(entries)
-        before = entries[entries > 0] - 1
-        before = before[text[before] > c]
-        first = text[before]
-        order = np.argsort(first, kind="stable")
-        edges = group_starts(first[order])
-        for rows in np.split(before[order], edges[1:]) if len(before) else ():
-            waiting[text[rows[0]]].append(rows)
-    return np.concatenate(out)
-
-
-def share_prefix(words: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
-    """Whether the suffixes at a[i] and b[i] have ``length`` equal bytes (at least 8) in common."""
-    same = np.ones(len(a), bool)
-    for at in [*range(0, length - 7, 8), length - 8]:
-        same[same] = words[a[same] + at] == words[b[same] + at]
-    return same
+        value = words[order[rows] + at]
+        if depth - at < 8:
+            value >>= np.uint64(8 * (8 - depth + at))
+        group = np.cumsum(new[rows])
+        again = np.lexsort((value, group))
+        order[rows], value = order[rows[again]], value[again]
+        new[rows[1:]] |= value[1:] != value[:-1]
+    return order, np.cumsum(new)
 
 
 def stretches(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,7 +125,7 @@ def repeated_anchors(docs: DataFrame) -> DataFrame:
     return map_partitions(packed.repartitionById(parts, F.col("part")), meet, "doc_id long, hash long")
 
 
-def later_copies(doc: np.ndarray, start: np.ndarray, number: np.ndarray, context: list[bytes]) -> list[tuple[int, int, int]]:
+def later_copies(anchor: np.ndarray, doc: np.ndarray, start: np.ndarray, number: np.ndarray, context: list[bytes]) -> list[tuple[int, int, int]]:
     """Byte ranges (document, from, to) covered by 100-byte strings that also begin earlier in these stretches."""
     out = []
     firsts: dict[bytes, int] = {}
@@ -175,16 +134,18 @@ def later_copies(doc: np.ndarray, start: np.ndarray, number: np.ndarray, context
         if (doc[k], start[k]) < (doc[i], start[i]):
             out.append((int(doc[i]), int(start[i]), int(start[i]) + len(context[i])))
     own = np.array(list(firsts.values()))
-    sizes = np.array([len(context[i]) for i in own])
+    _, group, different = np.unique(anchor[own], return_inverse=True, return_counts=True)
+    own = own[different[group] > 1]  # strings of one stretch have its anchor at different places, so none are equal
+    if not len(own):
+        return out
     text = np.frombuffer(b"".join(context[i] for i in own), np.uint8)
+    sizes, number = number[own] + STRETCH - 1, number[own]
+    owner = np.repeat(np.arange(len(own)), number)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number)
     begin = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(own)), sizes)
-    offset = np.arange(len(text)) - begin[owner]
-    order = suffix_order(text, STRETCH)
-    order = order[offset[order] < number[own][owner[order]]]  # only whole 100-byte strings
-    same = share_prefix(eight_bytes(text), order[:-1], order[1:], STRETCH)
-    string = np.cumsum(np.append(True, ~same))
-    d, s = doc[own][owner[order]], start[own][owner[order]] + offset[order]
+    place, string = suffix_order(text, begin[owner] + offset, STRETCH)  # only where whole 100-byte strings begin
+    owner = np.searchsorted(begin, place, "right") - 1
+    d, s = doc[own][owner], start[own][owner] + place - begin[owner]
     by_place = np.lexsort((s, d, string))
     string, d, s = string[by_place], d[by_place], s[by_place]
     first = np.searchsorted(string, string)
@@ -254,7 +215,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         size = np.cumsum((number + STRETCH)[order])
         batches = group_starts(size[first] // SORTED_BYTES)  # whole groups, about 1.5 MB at a time
         for rows in np.split(order, first[batches[1:]]) if len(order) else ():
-            out += later_copies(doc[rows], start[rows], number[rows], table["context"].take(pa.array(rows)).to_pylist())
+            out += later_copies(keys[0][rows], doc[rows], start[rows], number[rows], table["context"].take(pa.array(rows)).to_pylist())
         if not out:
             return None
         doc, start, end = (np.array(x, np.int64) for x in zip(*out, strict=True))

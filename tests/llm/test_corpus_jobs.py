@@ -95,6 +95,16 @@ def test_repeated_bytes_go_and_only_they(docs, texts):
         assert (got[i].n_removed, got[i].kept_sha256) == (int(gone.sum()), hashlib.sha256(kept).hexdigest())
 
 
+@pytest.mark.parametrize("depth", [8, 20, 100])
+def test_chosen_suffixes_are_sorted_and_equal_ones_numbered_alike(depth):
+    text = bytes(random.Random(depth).choices(b"ab", k=300)) * 3 + b"a" * 300
+    starts = np.arange(0, len(text) - depth, 3)
+    order, number = suffixes.suffix_order(np.frombuffer(text, np.uint8), starts, depth)
+    got = [text[i : i + depth] for i in order]
+    assert sorted(order) == starts.tolist() and got == sorted(got)
+    assert [a == b for a, b in zip(got, got[1:], strict=False)] == (number[1:] == number[:-1]).tolist()
+
+
 def test_large_groups_are_split_without_losing_a_repeat(docs, monkeypatch):
     whole = {(r.doc_id, r.n_removed, r.kept_sha256) for r in suffixes.drop_repeated_bytes(docs).collect()}
     monkeypatch.setattr(suffixes, "MAX_GROUP", 1)
